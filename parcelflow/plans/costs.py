@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from parcelflow.operators import costs, routes
 from parcelflow.operators import stoplog as sl
 from parcelflow.operators.summary import route_summary_ingest, summary_costs
+from parcelflow.plans.sql_views import STOPS_CTE, SUMMARY_CTE, fit_sql
 from parcelflow.session import checkpoint_root
 from parcelflow.sources import tables
 
@@ -133,3 +134,95 @@ def unmatched_route_days(spark: SparkSession, folder: str) -> DataFrame:
         *routes.ROUTE_DAY,
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_summary_rows"),
     ).where(F.col("side").isNotNull())
+
+
+# Reference SQL (DuckDB) for the jobs above; see parcelflow.plans.sql_views.
+
+_TRAINING = """training AS (
+  SELECT w.vehicle_type, w.route, w.stop_date, w.weight, c.total_cost
+  FROM weights_by_type w JOIN costs c ON w.route = c.route AND w.stop_date = c.stop_date
+  WHERE c.total_cost IS NOT NULL
+)"""
+
+_FIRST_TYPE_TRAINING = """first_type AS (
+  SELECT route, stop_date,
+         arg_min(vehicle_type, (received_at, line_id, stop_pos)) AS vehicle_type,
+         sum(weight) AS weight
+  FROM complete GROUP BY route, stop_date
+),
+first_training AS (
+  SELECT f.vehicle_type, f.route, f.stop_date, f.weight, c.total_cost
+  FROM first_type f JOIN costs c ON f.route = c.route AND f.stop_date = c.stop_date
+  WHERE c.total_cost IS NOT NULL
+)"""
+
+_PREFIX = f"WITH {STOPS_CTE}, {SUMMARY_CTE}, {_TRAINING}"
+
+ROUTE_COST_TRAINING_SET_SQL = f"""{_PREFIX}
+SELECT vehicle_type, route, stop_date, weight, total_cost FROM training"""
+
+ROUTE_COST_JOIN_OUTER_SQL = f"""WITH {STOPS_CTE}, {SUMMARY_CTE}
+SELECT w.vehicle_type, coalesce(w.route, s.route) AS route,
+       coalesce(w.stop_date, s.stop_date) AS stop_date, w.weight, s.total_cost
+FROM weights_by_type w FULL OUTER JOIN summary_typed s
+  ON w.route = s.route AND w.stop_date = s.stop_date"""
+
+COST_MODELS_BY_VEHICLE_SQL = f"""{_PREFIX}
+SELECT vehicle_type, n, slope, intercept, rmse, r2 FROM ({fit_sql('training')})"""
+
+COST_MODELS_BY_FIRST_TYPE_SQL = f"""{_PREFIX}, {_FIRST_TYPE_TRAINING}
+SELECT vehicle_type, n, slope, intercept, rmse, r2 FROM ({fit_sql('first_training')})"""
+
+COST_MODEL_FOR_VEHICLE_SQL = f"""{_PREFIX}, {_FIRST_TYPE_TRAINING}
+SELECT vehicle_type, n, slope, intercept, rmse, r2
+FROM ({fit_sql('first_training')}) WHERE vehicle_type = 'van'"""
+
+COST_FIT_LINE_SQL = f"""{_PREFIX}
+SELECT vehicle_type, x_min, intercept + slope * x_min AS y_at_min,
+       x_max, intercept + slope * x_max AS y_at_max
+FROM ({fit_sql('training')})"""
+
+_RESIDUALS = f"""residuals AS (
+  SELECT t.vehicle_type, t.route, t.stop_date, t.weight, t.total_cost,
+         m.intercept + m.slope * t.weight AS prediction,
+         t.total_cost - (m.intercept + m.slope * t.weight) AS residual, m.rmse
+  FROM training t JOIN ({fit_sql('training')}) m ON t.vehicle_type = m.vehicle_type
+)"""
+
+COST_MODEL_RESIDUALS_SQL = f"""{_PREFIX}, {_RESIDUALS}
+SELECT vehicle_type, route, stop_date, weight, total_cost, prediction, residual
+FROM residuals"""
+
+COST_OUTLIERS_SQL = f"""{_PREFIX}, {_RESIDUALS}
+SELECT vehicle_type, route, stop_date, weight, total_cost, residual
+FROM residuals WHERE rmse > 0 AND abs(residual) > 3 * rmse"""
+
+PREDICTED_ROUTE_COST_SQL = f"""{_PREFIX}
+SELECT w.vehicle_type, w.route, w.stop_date, w.weight,
+       m.intercept + m.slope * w.weight AS predicted_cost
+FROM weights_by_type w JOIN ({fit_sql('training')}) m ON w.vehicle_type = m.vehicle_type
+WHERE NOT EXISTS (
+  SELECT 1 FROM costs c
+  WHERE c.route = w.route AND c.stop_date = w.stop_date AND c.total_cost IS NOT NULL
+)"""
+
+WEIGHT_RANGE_BY_VEHICLE_SQL = f"""WITH {STOPS_CTE}
+SELECT vehicle_type, min(weight) AS min_weight, max(weight) AS max_weight,
+       CAST(count(*) AS BIGINT) AS n_route_days
+FROM weights_by_type GROUP BY vehicle_type"""
+
+UNMATCHED_ROUTE_DAYS_SQL = f"""WITH {STOPS_CTE}, {SUMMARY_CTE},
+stop_days AS (SELECT DISTINCT route, stop_date FROM complete),
+summary_days AS (
+  SELECT route, stop_date, count(*) AS n_rows, count(total_cost) AS n_costs
+  FROM costs GROUP BY route, stop_date
+)
+SELECT 'no_summary' AS side, d.route, d.stop_date, CAST(0 AS BIGINT) AS n_summary_rows
+FROM stop_days d ANTI JOIN summary_days s ON d.route = s.route AND d.stop_date = s.stop_date
+UNION ALL
+SELECT 'no_cost', s.route, s.stop_date, CAST(s.n_rows AS BIGINT)
+FROM summary_days s SEMI JOIN stop_days d ON d.route = s.route AND d.stop_date = s.stop_date
+WHERE s.n_costs = 0
+UNION ALL
+SELECT 'no_stops', s.route, s.stop_date, CAST(s.n_rows AS BIGINT)
+FROM summary_days s ANTI JOIN stop_days d ON d.route = s.route AND d.stop_date = s.stop_date"""

@@ -6,13 +6,14 @@ as ``<name>.parquet``, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.text import is_blank
 from parcelflow.operators import routes
 from parcelflow.operators import stoplog as sl
 from parcelflow.operators.summary import summary_by_route_day
+from parcelflow.plans.sql_views import STOPS_CTE, SUMMARY_CTE, WS
 from parcelflow.sources import tables
 
 
@@ -187,8 +188,6 @@ def weekday_zone_totals_top(spark: SparkSession, folder: str, k: int = 10) -> Da
     """The first ``k`` weekday-zone totals in key-text order."""
     keyed = routes.weekday_zone_key(weekday_zone_totals(spark, folder))
     top = keyed.orderBy("key").limit(k)
-    from pyspark.sql import Window
-
     # ``top`` holds at most k rows, so this window runs over k rows only
     return top.select(
         F.row_number().over(Window.orderBy("key")).alias("position"),
@@ -299,3 +298,176 @@ def weight_quantiles_by_vehicle_approx(spark: SparkSession, folder: str) -> Data
             F.col("q")[2].alias("p99"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the jobs above; see parcelflow.plans.sql_views.
+
+STOP_LOG_INGEST_SQL = f"""WITH {STOPS_CTE}
+SELECT line_id, stop_pos, route, stop_date, zone_id, weekday, parcels, customers,
+       vehicle_type, weight
+FROM stops"""
+
+STOP_LOG_REJECTS_SQL = f"""WITH {STOPS_CTE}
+SELECT line_id, source_file, reason, value FROM sl_checked WHERE reason IS NOT NULL"""
+
+STOP_REJECT_COUNTS_SQL = f"""WITH {STOPS_CTE},
+tally AS (
+  SELECT reason, CAST(count(*) AS BIGINT) AS n FROM sl_checked
+  WHERE reason IS NOT NULL GROUP BY reason
+  UNION ALL
+  SELECT CASE WHEN route IS NULL OR stop_date IS NULL OR vehicle_type IS NULL
+              OR weight IS NULL THEN 'incomplete' ELSE 'complete' END AS reason,
+         CAST(count(*) AS BIGINT) AS n
+  FROM stops GROUP BY 1
+)
+SELECT reason, n FROM tally WHERE n > 0"""
+
+STOP_LOG_QUALITY_BY_FILE_SQL = f"""WITH {STOPS_CTE},
+per_line AS (
+  SELECT l.line_id, l.source_file, l.received_at, l.reason,
+         CAST(count(s.stop_pos) AS BIGINT) AS n_stops,
+         CAST(count(s.stop_pos) FILTER (WHERE s.route IS NULL OR s.stop_date IS NULL
+               OR s.vehicle_type IS NULL OR s.weight IS NULL) AS BIGINT) AS n_incomplete
+  FROM sl_checked l LEFT JOIN stops s ON s.line_id = l.line_id
+  GROUP BY l.line_id, l.source_file, l.received_at, l.reason
+)
+SELECT source_file, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS n_rejected,
+       CAST(sum(n_stops) AS BIGINT) AS n_stops,
+       CAST(sum(n_incomplete) AS BIGINT) AS n_incomplete,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM per_line GROUP BY source_file"""
+
+STOP_ATTRIBUTE_NAMES_SQL = f"""WITH {STOPS_CTE},
+entries AS (
+  SELECT DISTINCT line_id, stop_pos, name,
+         last(v ORDER BY i) OVER (PARTITION BY line_id, stop_pos, name) = '' AS empty
+  FROM (
+    SELECT line_id, stop_pos, split_part(t, '=', 1) AS name,
+           substring(t, position('=' IN t) + 1) AS v, i
+    FROM (SELECT line_id, stop_pos, unnest(kept) AS t,
+                 generate_subscripts(kept, 1) AS i FROM sl_stops)
+  )
+)
+SELECT name, CAST(count(*) AS BIGINT) AS n_stops,
+       CAST(count(*) FILTER (WHERE empty) AS BIGINT) AS n_empty
+FROM entries GROUP BY name"""
+
+STOP_DATE_KEYS_SQL = f"""WITH {STOPS_CTE}
+SELECT line_id, stop_pos, t_route || '_' || t_date AS id, t_date AS stop_date,
+       CAST(length(t_date) AS INTEGER) AS date_length
+FROM sl_texts WHERE t_route IS NOT NULL AND t_date IS NOT NULL"""
+
+DUPLICATE_UPLOADS_SQL = f"""WITH {STOPS_CTE},
+kept AS (
+  SELECT line_id, received_at, value FROM sl_lines
+  WHERE NOT regexp_full_match(value, '{WS}*')
+),
+ranked AS (
+  SELECT line_id, received_at,
+         first_value(line_id) OVER (PARTITION BY value ORDER BY received_at, line_id)
+           AS first_line_id,
+         count(*) OVER (PARTITION BY value) AS n
+  FROM kept
+)
+SELECT line_id, first_line_id, received_at FROM ranked
+WHERE n > 1 AND line_id <> first_line_id"""
+
+ARRIVAL_DELAY_PROFILE_SQL = f"""WITH {STOPS_CTE}
+SELECT CAST(datediff('day', stop_date, CAST(received_at AS DATE)) AS INTEGER) AS days_late,
+       CAST(count(*) AS BIGINT) AS n_stops,
+       CAST(count(DISTINCT line_id) AS BIGINT) AS n_lines
+FROM stops WHERE stop_date IS NOT NULL GROUP BY 1"""
+
+_ZONE_STOPS = f"""zone_stops AS (
+  SELECT * FROM stops WHERE route IS NOT NULL AND stop_date IS NOT NULL
+    AND zone_id IS NOT NULL AND NOT regexp_full_match(zone_id, '{WS}*')
+)"""
+
+ROUTE_DAY_ZONES_SQL = f"""WITH {STOPS_CTE}, {_ZONE_STOPS}
+SELECT route, stop_date, list_sort(list(DISTINCT zone_id)) AS zones,
+       CAST(count(DISTINCT zone_id) AS BIGINT) AS n_zones,
+       CAST(count(*) AS BIGINT) AS n_stops
+FROM zone_stops GROUP BY route, stop_date"""
+
+MULTI_ZONE_ROUTE_DAYS_SQL = f"""WITH {STOPS_CTE}, {_ZONE_STOPS}
+SELECT route, stop_date, CAST(count(DISTINCT zone_id) AS BIGINT) AS n_zones,
+       list_sort(list(DISTINCT zone_id)) AS zones
+FROM zone_stops GROUP BY route, stop_date HAVING count(DISTINCT zone_id) > 1"""
+
+ZONE_PAIRS_MAP_SQL = f"""WITH {STOPS_CTE}, {_ZONE_STOPS}
+SELECT line_id, stop_pos,
+       CAST(route AS VARCHAR) || '_' || strftime(stop_date, '%Y-%m-%d') || chr(9) || zone_id
+         AS value
+FROM zone_stops"""
+
+WEEKDAY_ZONE_TOTALS_SQL = f"""WITH {STOPS_CTE}
+SELECT weekday, zone_id, CAST(sum(parcels) AS BIGINT) AS parcels,
+       CAST(sum(customers) AS BIGINT) AS customers
+FROM stops
+WHERE weekday IS NOT NULL AND zone_id IS NOT NULL AND parcels IS NOT NULL
+  AND customers IS NOT NULL
+GROUP BY weekday, zone_id"""
+
+WEEKDAY_ZONE_TOTALS_TOP_SQL = f"""WITH {STOPS_CTE},
+totals AS ({WEEKDAY_ZONE_TOTALS_SQL.split('WITH ' + STOPS_CTE, 1)[1]})
+SELECT CAST(row_number() OVER (ORDER BY key) AS INTEGER) AS position, key, parcels, customers
+FROM (SELECT CAST(weekday AS VARCHAR) || '_' || zone_id AS key, parcels, customers FROM totals)
+ORDER BY key LIMIT 10"""
+
+ROUTE_DAY_WEIGHTS_BY_TYPE_SQL = f"""WITH {STOPS_CTE}
+SELECT vehicle_type, route, stop_date, weight, n_stops FROM weights_by_type"""
+
+ROUTE_DAY_WEIGHT_FIRST_TYPE_SQL = f"""WITH {STOPS_CTE}
+SELECT route, stop_date,
+       arg_min(vehicle_type, (received_at, line_id, stop_pos)) AS vehicle_type,
+       sum(weight) AS weight, CAST(count(DISTINCT vehicle_type) AS BIGINT) AS n_types
+FROM complete GROUP BY route, stop_date"""
+
+MIXED_VEHICLE_ROUTE_DAYS_SQL = f"""WITH {STOPS_CTE}
+SELECT route, stop_date, CAST(count(DISTINCT vehicle_type) AS BIGINT) AS n_types,
+       list_sort(list(DISTINCT vehicle_type)) AS vehicle_types, sum(weight) AS weight
+FROM complete GROUP BY route, stop_date HAVING count(DISTINCT vehicle_type) > 1"""
+
+VEHICLE_TYPES_SQL = f"""WITH {STOPS_CTE}
+SELECT vehicle_type, CAST(count(*) AS BIGINT) AS n_stops,
+       CAST(count(DISTINCT (route, stop_date)) AS BIGINT) AS n_route_days
+FROM complete GROUP BY vehicle_type"""
+
+WEIGHT_RANGE_BY_VEHICLE_SQL = f"""WITH {STOPS_CTE}
+SELECT vehicle_type, min(weight) AS min_weight, max(weight) AS max_weight,
+       CAST(count(*) AS BIGINT) AS n_route_days
+FROM weights_by_type GROUP BY vehicle_type"""
+
+ROUTE_ACTIVITY_SQL = f"""WITH {STOPS_CTE}
+SELECT route, CAST(count(DISTINCT stop_date) AS BIGINT) AS n_days,
+       CAST(count(*) AS BIGINT) AS n_stops, CAST(sum(parcels) AS BIGINT) AS parcels,
+       sum(weight) AS weight, min(stop_date) AS first_date, max(stop_date) AS last_date
+FROM stops WHERE route IS NOT NULL GROUP BY route"""
+
+ZONE_DAILY_LOAD_SQL = f"""WITH {STOPS_CTE}
+SELECT stop_date, zone_id, CAST(count(*) AS BIGINT) AS n_stops,
+       CAST(count(DISTINCT route) AS BIGINT) AS n_routes,
+       CAST(coalesce(sum(parcels), 0) AS BIGINT) AS parcels,
+       CAST(coalesce(sum(customers), 0) AS BIGINT) AS customers
+FROM stops WHERE stop_date IS NOT NULL AND zone_id IS NOT NULL
+GROUP BY stop_date, zone_id"""
+
+ROUTE_DAY_PROFILE_SQL = f"""WITH {STOPS_CTE}, {SUMMARY_CTE},
+profile AS (
+  SELECT route, stop_date, CAST(count(*) AS BIGINT) AS n_stops,
+         CAST(sum(parcels) AS BIGINT) AS parcels, CAST(sum(customers) AS BIGINT) AS customers,
+         sum(weight) AS weight,
+         CAST(count(DISTINCT zone_id) FILTER (WHERE NOT regexp_full_match(zone_id, '{WS}*'))
+              AS BIGINT) AS n_zones,
+         CAST(count(DISTINCT vehicle_type) AS BIGINT) AS n_vehicle_types
+  FROM stops WHERE route IS NOT NULL AND stop_date IS NOT NULL GROUP BY route, stop_date
+),
+per_day AS (
+  SELECT route, stop_date, count(*) AS n_rows, min(total_cost) AS lo, max(total_cost) AS hi
+  FROM costs GROUP BY route, stop_date
+)
+SELECT p.route, p.stop_date, n_stops, parcels, customers, weight, n_zones, n_vehicle_types,
+       CAST(coalesce(d.n_rows, 0) AS BIGINT) AS n_summary_rows,
+       CASE WHEN d.lo = d.hi THEN d.lo END AS total_cost
+FROM profile p LEFT JOIN per_day d ON p.route = d.route AND p.stop_date = d.stop_date"""

@@ -16,8 +16,13 @@ WHITESPACE_CLASS = (
     "[\\x{9}-\\x{d}\\x{1c}-\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}"
     "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
 )
-_EDGE_WS = f"\\A{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z"
 _WS_RUN = f"{WHITESPACE_CLASS}+"
+# The same characters as a literal set, for `btrim`.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c: Column | str) -> Column:
@@ -25,8 +30,12 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove white space (see WHITESPACE_CLASS) at both ends of a string."""
-    return F.regexp_replace(col_of(c), _EDGE_WS, "")
+    """Remove white space (see WHITESPACE_CLASS) at both ends of a string.
+
+    `btrim` with a literal character set scans only the two ends; an anchored
+    regular expression would be tried at every position of a long line.
+    """
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:

@@ -11,9 +11,11 @@ is one projection over the raw lines, built only from Spark expressions:
    the later value wins;
 4. look up the known attribute names and type them strictly.
 
-Each stop's attribute map is built inside the array of stops, before the
+Each stop's name/value pairs are built inside the array of stops, before the
 explode. Filters on the typed columns therefore stay above the generator and
-never copy the parse expression into the scan.
+never copy the parse expression into the scan. Typed columns read the last
+pair of a name directly; the full name-to-text map is built only by the jobs
+that return it.
 
 The upload process may deliver a line twice under the same ``line_id`` (as an
 identical row). Jobs project the few columns they need first and then drop
@@ -91,8 +93,8 @@ def _pairs(tokens: Column) -> Column:
     )
 
 
-def _last_wins(pairs: Column) -> Column:
-    """map<k,v> keeping the last value of a repeated name."""
+def attribute_map(pairs: Column) -> Column:
+    """map<k,v> of a stop's pairs, keeping the last value of a repeated name."""
     names = F.reverse(F.transform(pairs, lambda p: p["k"]))
     last = F.filter(
         pairs, lambda p, i: i == F.size(pairs) - F.array_position(names, p["k"])
@@ -100,31 +102,28 @@ def _last_wins(pairs: Column) -> Column:
     return F.map_from_entries(last)
 
 
-def attribute_map(stop_text: Column) -> Column:
-    """map<string,string> of one stop's ``k=v}{k=v`` text."""
-    return _last_wins(_pairs(_kept_tokens(F.split(stop_text, r"\}\{", -1))))
-
-
-def stop_maps(value: Column | str) -> Column:
-    """array<map<string,string>>: the attribute maps of a line's stops.
+def stop_pairs(value: Column | str) -> Column:
+    """array<array<struct<k,v>>>: the name/value pairs of a line's stops.
 
     Null for a rejected line, so exploding it yields no stops. Each step is a
     separate ``transform`` over the stops, so its result is bound to the next
-    step's lambda variable and computed once per stop; nesting the steps in
-    one lambda would re-split the stop text for every token.
+    step's lambda variable and computed once per stop.
     """
     s = strip_ws(value)
     inner = s.substr(F.lit(3), F.length(s) - 4)
     pieces = F.split(inner, r"\}\}\{\{", -1)
     tokens = F.transform(pieces, lambda p: F.split(p, r"\}\{", -1))
-    kept = F.transform(tokens, _kept_tokens)
-    pairs = F.transform(kept, _pairs)
-    maps = F.transform(pairs, _last_wins)
-    return F.when(line_reason(value).isNull(), maps)
+    pairs = F.transform(tokens, lambda ts: _pairs(_kept_tokens(ts)))
+    return F.when(line_reason(value).isNull(), pairs)
+
 
+def raw_attribute(pairs: Column, name: str) -> Column:
+    """Text of the last pair named ``name``; null when the stop has none."""
+    return F.try_element_at(F.filter(pairs, lambda p: p["k"] == F.lit(name)), F.lit(-1))["v"]
 
-def typed_field(attrs: Column, field: StopField) -> Column:
-    raw = F.try_element_at(attrs, F.lit(field.attribute))
+
+def typed_field(pairs: Column, field: StopField) -> Column:
+    raw = raw_attribute(pairs, field.attribute)
     if field.kind == "bigint":
         return parse_integer(raw, "bigint")
     if field.kind == "int":
@@ -136,28 +135,33 @@ def typed_field(attrs: Column, field: StopField) -> Column:
     return non_empty(raw)
 
 
-def is_complete(attrs: Column) -> Column:
+def is_complete(pairs: Column) -> Column:
     """True when route, stop_date, vehicle_type and weight all parse."""
     cond = F.lit(True)
     for name in COMPLETE_COLUMNS:
-        cond = cond & typed_field(attrs, FIELD_BY_COLUMN[name]).isNotNull()
+        cond = cond & typed_field(pairs, FIELD_BY_COLUMN[name]).isNotNull()
     return cond
 
 
 def explode_stops(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per stop: line_id, stop_pos, attrs and the ``keep`` line columns."""
+    """One row per stop: line_id, stop_pos, pairs and the ``keep`` line columns."""
     return lines.select(
         "line_id",
         *keep,
-        F.posexplode(stop_maps("value")).alias("stop_pos", "attrs"),
+        F.posexplode(stop_pairs("value")).alias("stop_pos", "pairs"),
     )
 
 
+def with_attrs(stops: DataFrame) -> DataFrame:
+    """Replace a stop's pairs by its name-to-text map."""
+    return stops.withColumn("attrs", attribute_map(F.col("pairs"))).drop("pairs")
+
+
 def with_typed(stops: DataFrame, columns: tuple[str, ...] = STOP_COLUMNS) -> DataFrame:
-    """Add typed stop columns read from ``attrs``."""
-    attrs = F.col("attrs")
+    """Add typed stop columns read from ``pairs``."""
+    pairs = F.col("pairs")
     return stops.select(
-        "*", *[typed_field(attrs, FIELD_BY_COLUMN[c]).alias(c) for c in columns]
+        "*", *[typed_field(pairs, FIELD_BY_COLUMN[c]).alias(c) for c in columns]
     )
 
 
@@ -224,10 +228,10 @@ def ingest_records(lines: DataFrame) -> DataFrame:
         "source_file",
         "value",
         line_reason("value").alias("reason"),
-        stop_maps("value").alias("stops"),
+        stop_pairs("value").alias("stops"),
     )
     stops = parsed.select(
-        "line_id", F.posexplode_outer("stops").alias("stop_pos", "attrs"), "reason",
+        "line_id", F.posexplode_outer("stops").alias("stop_pos", "pairs"), "reason",
         "source_file", "value",
     )
     typed = with_typed(stops)
@@ -250,13 +254,13 @@ def with_line_stats(lines: DataFrame) -> DataFrame:
 
     Counted inside the line's array of stops, so no explode is needed.
     """
-    maps = stop_maps("value")
+    stops = stop_pairs("value")
     accepted = line_reason("value").isNull()
     return lines.select(
         "*",
         line_reason("value").alias("reason"),
-        F.when(accepted, F.size(maps)).otherwise(F.lit(0)).alias("n_stops"),
-        F.when(accepted, F.size(F.filter(maps, lambda m: ~is_complete(m))))
+        F.when(accepted, F.size(stops)).otherwise(F.lit(0)).alias("n_stops"),
+        F.when(accepted, F.size(F.filter(stops, lambda m: ~is_complete(m))))
         .otherwise(F.lit(0))
         .alias("n_incomplete"),
     )
@@ -283,10 +287,12 @@ __all__ = [
     "is_complete",
     "line_reason",
     "rejected_lines",
+    "raw_attribute",
     "stop_log_ingest",
-    "stop_maps",
+    "stop_pairs",
     "typed_field",
     "typed_stops",
+    "with_attrs",
     "with_line_stats",
     "with_typed",
 ]

@@ -85,7 +85,7 @@ def stop_log_quality_by_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_attributes_map(spark: SparkSession, folder: str) -> DataFrame:
     """Every stop with all of its raw attributes as a name-to-text map."""
-    stops = sl.explode_stops(_lines(spark, folder))
+    stops = sl.with_attrs(sl.explode_stops(_lines(spark, folder)))
     return stops.select("line_id", "stop_pos", "attrs").dropDuplicates(
         ["line_id", "stop_pos"]
     )
@@ -93,7 +93,7 @@ def stop_attributes_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def stop_attribute_names(spark: SparkSession, folder: str) -> DataFrame:
     """How many stops carry each attribute name, and how many leave it empty."""
-    stops = sl.explode_stops(_lines(spark, folder))
+    stops = sl.with_attrs(sl.explode_stops(_lines(spark, folder)))
     entries = stops.select(
         "line_id", "stop_pos", F.explode("attrs").alias("name", "value")
     ).select("line_id", "stop_pos", "name", (F.col("value") == "").alias("empty"))
@@ -106,8 +106,8 @@ def stop_attribute_names(spark: SparkSession, folder: str) -> DataFrame:
 def stop_date_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Route-day id from the raw route and date texts of every stop."""
     stops = sl.explode_stops(_lines(spark, folder))
-    route = F.try_element_at("attrs", F.lit("marsrutas"))
-    day = F.try_element_at("attrs", F.lit("sustojimo data"))
+    route = sl.raw_attribute(F.col("pairs"), "marsrutas")
+    day = sl.raw_attribute(F.col("pairs"), "sustojimo data")
     keyed = stops.where(route.isNotNull() & day.isNotNull()).select(
         "line_id",
         "stop_pos",

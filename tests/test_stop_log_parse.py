@@ -34,7 +34,7 @@ def lines(spark):
 
 
 def _maps(lines):
-    rows = sl.explode_stops(lines).collect()
+    rows = sl.with_attrs(sl.explode_stops(lines)).collect()
     return {(r.line_id, r.stop_pos): dict(r.attrs) for r in rows}
 
 

@@ -11,11 +11,11 @@ is one projection over the raw lines, built only from Spark expressions:
    the later value wins;
 4. look up the known attribute names and type them strictly.
 
-Each stop's name/value pairs are built inside the array of stops, before the
+Each stop's kept tokens are built inside the array of stops, before the
 explode. Filters on the typed columns therefore stay above the generator and
-never copy the parse expression into the scan. Typed columns read the last
-pair of a name directly; the full name-to-text map is built only by the jobs
-that return it.
+never copy the parse expression into the scan. A typed column reads the last
+token starting with ``name=``; the full name-to-text map is built only by
+the jobs that return it.
 
 The upload process may deliver a line twice under the same ``line_id`` (as an
 identical row). Jobs project the few columns they need first and then drop
@@ -93,37 +93,48 @@ def _pairs(tokens: Column) -> Column:
     )
 
 
-def attribute_map(pairs: Column) -> Column:
-    """map<k,v> of a stop's pairs, keeping the last value of a repeated name."""
-    names = F.reverse(F.transform(pairs, lambda p: p["k"]))
-    last = F.filter(
-        pairs, lambda p, i: i == F.size(pairs) - F.array_position(names, p["k"])
-    )
-    return F.map_from_entries(last)
+def attribute_map(tokens: Column) -> Column:
+    """map<name,text> of a stop's kept tokens; a repeated name keeps its last
+    value."""
+
+    def build(pairs: Column) -> Column:
+        names = F.reverse(F.transform(pairs, lambda p: p["k"]))
+        last = F.filter(
+            pairs, lambda p, i: i == F.size(pairs) - F.array_position(names, p["k"])
+        )
+        return F.map_from_entries(last)
+
+    # the one-element array binds the pairs to a lambda variable, so they are
+    # built once per stop rather than once per use
+    return F.transform(F.array(_pairs(tokens)), build)[0]
 
 
-def stop_pairs(value: Column | str) -> Column:
-    """array<array<struct<k,v>>>: the name/value pairs of a line's stops.
+def stop_tokens(value: Column | str) -> Column:
+    """array<array<string>>: per stop, its ``name=value`` tokens up to the
+    first token without '='.
 
-    Null for a rejected line, so exploding it yields no stops. Each step is a
-    separate ``transform`` over the stops, so its result is bound to the next
-    step's lambda variable and computed once per stop.
+    Null for a rejected line, so exploding it yields no stops.
     """
     s = strip_ws(value)
     inner = s.substr(F.lit(3), F.length(s) - 4)
     pieces = F.split(inner, r"\}\}\{\{", -1)
-    tokens = F.transform(pieces, lambda p: F.split(p, r"\}\{", -1))
-    pairs = F.transform(tokens, lambda ts: _pairs(_kept_tokens(ts)))
-    return F.when(line_reason(value).isNull(), pairs)
+    tokens = F.transform(pieces, lambda p: _kept_tokens(F.split(p, r"\}\{", -1)))
+    return F.when(line_reason(value).isNull(), tokens)
 
 
-def raw_attribute(pairs: Column, name: str) -> Column:
-    """Text of the last pair named ``name``; null when the stop has none."""
-    return F.try_element_at(F.filter(pairs, lambda p: p["k"] == F.lit(name)), F.lit(-1))["v"]
+def raw_attribute(tokens: Column, name: str) -> Column:
+    """Text after '=' of the last token named ``name``; null when absent.
+
+    A token is named ``name`` exactly when it starts with ``name=`` (names of
+    the log never contain '='), so no per-token split is needed.
+    """
+    prefix = name + "="
+    last = F.try_element_at(F.filter(tokens, lambda t: t.startswith(prefix)), F.lit(-1))
+    return last.substr(F.lit(len(prefix) + 1), F.length(last))
 
 
-def typed_field(pairs: Column, field: StopField) -> Column:
-    raw = raw_attribute(pairs, field.attribute)
+def typed_field(tokens: Column, field: StopField) -> Column:
+    raw = raw_attribute(tokens, field.attribute)
     if field.kind == "bigint":
         return parse_integer(raw, "bigint")
     if field.kind == "int":
@@ -135,33 +146,33 @@ def typed_field(pairs: Column, field: StopField) -> Column:
     return non_empty(raw)
 
 
-def is_complete(pairs: Column) -> Column:
+def is_complete(tokens: Column) -> Column:
     """True when route, stop_date, vehicle_type and weight all parse."""
     cond = F.lit(True)
     for name in COMPLETE_COLUMNS:
-        cond = cond & typed_field(pairs, FIELD_BY_COLUMN[name]).isNotNull()
+        cond = cond & typed_field(tokens, FIELD_BY_COLUMN[name]).isNotNull()
     return cond
 
 
 def explode_stops(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per stop: line_id, stop_pos, pairs and the ``keep`` line columns."""
+    """One row per stop: line_id, stop_pos, tokens and the ``keep`` line columns."""
     return lines.select(
         "line_id",
         *keep,
-        F.posexplode(stop_pairs("value")).alias("stop_pos", "pairs"),
+        F.posexplode(stop_tokens("value")).alias("stop_pos", "tokens"),
     )
 
 
 def with_attrs(stops: DataFrame) -> DataFrame:
-    """Replace a stop's pairs by its name-to-text map."""
-    return stops.withColumn("attrs", attribute_map(F.col("pairs"))).drop("pairs")
+    """Replace a stop's tokens by its name-to-text map."""
+    return stops.withColumn("attrs", attribute_map(F.col("tokens"))).drop("tokens")
 
 
 def with_typed(stops: DataFrame, columns: tuple[str, ...] = STOP_COLUMNS) -> DataFrame:
-    """Add typed stop columns read from ``pairs``."""
-    pairs = F.col("pairs")
+    """Add typed stop columns read from ``tokens``."""
+    tokens = F.col("tokens")
     return stops.select(
-        "*", *[typed_field(pairs, FIELD_BY_COLUMN[c]).alias(c) for c in columns]
+        "*", *[typed_field(tokens, FIELD_BY_COLUMN[c]).alias(c) for c in columns]
     )
 
 
@@ -228,10 +239,10 @@ def ingest_records(lines: DataFrame) -> DataFrame:
         "source_file",
         "value",
         line_reason("value").alias("reason"),
-        stop_pairs("value").alias("stops"),
+        stop_tokens("value").alias("stops"),
     )
     stops = parsed.select(
-        "line_id", F.posexplode_outer("stops").alias("stop_pos", "pairs"), "reason",
+        "line_id", F.posexplode_outer("stops").alias("stop_pos", "tokens"), "reason",
         "source_file", "value",
     )
     typed = with_typed(stops)
@@ -254,7 +265,7 @@ def with_line_stats(lines: DataFrame) -> DataFrame:
 
     Counted inside the line's array of stops, so no explode is needed.
     """
-    stops = stop_pairs("value")
+    stops = stop_tokens("value")
     accepted = line_reason("value").isNull()
     return lines.select(
         "*",
@@ -289,7 +300,7 @@ __all__ = [
     "rejected_lines",
     "raw_attribute",
     "stop_log_ingest",
-    "stop_pairs",
+    "stop_tokens",
     "typed_field",
     "typed_stops",
     "with_attrs",

@@ -106,8 +106,8 @@ def stop_attribute_names(spark: SparkSession, folder: str) -> DataFrame:
 def stop_date_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Route-day id from the raw route and date texts of every stop."""
     stops = sl.explode_stops(_lines(spark, folder))
-    route = sl.raw_attribute(F.col("pairs"), "marsrutas")
-    day = sl.raw_attribute(F.col("pairs"), "sustojimo data")
+    route = sl.raw_attribute(F.col("tokens"), "marsrutas")
+    day = sl.raw_attribute(F.col("tokens"), "sustojimo data")
     keyed = stops.where(route.isNotNull() & day.isNotNull()).select(
         "line_id",
         "stop_pos",

@@ -78,22 +78,36 @@ def cost_fit_line(spark: SparkSession, folder: str) -> DataFrame:
     return costs.fit_line(_models(spark, folder))
 
 
+def _saved(df: DataFrame) -> DataFrame:
+    """Write an intermediate table to the checkpoint folder and read it back.
+
+    Jobs that need the same route-day table twice (once to fit the models,
+    once to apply them) save it, so the stop log is parsed once per job.
+    The table has one row per route-day and type, far fewer than stops.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def cost_model_residuals(spark: SparkSession, folder: str) -> DataFrame:
     """Prediction and residual of each training row."""
-    training = route_cost_training_set(spark, folder)
-    return costs.residuals(training, _models(spark, folder)).drop("rmse")
+    training = _saved(route_cost_training_set(spark, folder))
+    models = costs.fit_by_group(training, "vehicle_type")
+    return costs.residuals(training, models).drop("rmse")
 
 
 def cost_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows more than three model RMSEs from their type's line."""
-    training = route_cost_training_set(spark, folder)
-    return costs.outliers(training, _models(spark, folder))
+    training = _saved(route_cost_training_set(spark, folder))
+    return costs.outliers(training, costs.fit_by_group(training, "vehicle_type"))
 
 
 def predicted_route_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Model cost for route-days without a usable summary cost."""
-    weights = _weights_by_type(spark, folder)
-    return costs.predicted_costs(weights, _costs(spark, folder), _models(spark, folder))
+    weights = _saved(_weights_by_type(spark, folder))
+    priced = _costs(spark, folder)
+    models = costs.fit_by_group(costs.training_set(weights, priced), "vehicle_type")
+    return costs.predicted_costs(weights, priced, models)
 
 
 def cost_fit_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -174,26 +174,30 @@ def predicted_costs(
     )
 
 
-def fit_history(training: DataFrame, types: list[str]) -> list[tuple]:
+def fit_history(training: DataFrame, types: list[str], parallel: int = 4) -> list[tuple]:
     """Run MLlib's elastic-net solver per vehicle type and return its trace.
 
     Each fit is a distributed MLlib job over that type's training rows; the
-    caller persists ``training`` around the loop. Returns rows of
+    fits are submitted from a few driver threads so that small types do not
+    wait for each other. The caller saves ``training`` first. Returns rows of
     (vehicle_type, total_iterations, iteration, objective).
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
     assembled = VectorAssembler(inputCols=["weight"], outputCol="features").transform(
         training.select("vehicle_type", "weight", F.col("total_cost").alias("label"))
     )
-    out: list[tuple] = []
-    for t in types:
+
+    def trace(t: str) -> list[tuple]:
         part = assembled.where(F.col("vehicle_type") == F.lit(t))
         model = LinearRegression(
             maxIter=MAX_ITER, regParam=REG_PARAM, elasticNetParam=L1_RATIO
         ).fit(part)
         s = model.summary
-        for i, obj in enumerate(s.objectiveHistory):
-            out.append((t, int(s.totalIterations), i, float(obj)))
-    return out
+        return [(t, int(s.totalIterations), i, float(obj)) for i, obj in enumerate(s.objectiveHistory)]
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return [row for rows in pool.map(trace, types) for row in rows]

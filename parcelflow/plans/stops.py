@@ -92,13 +92,26 @@ def stop_attributes_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stop_attribute_names(spark: SparkSession, folder: str) -> DataFrame:
-    """How many stops carry each attribute name, and how many leave it empty."""
-    stops = sl.with_attrs(sl.explode_stops(_lines(spark, folder)))
+    """How many stops carry each attribute name, and how many leave it empty.
+
+    Works on the kept tokens directly: per (stop, name) the last token
+    decides whether the value is empty, which is also what removes copies
+    of a line. No per-stop map is built.
+    """
+    stops = sl.explode_stops(_lines(spark, folder))
     entries = stops.select(
-        "line_id", "stop_pos", F.explode("attrs").alias("name", "value")
-    ).select("line_id", "stop_pos", "name", (F.col("value") == "").alias("empty"))
-    distinct = entries.distinct()
-    return distinct.groupBy("name").agg(
+        "line_id", "stop_pos", F.posexplode("tokens").alias("pos", "token")
+    ).select(
+        "line_id",
+        "stop_pos",
+        F.substring_index("token", "=", 1).alias("name"),
+        "pos",
+        (F.instr("token", "=") == F.length("token")).alias("empty"),
+    )
+    per_stop = entries.groupBy("line_id", "stop_pos", "name").agg(
+        F.max_by("empty", "pos").alias("empty")
+    )
+    return per_stop.groupBy("name").agg(
         F.count(F.lit(1)).alias("n_stops"), F.count_if("empty").alias("n_empty")
     )
 
@@ -121,19 +134,22 @@ def stop_date_keys(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose exact text was uploaded before under another line id.
 
-    Lines are grouped by a SHA-256 digest and the length of their text, so the
-    shuffle moves 40 bytes per line instead of the text itself. The first
-    line of each group is found with a partial aggregate, which stays cheap
-    for a text uploaded many times; only groups with a repeat are joined back.
+    Each line is reduced to a SHA-256 digest and the length of its text
+    before anything is shuffled, so copy removal and grouping move about 50
+    bytes per line instead of the text. The first line of each group is found
+    with a partial aggregate, which stays cheap for a text uploaded many
+    times; only groups with a repeat are joined back.
     """
-    lines = sl.distinct_lines(_lines(spark, folder), ("received_at", "value")).where(
-        ~is_blank("value")
-    )
-    keyed = lines.select(
-        "line_id",
-        "received_at",
-        F.sha2("value", 256).alias("digest"),
-        F.length("value").alias("length"),
+    keyed = (
+        _lines(spark, folder)
+        .where(~is_blank("value"))
+        .select(
+            "line_id",
+            "received_at",
+            F.sha2("value", 256).alias("digest"),
+            F.length("value").alias("length"),
+        )
+        .distinct()
     )
     groups = (
         keyed.groupBy("digest", "length")

@@ -240,3 +240,30 @@ WHERE s.n_costs = 0
 UNION ALL
 SELECT 'no_stops', s.route, s.stop_date, CAST(s.n_rows AS BIGINT)
 FROM summary_days s ANTI JOIN stop_days d ON d.route = s.route AND d.stop_date = s.stop_date"""
+
+
+def cost_per_kg_by_vehicle(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced route-days, weight, cost and cost per kilogram per vehicle type.
+
+    cost_per_kg is total cost over total weight of the type's training rows
+    (null when that weight is 0), so heavy route-days weigh in proportion.
+    """
+    training = route_cost_training_set(spark, folder)
+    return training.groupBy("vehicle_type").agg(
+        F.count(F.lit(1)).alias("n_route_days"),
+        F.sum("weight").alias("weight"),
+        F.sum("total_cost").alias("total_cost"),
+    ).select(
+        "vehicle_type",
+        "n_route_days",
+        "weight",
+        "total_cost",
+        F.when(F.col("weight") != 0, F.col("total_cost") / F.col("weight")).alias("cost_per_kg"),
+    )
+
+
+COST_PER_KG_BY_VEHICLE_SQL = f"""{_PREFIX}
+SELECT vehicle_type, CAST(count(*) AS BIGINT) AS n_route_days, sum(weight) AS weight,
+       sum(total_cost) AS total_cost,
+       CASE WHEN sum(weight) <> 0 THEN sum(total_cost) / sum(weight) END AS cost_per_kg
+FROM training GROUP BY vehicle_type"""

@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelflow.functions.text import is_blank
+from parcelflow.functions.text import is_blank, strip_ws
 from parcelflow.operators import routes
 from parcelflow.operators import stoplog as sl
 from parcelflow.operators.summary import summary_by_route_day
-from parcelflow.plans.sql_views import STOPS_CTE, SUMMARY_CTE, WS
+from parcelflow.plans.sql_views import STOPS_CTE, SUMMARY_CTE, WS, strip_sql
 from parcelflow.sources import tables
 
 
@@ -487,3 +487,32 @@ SELECT p.route, p.stop_date, n_stops, parcels, customers, weight, n_zones, n_veh
        CAST(coalesce(d.n_rows, 0) AS BIGINT) AS n_summary_rows,
        CASE WHEN d.lo = d.hi THEN d.lo END AS total_cost
 FROM profile p LEFT JOIN per_day d ON p.route = d.route AND p.stop_date = d.stop_date"""
+
+
+def _spellings(spark: SparkSession, folder: str, column: str, canonical) -> DataFrame:
+    stops = sl.typed_stops(_lines(spark, folder), (column,), where=_present(column))
+    return stops.groupBy(column).agg(F.count(F.lit(1)).alias("n_stops")).select(
+        canonical(F.col(column)).alias("canonical"), column, "n_stops"
+    )
+
+
+def vehicle_type_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw vehicle-type text with its trimmed, lower-cased form and stop
+    count, to decide which spellings to merge before fitting cost models."""
+    return _spellings(spark, folder, "vehicle_type", lambda c: F.lower(strip_ws(c)))
+
+
+def zone_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw zone text with its trimmed, upper-cased form and stop count."""
+    return _spellings(spark, folder, "zone_id", lambda c: F.upper(strip_ws(c)))
+
+
+VEHICLE_TYPE_SPELLINGS_SQL = f"""WITH {STOPS_CTE}
+SELECT lower({strip_sql('vehicle_type')}) AS canonical,
+       vehicle_type, CAST(count(*) AS BIGINT) AS n_stops
+FROM stops WHERE vehicle_type IS NOT NULL GROUP BY vehicle_type"""
+
+ZONE_SPELLINGS_SQL = f"""WITH {STOPS_CTE}
+SELECT upper({strip_sql('zone_id')}) AS canonical,
+       zone_id, CAST(count(*) AS BIGINT) AS n_stops
+FROM stops WHERE zone_id IS NOT NULL GROUP BY zone_id"""

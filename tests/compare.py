@@ -24,9 +24,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return float(f"{v:.6g}") if abs(v) >= 1e-9 else 0.0
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -37,27 +35,38 @@ def _norm(v):
         return v.isoformat()
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().isoformat()
+    if isinstance(v, int) and not isinstance(v, bool):
+        return float(v) if abs(v) < 2**53 else v
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x).__name__), x if x is not None else 0) for x in row)
+def _exact_part(row):
+    return tuple("<num>" if isinstance(x, float) else x for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b, strict=True))
+    return a == b
 
 
 def normalised(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: repr(r))
+    return sorted(out, key=lambda r: (repr(_exact_part(r)), repr(r)))
 
 
 def diff(spark_df, folder: str, sql: str, limit: int = 5) -> str | None:
-    """None when both results hold the same rows (up to order and 6 digits)."""
+    """None when both results hold the same rows, up to order and a relative
+    difference of 1e-6 in numbers."""
     cols, expected = duckdb_rows(folder, sql)
     got_cols = spark_df.columns
     if [c.lower() for c in cols] != [c.lower() for c in got_cols]:
         return f"columns differ: spark {got_cols} vs sql {cols}"
     got = normalised([tuple(r) for r in spark_df.collect()])
     exp = normalised(expected)
-    if got == exp:
+    if len(got) == len(exp) and all(_close(a, b) for a, b in zip(got, exp, strict=True)):
         return None
     gs, es = set(got), set(exp)
     only_spark = [r for r in got if r not in es][:limit]

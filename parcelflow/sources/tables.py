@@ -25,16 +25,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread a scan that yields far fewer splits than the session has cores.
 
     A small or unsplittable file (one Parquet row group, one gzip file) is
-    read by a single task, which would then also run the whole parse. Such a
-    scan is repartitioned round-robin over the default parallelism. A large
-    input already has at least that many splits and is left untouched, so
-    this never adds a shuffle of big data.
+    read by a single task, which would then also run the whole parse. A scan
+    with fewer splits than half the default parallelism is repartitioned
+    round-robin over the cores. Any scan that already keeps half of the
+    cores busy is left as it is: its CPU-bound parse is cheaper than a
+    shuffle of its raw text.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 2 < cores:
         return df.repartition(cores)
     return df
 

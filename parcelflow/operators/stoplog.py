@@ -227,12 +227,15 @@ def stop_log_ingest(lines: DataFrame) -> DataFrame:
     return typed_stops(lines)
 
 
-def ingest_records(lines: DataFrame) -> DataFrame:
+def ingest_records(lines: DataFrame, drop_copies: bool = True) -> DataFrame:
     """Stops and quarantined lines of one parse, tagged by ``kind``.
 
     Rows with kind 'stop' carry the typed stop columns; rows with kind
     'reject' carry source_file, reason and the raw value. Writing this frame
     partitioned by ``kind`` stores both outputs in one pass over the log.
+    ``drop_copies=False`` is for input whose copies are already gone (a
+    stream deduplicated on line_id), where a ``distinct`` would turn into
+    state that keeps every record.
     """
     parsed = lines.select(
         "line_id",
@@ -257,7 +260,7 @@ def ingest_records(lines: DataFrame) -> DataFrame:
         F.when(~is_stop, F.col("value")).alias("value"),
     )
     # copies of a line give identical records
-    return out.distinct()
+    return out.distinct() if drop_copies else out
 
 
 def with_line_stats(lines: DataFrame) -> DataFrame:

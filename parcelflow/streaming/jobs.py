@@ -115,8 +115,12 @@ def latest_rows(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
 
 
 def ingest_stream(lines: DataFrame) -> DataFrame:
-    """Typed stops and quarantined lines of a streaming log, tagged by kind."""
-    return sl.ingest_records(lines.drop("event_time", "received_at"))
+    """Typed stops and quarantined lines of a streaming log, tagged by kind.
+
+    Copies were removed on line_id upstream, within the watermark, so no
+    further deduplication (and no state that grows with every stop) is added.
+    """
+    return sl.ingest_records(lines.drop("event_time", "received_at"), drop_copies=False)
 
 
 def run_stop_log_ingest(

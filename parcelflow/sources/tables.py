@@ -37,8 +37,14 @@ def spread(df: DataFrame) -> DataFrame:
     is left as it is: its CPU-bound parse is cheaper than a shuffle of its
     raw text.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 >= cores:
+    spark = df.sparkSession
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect): keep the scan as it is
+        return df
+    if splits * 2 >= cores:
         return df
     if "line_id" in df.columns:
         return df.repartition(cores, "line_id")

@@ -128,3 +128,18 @@ def test_word_count_stream_restart(spark, landing, scratch):
     jobs.run_word_count(spark, landing, out, cp, 1)
     got = {tuple(r) for r in jobs.read_word_count(spark, out).collect()}
     assert got == {("a", 2), ("b", 2), ("c", 1)}
+
+
+def test_stream_state_is_bounded_by_the_watermark(spark, landing, scratch):
+    first, second = made_up_days()
+    drop_file(spark, batch(spark, first + second), landing, 0)
+    query = (
+        jobs.ingest_stream(jobs.stop_log_stream(spark, landing))
+        .writeStream.format("noop")
+        .option("checkpointLocation", os.path.join(scratch, "cp"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    operators = {op["operatorName"] for op in query.lastProgress["stateOperators"]}
+    assert operators == {"dedupeWithinWatermark"}

@@ -12,9 +12,12 @@ merge is a shuffle of at most ``k`` rows per task.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,10 @@ from parcelflow.session import checkpoint_root
 
 _TOTAL = "__token_total__"
 
+# The functions this module hands to Python workers are shipped with their
+# code, so workers need not have the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     if len(counts) <= k:

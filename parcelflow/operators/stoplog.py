@@ -118,8 +118,10 @@ def stop_tokens(value: Column | str) -> Column:
     s = strip_ws(value)
     inner = s.substr(F.lit(3), F.length(s) - 4)
     pieces = F.split(inner, r"\}\}\{\{", -1)
-    tokens = F.transform(pieces, lambda p: _kept_tokens(F.split(p, r"\}\{", -1)))
-    return F.when(line_reason(value).isNull(), tokens)
+    # split first, then cut: the cut reads its tokens three times, and as a
+    # bound lambda variable they are split only once
+    tokens = F.transform(pieces, lambda p: F.split(p, r"\}\{", -1))
+    return F.when(line_reason(value).isNull(), F.transform(tokens, _kept_tokens))
 
 
 def raw_attribute(tokens: Column, name: str) -> Column:

@@ -25,8 +25,11 @@ after their stop date are never dropped: no watermark is set on stop_date.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -42,6 +45,10 @@ NOTE_LINES_SCHEMA = "line_id bigint, value string"
 # copy-removal state.
 ARRIVAL_DELAY = "1 day"
 
+# The functions this module hands to Python workers are shipped with their
+# code, so workers need not have the package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def event_time(col: str = "received_at"):
     """The UTC wall-clock arrival time as a TIMESTAMP (watermarks need one)."""

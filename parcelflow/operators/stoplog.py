@@ -31,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.functions.text import col_of, strip_ws
+from parcelflow.functions.text import strip_ws
 from parcelflow.functions.values import (
     non_empty,
     parse_date,
@@ -295,7 +295,6 @@ __all__ = [
     "STOP_COLUMNS",
     "STOP_FIELDS",
     "attribute_map",
-    "col_of",
     "complete_stops",
     "distinct_lines",
     "explode_stops",

@@ -7,8 +7,6 @@ into the wrong field.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,7 +136,3 @@ def inferred_schema(df: DataFrame) -> DataFrame:
             )
         )
     return stats.select(F.inline(F.array(*rows)))
-
-
-def all_null(*cols: Column) -> Column:
-    return reduce(lambda a, b: a & b, [c.isNull() for c in cols])

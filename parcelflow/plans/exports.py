@@ -61,7 +61,7 @@ def write_multi_zone_route_days(spark: SparkSession, folder: str, out: str) -> N
     sinks.write_pairs(days, F.lit("1"), routes.route_day_key(), out)
 
 
-def weekday_zone_line(df):
+def weekday_zone_line():
     """('{weekday}_{zone_id}', ({parcels}, {customers})) as text."""
     return F.format_string(
         "('%s', (%d, %d))", F.col("key"), F.col("parcels"), F.col("customers")
@@ -71,7 +71,7 @@ def weekday_zone_line(df):
 def write_weekday_zone_totals(spark: SparkSession, folder: str, out: str) -> None:
     """Tuple-formatted totals sorted by key text."""
     keyed = routes.weekday_zone_key(stops.weekday_zone_totals(spark, folder))
-    sinks.write_lines(keyed, weekday_zone_line(keyed), out, order=[F.col("key")])
+    sinks.write_lines(keyed, weekday_zone_line(), out, order=[F.col("key")])
 
 
 def write_export_keyed_summary(spark: SparkSession, folder: str, out: str) -> None:

@@ -246,6 +246,7 @@ def _cutoff_rows(key, batches, state):
     change it afterwards."""
     import datetime as dt
 
+    import numpy as np
     import pandas as pd
 
     stop_date, zone_id = key
@@ -257,10 +258,12 @@ def _cutoff_rows(key, batches, state):
         emitted = True
     else:
         for pdf in batches:
-            on_time = pdf["on_time"]
-            parcels += int(pdf.loc[on_time, "parcels"].fillna(0).sum())
-            n_stops += int(on_time.sum())
-            n_late += int((~on_time).sum())
+            on_time = pdf["on_time"].to_numpy(dtype=bool)
+            counts = pdf["parcels"].to_numpy(dtype="float64", na_value=np.nan)
+            parcels += int(np.nansum(counts[on_time]))
+            on = int(on_time.sum())
+            n_stops += on
+            n_late += len(on_time) - on
         cutoff = dt.datetime.combine(
             stop_date + dt.timedelta(days=CUTOFF_DAYS), dt.time(), tzinfo=dt.timezone.utc
         )

@@ -174,7 +174,7 @@ def predicted_costs(
     )
 
 
-def fit_history(training: DataFrame, types: list[str], parallel: int = 4) -> list[tuple]:
+def fit_history(training: DataFrame, types: list[str], parallel: int = 8) -> list[tuple]:
     """Run MLlib's elastic-net solver per vehicle type and return its trace.
 
     Each fit is a distributed MLlib job over that type's training rows; the

@@ -29,13 +29,12 @@ def spread(df: DataFrame) -> DataFrame:
 
     A small or unsplittable file (one Parquet row group, one gzip file) is
     read by a single task, which would then also run the whole parse. A scan
-    with fewer splits than half the default parallelism is repartitioned over
-    the cores: by hash of ``line_id`` when the table has one, so the later
-    removal of line copies (which groups by columns including ``line_id``)
-    finds its rows already co-located and needs no shuffle of its own;
-    round-robin otherwise. Any scan that already keeps half of the cores busy
-    is left as it is: its CPU-bound parse is cheaper than a shuffle of its
-    raw text.
+    with fewer splits than half the default parallelism is repartitioned
+    round-robin over the cores. Round-robin, not a hash of ``line_id``: a
+    line delivered very many times would put all its copies into one task,
+    while round-robin spreads them and the copy removal later combines them
+    map-side. Any scan that already keeps half of the cores busy is left as
+    it is: its CPU-bound parse is cheaper than a shuffle of its raw text.
     """
     spark = df.sparkSession
     try:
@@ -46,8 +45,6 @@ def spread(df: DataFrame) -> DataFrame:
         return df
     if splits * 2 >= cores:
         return df
-    if "line_id" in df.columns:
-        return df.repartition(cores, "line_id")
     return df.repartition(cores)
 
 

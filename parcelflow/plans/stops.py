@@ -14,6 +14,7 @@ from parcelflow.operators import routes
 from parcelflow.operators import stoplog as sl
 from parcelflow.operators.summary import summary_by_route_day
 from parcelflow.plans.sql_views import STOPS_CTE, SUMMARY_CTE, WS, strip_sql
+from parcelflow.session import bounded_broadcast, checkpoint_root
 from parcelflow.sources import tables
 
 
@@ -131,14 +132,28 @@ def stop_date_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.distinct()
 
 
-def duplicate_uploads(spark: SparkSession, folder: str) -> DataFrame:
+# A text repeated on more lines than this is a hot group: its lines are
+# matched to their group map-side instead of through a shuffle.
+HOT_GROUP_ROWS = 1_000_000
+# Broadcast limit for the hot groups; with the default threshold a table of
+# 10^11 lines has at most 10^5 of them.
+MAX_HOT_GROUPS = 100_000
+
+
+def duplicate_uploads(
+    spark: SparkSession, folder: str, hot_group_rows: int = HOT_GROUP_ROWS
+) -> DataFrame:
     """Lines whose exact text was uploaded before under another line id.
 
     Each line is reduced to a SHA-256 digest and the length of its text
     before anything is shuffled, so copy removal and grouping move about 50
     bytes per line instead of the text. The first line of each group is found
-    with a partial aggregate, which stays cheap for a text uploaded many
-    times; only groups with a repeat are joined back.
+    with a partial aggregate. Lines go back to their group in two ways:
+    groups with more than ``hot_group_rows`` lines (at most N /
+    ``hot_group_rows`` of them, checked before broadcasting) are broadcast and
+    matched map-side, so one text repeated on a third of all lines never
+    lands in one join task; all other lines take a shuffle join in which no
+    key holds more than ``hot_group_rows`` rows.
     """
     keyed = (
         _lines(spark, folder)
@@ -158,10 +173,20 @@ def duplicate_uploads(spark: SparkSession, folder: str) -> DataFrame:
             F.min_by("line_id", F.struct("received_at", "line_id")).alias("first_line_id"),
         )
         .where(F.col("n") > 1)
-        .drop("n")
+    )
+    # saved once: both the hot and the normal branch read the group table
+    checkpoint_root(spark)
+    groups = groups.checkpoint(eager=True)
+    key = ["digest", "length"]
+    hot = bounded_broadcast(
+        groups.where(F.col("n") > hot_group_rows).drop("n"), MAX_HOT_GROUPS
+    )
+    from_hot = keyed.join(hot, key, "inner")
+    rest = keyed.join(hot.select(*key), key, "left_anti").join(
+        groups.where(F.col("n") <= hot_group_rows).drop("n"), key, "inner"
     )
     return (
-        keyed.join(groups, ["digest", "length"], "inner")
+        from_hot.unionByName(rest)
         .where(F.col("line_id") != F.col("first_line_id"))
         .select("line_id", "first_line_id", "received_at")
     )

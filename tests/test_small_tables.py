@@ -160,3 +160,16 @@ def test_top_words_break_ties_by_word(spark, scratch):
 def test_top_words_k_bounds(spark, scratch, k):
     folder = tables(spark, scratch, note_lines=[(1, "x y")])
     assert words.top_words(spark, folder, k=k).count() == min(k, 2)
+
+
+def test_duplicate_uploads_hot_groups_match_normal_path(spark, scratch):
+    # an invented log where one text is uploaded on most lines
+    hot = "{{marsrutas=7}}"
+    rows = [(i, "h", T0 + dt.timedelta(minutes=i % 5), hot) for i in range(1, 40)]
+    rows += [(100, "x", T0, "{{marsrutas=8}}"), (101, "y", T0, "{{marsrutas=8}}"), (102, "z", T0, "{{a=1}}")]
+    folder = tables(spark, scratch, stop_log=rows)
+    normal = {tuple(r) for r in stops.duplicate_uploads(spark, folder).collect()}
+    split = {tuple(r) for r in stops.duplicate_uploads(spark, folder, hot_group_rows=3).collect()}
+    assert split == normal
+    assert len(normal) == 38 + 1
+    assert {r[1] for r in normal} == {5, 100}

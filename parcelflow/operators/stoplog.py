@@ -19,9 +19,10 @@ the jobs that return it.
 
 The upload process may deliver a line twice under the same ``line_id`` (as an
 identical row). Jobs project the few columns they need first and then drop
-copies on ``(line_id, stop_pos)``: that shuffle carries typed values only,
-not the raw text, and it is keyed on a near-unique id, so a hot route cannot
-skew it.
+copies with a hash ``distinct`` over ``(line_id, stop_pos, columns...)``:
+that shuffle carries typed values only, not the raw text, it is keyed on a
+near-unique id, so a hot route cannot skew it, and its map-side partial
+aggregation collapses even a line delivered very many times.
 """
 
 from __future__ import annotations

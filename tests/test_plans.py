@@ -53,3 +53,17 @@ def test_cost_models_scan_each_input_once(spark, folder):
 def test_weekday_totals_parse_once(spark, folder):
     text = plan(stops.weekday_zone_totals(spark, folder))
     assert text.count("Generate ") == 1
+
+
+def test_spread_only_under_split_scans(spark, scratch):
+    from parcelflow.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    one = os.path.join(scratch, "one")
+    spark.range(1000).withColumnRenamed("id", "line_id").coalesce(1).write.parquet(one)
+    many = os.path.join(scratch, "many")
+    spark.range(1000).withColumnRenamed("id", "line_id").repartition(cores).write.parquet(many)
+    small = spread(spark.read.parquet(one))
+    assert "RoundRobinPartitioning" in plan(small)
+    large = spread(spark.read.parquet(many))
+    assert "Exchange" not in plan(large)

@@ -267,3 +267,40 @@ SELECT vehicle_type, CAST(count(*) AS BIGINT) AS n_route_days, sum(weight) AS we
        sum(total_cost) AS total_cost,
        CASE WHEN sum(weight) <> 0 THEN sum(total_cost) / sum(weight) END AS cost_per_kg
 FROM training GROUP BY vehicle_type"""
+
+
+def route_day_cost_per_parcel(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost per parcel of every priced route-day.
+
+    Parcels are summed per route-day over all stops (copies of a line once),
+    then paired with each summary row that has a cost, like the training
+    rows: a route-day listed twice gives two rows. cost_per_parcel is null
+    when the route-day has no parcels.
+    """
+    stops = sl.typed_stops(
+        tables.stop_log(spark, folder),
+        ("route", "stop_date", "parcels"),
+        where=F.col("route").isNotNull() & F.col("stop_date").isNotNull(),
+    )
+    parcels = stops.groupBy(*routes.ROUTE_DAY).agg(F.sum("parcels").alias("parcels"))
+    priced = _costs(spark, folder).where(F.col("total_cost").isNotNull())
+    joined = parcels.join(priced, list(routes.ROUTE_DAY), "inner")
+    return joined.select(
+        *routes.ROUTE_DAY,
+        "parcels",
+        "total_cost",
+        F.when(F.col("parcels") != 0, F.col("total_cost") / F.col("parcels")).alias(
+            "cost_per_parcel"
+        ),
+    )
+
+
+ROUTE_DAY_COST_PER_PARCEL_SQL = f"""WITH {STOPS_CTE}, {SUMMARY_CTE},
+day_parcels AS (
+  SELECT route, stop_date, CAST(sum(parcels) AS BIGINT) AS parcels FROM stops
+  WHERE route IS NOT NULL AND stop_date IS NOT NULL GROUP BY route, stop_date
+)
+SELECT p.route, p.stop_date, p.parcels, c.total_cost,
+       CASE WHEN p.parcels <> 0 THEN c.total_cost / p.parcels END AS cost_per_parcel
+FROM day_parcels p JOIN costs c ON p.route = c.route AND p.stop_date = c.stop_date
+WHERE c.total_cost IS NOT NULL"""

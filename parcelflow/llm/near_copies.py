@@ -237,12 +237,10 @@ def _pair_finder(percent: int, apart: bool) -> Callable:
             yield min(ids[i], ids[j]), max(ids[i], ids[j])
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, compared, rows, current = set(), set(), [], None
+        found, rows, current = set(), [], None
 
         def finish() -> None:
-            members = hash(tuple(sorted(x[:2] for x in rows)))
-            if len(rows) > 1 and members not in compared:  # many keys have the same members
-                compared.add(members)
+            if len(rows) > 1:
                 found.update(of_key(rows))
 
         for batch in batches:
@@ -349,7 +347,21 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         classes, (linked.set_id == classes.set_id) & (linked.doc_id == classes.class_id), "left_semi"
     )
     postings = firsts.select("doc_id", F.explode("keys").alias("key"))
-    shared = postings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Copies share most of their keys, so many keys have the same documents; one
+    # of them is enough. Their documents are told apart by sums of hash halves.
+    member = F.xxhash64("doc_id")
+    shared = (
+        postings.groupBy("key")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum(F.shiftrightunsigned(member, 33)).alias("high"),
+            F.sum(member.bitwiseAND(F.lit((1 << 31) - 1))).alias("low"),
+        )
+        .where("n > 1")
+        .groupBy("n", "high", "low")
+        .agg(F.min("key").alias("key"))
+        .select("key", "n")
+    )
     tiles = F.ceil(F.col("n") / TILE).cast("int")
     postings = (
         postings.join(shared, "key")

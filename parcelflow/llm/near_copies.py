@@ -1,7 +1,7 @@
 """Link documents whose sets of word runs overlap, by combination prefixes.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a
-threshold. The join is exact up to 64-bit hashing:
+threshold. The join is exact up to the hashing of shingles:
 
 1. Documents with equal sets are one *class*; the smallest ``doc_id`` stands
    for it from then on.
@@ -48,6 +48,8 @@ CLASS_BANDS = ((0, 0), (40, 4), (400, 64))
 #: Documents with one key that are compared in one task; longer lists are tiled.
 TILE = 2048
 MIN_PARITY_BITS = 256
+#: Bits of the filter that picks the texts to read again, and rows it comes in.
+FILTER_SLOTS, FILTER_PARTS = 1 << 26, 1 << 11
 
 
 def document_sets(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -154,7 +156,7 @@ def prefix_keys(shingles: np.ndarray, table: np.ndarray, percent: int) -> np.nda
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
     """Which of the bitmap's places an odd number of shingles falls on."""
     bits = MIN_PARITY_BITS
-    while bits < 2 * len(shingles):
+    while bits < len(shingles):
         bits *= 2
     counts = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=bits)
     return np.packbits((counts & 1).astype(bool), bitorder="little").view(np.uint64)
@@ -284,37 +286,73 @@ def _features(width: int, percent: int, table: np.ndarray) -> Callable:
     return features
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+def _slot_filter(ids: DataFrame) -> np.ndarray:
+    """Which of FILTER_SLOTS slots, dealt by a hash, hold one of the ids.
+
+    A table of one fixed size, however many ids there are.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS))
+    part = FILTER_SLOTS // FILTER_PARTS
+    parts = (
+        ids.groupBy(F.floor(slot / part).alias("part"))
+        .agg(F.bitmap_construct_agg(slot % part).alias("slots"))
+        .collect()
+    )
+    used = np.zeros((FILTER_PARTS, part), dtype=bool)
+    for row in parts:
+        bits = np.unpackbits(np.frombuffer(row.slots, dtype=np.uint8), bitorder="little")
+        used[row.part] = bits[:part]
+    return np.packbits(used)
+
+
+def _shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The whole sets of the documents in ``ids``, five bytes per shingle.
+
+    Texts are read where they lie. The slot filter leaves out nearly all other
+    documents there, and the join the rest, so no text is ever shuffled.
+    """
+    used = _slot_filter(ids)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = np.unpackbits(used).astype(bool)
         for batch in batches:
-            found = [x.tobytes() for _, x in document_sets(batch.column(1), width)]
+            batch = batch.filter(pa.array(slots[batch.column(2).to_numpy()]))
+            found = [_pack(x) for _, x in document_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, pa.binary())], names=["doc_id", "shingles"]
             )
 
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS))
+    found = docs.where("doc_id is not null").select("doc_id", "text", slot.alias("slot"))
+    return found.mapInArrow(sets, "doc_id long, shingles binary").join(ids, "doc_id", "left_semi")
+
+
+def _pack(shingles: np.ndarray) -> bytes:
+    """The upper 40 bits of each hash: enough to tell the shingles of two texts apart."""
+    return shingles.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    wide = np.zeros((len(packed) // 5, 8), dtype=np.uint8)
+    wide[:, 3:] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 5)
+    return wide.view(np.uint64).ravel()
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough."""
+
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             fits = []
             for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x, dtype=np.uint64), np.frombuffer(y, dtype=np.uint64)
+                x, y = _unpack(x), _unpack(y)
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 fits.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.loc[fits, ["a", "b"]]
 
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    whole = (
-        docs.join(members, "doc_id", "left_semi")
-        .select("doc_id", "text")
-        .mapInArrow(sets, "doc_id long, shingles binary")
-        .groupBy("doc_id")
-        .agg(F.min("shingles").alias("shingles"))
-        .checkpoint()
-    )
     return (
-        pairs.join(whole.toDF("a", "x"), "a")
-        .join(whole.toDF("b", "y"), "b")
+        pairs.join(sets.toDF("a", "x"), "a")
+        .join(sets.toDF("b", "y"), "b")
         .mapInPandas(similar, "a long, b long")
     )
 
@@ -374,27 +412,36 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
             F.least("own_tile", "other_tile").alias("tile_a"),
             F.greatest("own_tile", "other_tile").alias("tile_b"),
         )
-        .join(firsts.select("doc_id", "n_shingles", "parity"), "doc_id")
         .checkpoint()
     )
 
     def pairs(rows: DataFrame, apart: bool) -> DataFrame:
         return (
-            rows.repartition("key", "tile_a", "tile_b")
+            rows.join(firsts.select("doc_id", "n_shingles", "parity"), "doc_id")
+            .repartition("key", "tile_a", "tile_b")
             .sortWithinPartitions("key", "tile_a", "tile_b")
             .mapInPandas(_pair_finder(percent, apart), "a long, b long")
             .distinct()
             .checkpoint()
         )
 
-    links = _verified(
-        docs, pairs(postings.withColumn("component_id", F.col("doc_id")), False), width, percent
-    ).checkpoint()
+    closest = pairs(postings.withColumn("component_id", F.col("doc_id")), False)
+    # Every document that any other may be linked with is in one of these pairs.
+    ids = closest.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = _shingle_sets(docs, ids, width).checkpoint()
+    links = _verified(closest, sets, percent).checkpoint()
     parts = components(links)
     labelled = postings.join(parts, postings.doc_id == parts.node, "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id")
     )
-    more = _verified(docs, pairs(labelled, True), width, percent)
+    lists = ["key", "tile_a", "tile_b"]
+    split = (
+        labelled.groupBy(lists)
+        .agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+        .where("low < high")
+    )
+    others = pairs(labelled.join(split, lists, "left_semi"), True)
+    more = _verified(others.join(closest, ["a", "b"], "left_anti"), sets, percent)
     parts = components(links.union(more))
 
     members = classes.join(parts, classes.class_id == parts.node, "left").select(

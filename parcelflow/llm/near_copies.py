@@ -48,7 +48,7 @@ CLASS_BANDS = ((0, 0), (40, 4), (400, 64))
 #: Documents with one key that are compared in one task; longer lists are tiled.
 TILE = 2048
 MIN_PARITY_BITS = 256
-#: Bits of the filter that picks the texts to read again, and rows it comes in.
+#: Slots of the filter that goes before joins (8 MB), and rows it comes in.
 FILTER_SLOTS, FILTER_PARTS = 1 << 26, 1 << 11
 
 
@@ -286,56 +286,48 @@ def _features(width: int, percent: int, table: np.ndarray) -> Callable:
     return features
 
 
-def _slot_filter(ids: DataFrame) -> np.ndarray:
-    """Which of FILTER_SLOTS slots, dealt by a hash, hold one of the ids.
+def _picked(rows: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``name`` isn't in ``wanted``.
 
-    A table of one fixed size, however many ids there are.
+    Both are dealt into FILTER_SLOTS slots by a hash, and rows in slots without
+    a wanted value go. That table has one fixed size, however many values there
+    are. It spares the shuffle before a join; it doesn't replace the join.
     """
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS))
-    part = FILTER_SLOTS // FILTER_PARTS
-    parts = (
-        ids.groupBy(F.floor(slot / part).alias("part"))
-        .agg(F.bitmap_construct_agg(slot % part).alias("slots"))
-        .collect()
+    slot, part = F.pmod(F.xxhash64(name), F.lit(FILTER_SLOTS)), FILTER_SLOTS // FILTER_PARTS
+    used = np.zeros((FILTER_PARTS, part // 8), dtype=np.uint8)
+    filled = wanted.groupBy(F.floor(slot / part).alias("part")).agg(
+        F.bitmap_construct_agg(slot % part).alias("slots")
     )
-    used = np.zeros((FILTER_PARTS, part), dtype=bool)
-    for row in parts:
-        bits = np.unpackbits(np.frombuffer(row.slots, dtype=np.uint8), bitorder="little")
-        used[row.part] = bits[:part]
-    return np.packbits(used)
+    for row in filled.collect():
+        used[row.part] = np.frombuffer(row.slots, dtype=np.uint8)
+    used = used.ravel()
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(batch.num_columns - 1).to_numpy()
+            yield batch.filter(pa.array((used[slots >> 3] >> (slots & 7) & 1).astype(bool)))
+
+    rows = rows.withColumn("slot", slot)
+    return rows.mapInArrow(pick, rows.schema).drop("slot")
 
 
-def _shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """The whole sets of the documents in ``ids``, five bytes per shingle.
+def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
+    """The whole set of each text, by the upper half of the shingles' hashes.
 
-    Texts are read where they lie. The slot filter leaves out nearly all other
-    documents there, and the join the rest, so no text is ever shuffled.
+    32 bits are enough to tell the shingles of two texts apart.
     """
-    used = _slot_filter(ids)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = np.unpackbits(used).astype(bool)
         for batch in batches:
-            batch = batch.filter(pa.array(slots[batch.column(2).to_numpy()]))
-            found = [_pack(x) for _, x in document_sets(batch.column(1), width)]
+            found = [
+                (x >> np.uint64(32)).astype("<u4").tobytes()
+                for _, x in document_sets(batch.column(1), width)
+            ]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, pa.binary())], names=["doc_id", "shingles"]
             )
 
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_SLOTS))
-    found = docs.where("doc_id is not null").select("doc_id", "text", slot.alias("slot"))
-    return found.mapInArrow(sets, "doc_id long, shingles binary").join(ids, "doc_id", "left_semi")
-
-
-def _pack(shingles: np.ndarray) -> bytes:
-    """The upper 40 bits of each hash: enough to tell the shingles of two texts apart."""
-    return shingles.view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    wide = np.zeros((len(packed) // 5, 8), dtype=np.uint8)
-    wide[:, 3:] = np.frombuffer(packed, dtype=np.uint8).reshape(-1, 5)
-    return wide.view(np.uint64).ravel()
+    return texts.mapInArrow(sets, "doc_id long, shingles binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -345,7 +337,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             fits = []
             for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = _unpack(x), _unpack(y)
+                x, y = np.frombuffer(x, dtype="<u4"), np.frombuffer(y, dtype="<u4")
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 fits.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.loc[fits, ["a", "b"]]
@@ -357,6 +349,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _members(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+
+
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` with the component it is linked into.
 
@@ -383,7 +379,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     classes = linked.groupBy("set_id").agg(F.min("doc_id").alias("class_id"))
     firsts = linked.join(
         classes, (linked.set_id == classes.set_id) & (linked.doc_id == classes.class_id), "left_semi"
-    )
+    ).select("doc_id", "n_shingles", "keys", "parity").checkpoint()
     postings = firsts.select("doc_id", F.explode("keys").alias("key"))
     # Copies share most of their keys, so many keys have the same documents; one
     # of them is enough. Their documents are told apart by sums of hash halves.
@@ -399,10 +395,12 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .groupBy("n", "high", "low")
         .agg(F.min("key").alias("key"))
         .select("key", "n")
+        .checkpoint()
     )
     tiles = F.ceil(F.col("n") / TILE).cast("int")
     postings = (
-        postings.join(shared, "key")
+        _picked(postings, "key", shared)
+        .join(shared, "key")
         .withColumn("own_tile", F.expr(f"cast(pmod(xxhash64(doc_id), ceil(n / {TILE})) as int)"))
         .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .select(
@@ -427,8 +425,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
     closest = pairs(postings.withColumn("component_id", F.col("doc_id")), False)
     # Every document that any other may be linked with is in one of these pairs.
-    ids = closest.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _shingle_sets(docs, ids, width).checkpoint()
+    sets = _shingle_sets(
+        _picked(docs.where("doc_id is not null"), "doc_id", _members(closest)), width
+    ).checkpoint()
     links = _verified(closest, sets, percent).checkpoint()
     parts = components(links)
     labelled = postings.join(parts, postings.doc_id == parts.node, "left").withColumn(
@@ -441,7 +440,8 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .where("low < high")
     )
     others = pairs(labelled.join(split, lists, "left_semi"), True)
-    more = _verified(others.join(closest, ["a", "b"], "left_anti"), sets, percent)
+    others = others.join(closest, ["a", "b"], "left_anti").checkpoint()
+    more = _verified(others, _picked(sets, "doc_id", _members(others)), percent)
     parts = components(links.union(more))
 
     members = classes.join(parts, classes.class_id == parts.node, "left").select(

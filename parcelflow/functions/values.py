@@ -30,17 +30,19 @@ def parse_integer(c: Column | str, dtype: str = "bigint") -> Column:
     )
 
 
+def finite(c: Column) -> Column:
+    """The number, or null where it is too large for a double."""
+    return F.when(F.abs(c) < F.lit(float("inf")), c)
+
+
 def parse_decimal(c: Column | str) -> Column:
     """Finite decimal number with optional sign and '.' fraction, as double.
 
-    White space around the number is allowed; 'nan', 'inf', '12,5', '1e3' and
-    '7kg' read as null.
+    'nan', 'inf', '12,5', '1e3', '7kg', ' 7' and numbers beyond the range of
+    doubles read as null.
     """
     c = col_of(c)
-    return F.when(
-        c.rlike(f"\\A{_WS}*{DECIMAL_PATTERN}{_WS}*\\z"),
-        strip_ws(c).try_cast("double"),
-    )
+    return F.when(c.rlike(f"\\A{DECIMAL_PATTERN}\\z"), finite(c.try_cast("double")))
 
 
 def parse_date(c: Column | str) -> Column:

@@ -80,7 +80,7 @@ def weekday_zone_totals(stops: DataFrame) -> DataFrame:
             & F.col("customers").isNotNull()
         )
         .groupBy("weekday", "zone_id")
-        .agg(F.sum("parcels").alias("parcels"), F.sum("customers").alias("customers"))
+        .agg(F.try_sum("parcels").alias("parcels"), F.try_sum("customers").alias("customers"))
     )
 
 
@@ -156,14 +156,14 @@ def route_activity(stops: DataFrame) -> DataFrame:
         .groupBy("route", "stop_date")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum("parcels").alias("parcels"),
+            F.try_sum("parcels").alias("parcels"),
             F.sum("weight").alias("weight"),
         )
     )
     return per_day.groupBy("route").agg(
         F.count("stop_date").alias("n_days"),
         F.sum("n").cast("bigint").alias("n_stops"),
-        F.sum("parcels").alias("parcels"),
+        F.try_sum("parcels").alias("parcels"),
         F.sum("weight").alias("weight"),
         F.min("stop_date").alias("first_date"),
         F.max("stop_date").alias("last_date"),
@@ -177,15 +177,15 @@ def zone_daily_load(stops: DataFrame) -> DataFrame:
         .groupBy("stop_date", "zone_id", "route")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum("parcels").alias("parcels"),
-            F.sum("customers").alias("customers"),
+            F.try_sum("parcels").alias("parcels"),
+            F.try_sum("customers").alias("customers"),
         )
     )
     return per_route.groupBy("stop_date", "zone_id").agg(
         F.sum("n").cast("bigint").alias("n_stops"),
         F.count("route").alias("n_routes"),
-        F.coalesce(F.sum("parcels"), F.lit(0)).cast("bigint").alias("parcels"),
-        F.coalesce(F.sum("customers"), F.lit(0)).cast("bigint").alias("customers"),
+        F.when(F.count("parcels") == 0, 0).otherwise(F.try_sum("parcels")).cast("bigint").alias("parcels"),
+        F.when(F.count("customers") == 0, 0).otherwise(F.try_sum("customers")).cast("bigint").alias("customers"),
     )
 
 
@@ -220,8 +220,8 @@ def route_day_stop_profile(stops: DataFrame) -> DataFrame:
         .groupBy(*ROUTE_DAY)
         .agg(
             F.count(F.lit(1)).alias("n_stops"),
-            F.sum("parcels").alias("parcels"),
-            F.sum("customers").alias("customers"),
+            F.try_sum("parcels").alias("parcels"),
+            F.try_sum("customers").alias("customers"),
             F.sum("weight").alias("weight"),
             F.size(F.collect_set(zone)).cast("bigint").alias("n_zones"),
             F.size(F.collect_set("vehicle_type")).cast("bigint").alias("n_vehicle_types"),

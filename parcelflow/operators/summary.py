@@ -15,6 +15,7 @@ from parcelflow.functions.values import (
     DATE_PATTERN,
     DECIMAL_PATTERN,
     INTEGER_PATTERN,
+    finite,
 )
 
 # Typed column -> parser kind. Values are stripped of white space first.
@@ -33,7 +34,7 @@ def _parse(c: Column, kind: str) -> Column:
     if kind == "integer":
         return F.when(s.rlike(f"\\A{INTEGER_PATTERN}\\z"), s.try_cast("bigint"))
     if kind == "decimal":
-        return F.when(s.rlike(f"\\A{DECIMAL_PATTERN}\\z"), s.try_cast("double"))
+        return F.when(s.rlike(f"\\A{DECIMAL_PATTERN}\\z"), finite(s.try_cast("double")))
     return F.when(s.rlike(f"\\A{DATE_PATTERN}\\z"), s.try_cast("date"))
 
 

@@ -54,7 +54,7 @@ def word_count_from_pairs(lines: DataFrame) -> DataFrame:
     valid = pairs.where(count_text.rlike(VALID_COUNT)).select(
         F.col("key").alias("word"), count_text.try_cast("bigint").alias("c")
     )
-    return valid.where(F.col("c").isNotNull()).groupBy("word").agg(F.sum("c").alias("n"))
+    return valid.where(F.col("c").isNotNull()).groupBy("word").agg(F.try_sum("c").alias("n"))
 
 
 def multi_zone_from_pairs(lines: DataFrame) -> DataFrame:

@@ -1,97 +1,81 @@
-"""Structured Streaming versions of the stop-log and word-count jobs.
+"""Streaming versions of the stop-log and word-count jobs.
 
 Sources are landing folders: upload files (Parquet with the stop_log or
 note_lines schema) appear in a folder and Spark's file source picks up new
 ones per micro-batch, in file-modification order.
 
-Exactly-once output. Every job writes through ``foreachBatch`` into a folder
-per batch id (``<out>/batch=<id>``) with overwrite, so a batch that is
-replayed after a failure rewrites the same folder; together with the
-checkpoint a restart neither loses nor repeats input.
-
-* Append-only outputs (typed stops, quarantined lines) are read back as the
-  union of all batch folders.
-* Aggregates run in update mode: a batch folder holds the new value of every
-  key that changed. The current table is the row of each key from its latest
-  batch (``latest_rows``), a versioned upsert that needs no table format
-  with MERGE.
-
-Copies. A line delivered again under the same line_id is dropped by
-``dropDuplicatesWithinWatermark`` on line_id. Copies are identical rows, so
-they share received_at; the watermark on received_at (arrival time, not
-stop date) only bounds how long line ids stay in state. Lines arriving days
-after their stop date are never dropped: no watermark is set on stop_date.
+Every job writes what one batch adds into ``<out>/result/batch=<id>``, with
+overwrite: a batch that is replayed after a failure rewrites its own folder, so
+a restart neither loses nor repeats input. The readers add the batches up, so no
+job keeps state in memory and lines count however late they arrive.
+
+A line delivered again under the same line_id adds nothing. Copies are identical
+rows, so they share the day of received_at; ``<out>/seen`` lists the line ids of
+each batch by that day, and a batch is held against the earlier batches' lists of
+its own days only.
 """
 
 from __future__ import annotations
 
-import sys
-
+import datetime as dt
 from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from parcelflow.functions.text import is_blank
-from parcelflow.operators import routes
+from parcelflow.operators import routes, words
 from parcelflow.operators import stoplog as sl
-from parcelflow.operators import words
 
 STOP_LOG_SCHEMA = "line_id bigint, source_file string, received_at timestamp_ntz, value string"
 NOTE_LINES_SCHEMA = "line_id bigint, value string"
-# How far arrival times may run out of order before a line id leaves the
-# copy-removal state.
-ARRIVAL_DELAY = "1 day"
-
-# The functions this module hands to Python workers are shipped with their
-# code, so workers need not have the package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+SEEN_SCHEMA = "line_id bigint, batch bigint, day date"
 
-def event_time(col: str = "received_at"):
-    """The UTC wall-clock arrival time as a TIMESTAMP (watermarks need one)."""
-    return F.to_utc_timestamp(F.col(col).cast("timestamp"), F.current_timezone())
-
-
-def stop_log_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Streaming raw stop-log lines with copies of a line removed."""
-    reader = spark.readStream.schema(STOP_LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source).withColumn("event_time", event_time())
-    return lines.withWatermark("event_time", ARRIVAL_DELAY).dropDuplicatesWithinWatermark(
-        ["line_id"]
-    )
+Report = Callable[[DataFrame], DataFrame]
 
 
-def note_lines_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None = None
+def landing_stream(
+    spark: SparkSession, source: str, schema: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    reader = spark.readStream.schema(NOTE_LINES_SCHEMA)
+    """Rows of the uploads in a landing folder as they arrive."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)
 
 
-def _batch_writer(out: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+def unseen_lines(lines: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """One row per line that no earlier batch has had, with its arrival ``day``.
 
-    return write
+    A replayed batch ignores the list that it wrote itself.
+    """
+    day = F.coalesce(F.col("received_at").cast("date"), F.lit(dt.date(1970, 1, 1)))
+    lines = lines.withColumn("day", day).dropDuplicates(["line_id"])
+    if batch_id == 0:
+        return lines
+    earlier = lines.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen)
+    return lines.join(earlier.where(F.col("batch") < batch_id), ["day", "line_id"], "left_anti")
 
 
-def run(stream: DataFrame, out: str, checkpoint: str, mode: str = "append") -> None:
-    """Run a streaming frame over everything available now, then stop.
+def run(stream: DataFrame, reports: dict[str, Report], out: str, checkpoint: str, once: bool) -> None:
+    """Write what each batch adds to the named reports, until all uploads are read.
 
     A later call with the same ``checkpoint`` continues where this one ended.
+    With ``once``, copies of a line count once.
     """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = unseen_lines(batch, batch_id, f"{out}/seen") if once else batch
+        lines.persist()
+        for name, report in reports.items():
+            report(lines).write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
+        if once:
+            seen = lines.select("line_id", "day").write.mode("overwrite").partitionBy("day")
+            seen.parquet(f"{out}/seen/batch={batch_id}")
+        lines.unpersist()
+
     query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(_batch_writer(out))
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -99,225 +83,140 @@ def run(stream: DataFrame, out: str, checkpoint: str, mode: str = "append") -> N
     query.awaitTermination()
 
 
-def read_batches(spark: SparkSession, out: str) -> DataFrame:
-    """All rows written by an append-only job (batch folders unioned)."""
-    return spark.read.parquet(out).drop("batch")
-
-
-def latest_rows(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The current table of an update-mode job: each key's latest row.
-
-    ``max_by`` over the batch id is a partial aggregate, so this reads the
-    batch folders in one pass with one shuffle on the key.
-    """
-    rows = spark.read.parquet(out)
-    values = [c for c in rows.columns if c not in keys and c != "batch"]
-    latest = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch")).alias("_row")
-    )
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+def read_batches(spark: SparkSession, out: str, name: str = "result") -> DataFrame:
+    """All rows that the batches have added to a report."""
+    return spark.read.parquet(f"{out}/{name}").drop("batch")
 
 
 # -- stop-log ingest ---------------------------------------------------------
 
 
-def ingest_stream(lines: DataFrame) -> DataFrame:
-    """Typed stops and quarantined lines of a streaming log, tagged by kind.
-
-    Copies were removed on line_id upstream, within the watermark, so no
-    further deduplication (and no state that grows with every stop) is added.
-    """
-    return sl.ingest_records(lines.drop("event_time", "received_at"), drop_copies=False)
-
-
 def run_stop_log_ingest(
     spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None
 ) -> None:
-    """Append typed stops under ``<out>/stops`` and rejects under
-    ``<out>/rejects``, one parse per line."""
+    """Append typed stops under ``<out>/stops`` and rejects under ``<out>/rejects``."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        stops = batch.where(F.col("kind") == "stop").select(
-            "line_id", "stop_pos", *sl.STOP_COLUMNS
-        )
-        rejects = batch.where(F.col("kind") == "reject").select(
-            "line_id", "source_file", "reason", "value"
-        )
-        stops.write.mode("overwrite").parquet(f"{out}/stops/batch={batch_id}")
-        rejects.write.mode("overwrite").parquet(f"{out}/rejects/batch={batch_id}")
-        batch.unpersist()
+    def records(lines: DataFrame) -> DataFrame:
+        return sl.ingest_records(lines.drop("day", "received_at"), drop_copies=False)
 
-    query = (
-        ingest_stream(stop_log_stream(spark, source, max_files))
-        .writeStream.foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    def stops(lines: DataFrame) -> DataFrame:
+        return records(lines).where("kind = 'stop'").select("line_id", "stop_pos", *sl.STOP_COLUMNS)
+
+    def rejects(lines: DataFrame) -> DataFrame:
+        return records(lines).where("kind = 'reject'").select("line_id", "source_file", "reason", "value")
+
+    lines = landing_stream(spark, source, STOP_LOG_SCHEMA, max_files)
+    run(lines, {"stops": stops, "rejects": rejects}, out, checkpoint, once=True)
 
 
 def read_ingested_stops(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/stops").select("line_id", "stop_pos", *sl.STOP_COLUMNS)
+    return read_batches(spark, out, "stops").select("line_id", "stop_pos", *sl.STOP_COLUMNS)
 
 
 def read_ingested_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/rejects")
+    return read_batches(spark, out, "rejects")
 
 
 # -- running totals ------------------------------------------------------------
 
 
-def _typed(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return sl.with_typed(sl.explode_stops(lines, ("event_time",)), columns)
-
-
-def weekday_zone_totals_stream(lines: DataFrame) -> DataFrame:
-    stops = _typed(lines, ("weekday", "zone_id", "parcels", "customers"))
-    return routes.weekday_zone_totals(stops)
+def _typed(lines: DataFrame, columns: tuple[str, ...], carried: tuple[str, ...] = ()) -> DataFrame:
+    return sl.with_typed(sl.explode_stops(lines, carried), columns)
 
 
 def run_weekday_zone_totals(
     spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None
 ) -> None:
-    run(weekday_zone_totals_stream(stop_log_stream(spark, source, max_files)), out, checkpoint, "update")
+    def totals(lines: DataFrame) -> DataFrame:
+        return routes.weekday_zone_totals(_typed(lines, ("weekday", "zone_id", "parcels", "customers")))
 
+    lines = landing_stream(spark, source, STOP_LOG_SCHEMA, max_files)
+    run(lines, {"result": totals}, out, checkpoint, once=True)
 
-def read_weekday_zone_totals(spark: SparkSession, out: str) -> DataFrame:
-    return latest_rows(spark, out, ["weekday", "zone_id"]).select(
-        "weekday", "zone_id", "parcels", "customers"
-    )
 
-
-def route_day_zone_sets_stream(lines: DataFrame) -> DataFrame:
-    """Running set of zones per route-day (state: one small set per route-day)."""
-    stops = _typed(lines, ("route", "stop_date", "zone_id")).where(
-        F.col("route").isNotNull()
-        & F.col("stop_date").isNotNull()
-        & F.col("zone_id").isNotNull()
-        & ~is_blank("zone_id")
+def read_weekday_zone_totals(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, out).groupBy("weekday", "zone_id").agg(
+        F.try_sum("parcels").alias("parcels"), F.try_sum("customers").alias("customers")
     )
-    return stops.groupBy("route", "stop_date").agg(F.collect_set("zone_id").alias("zones"))
 
 
 def run_multi_zone_route_days(
     spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None
 ) -> None:
-    run(route_day_zone_sets_stream(stop_log_stream(spark, source, max_files)), out, checkpoint, "update")
+    """Collect the distinct zones of each route-day; copies can't change a set."""
 
+    def zones(lines: DataFrame) -> DataFrame:
+        stops = _typed(lines, ("route", "stop_date", "zone_id"))
+        named = stops.where("route is not null and stop_date is not null and zone_id is not null")
+        return named.where(~is_blank("zone_id")).select("route", "stop_date", "zone_id").distinct()
 
-def read_multi_zone_route_days(spark: SparkSession, out: str) -> DataFrame:
-    current = latest_rows(spark, out, ["route", "stop_date"])
-    return current.select(
-        "route",
-        "stop_date",
-        F.size("zones").cast("bigint").alias("n_zones"),
-        F.sort_array("zones").alias("zones"),
-    ).where(F.col("n_zones") > 1)
+    lines = landing_stream(spark, source, STOP_LOG_SCHEMA, max_files)
+    run(lines, {"result": zones}, out, checkpoint, once=False)
 
 
-def word_count_stream(lines: DataFrame) -> DataFrame:
-    return words.word_count(lines)
+def read_multi_zone_route_days(spark: SparkSession, out: str) -> DataFrame:
+    days = read_batches(spark, out).groupBy("route", "stop_date").agg(
+        F.sort_array(F.collect_set("zone_id")).alias("zones")
+    )
+    n_zones = F.size("zones").cast("bigint").alias("n_zones")
+    return days.select("route", "stop_date", n_zones, "zones").where("n_zones > 1")
 
 
 def run_word_count(
     spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None
 ) -> None:
-    run(word_count_stream(note_lines_stream(spark, source, max_files)), out, checkpoint, "update")
+    lines = landing_stream(spark, source, NOTE_LINES_SCHEMA, max_files)
+    run(lines, {"result": words.word_count}, out, checkpoint, once=False)
 
 
 def read_word_count(spark: SparkSession, out: str) -> DataFrame:
-    return latest_rows(spark, out, ["word"]).select("word", "n")
+    return read_batches(spark, out).groupBy("word").agg(F.try_sum("n").alias("n"))
 
 
 # -- daily parcels with a lateness cutoff ---------------------------------------
 
 CUTOFF_DAYS = 8  # on time: received before midnight UTC starting stop_date + 8
-_CUTOFF_STATE = "parcels long, n_stops long, n_late long, emitted boolean"
-_CUTOFF_OUT = (
-    "stop_date date, zone_id string, parcels long, n_stops long, n_late_stops long"
-)
-
-
-def _cutoff_rows(key, batches, state):
-    """Per (stop_date, zone_id): add on-time and late stops; emit the row once
-    the watermark passes the day's cutoff, and again whenever late stops
-    change it afterwards."""
-    import datetime as dt
-
-    import numpy as np
-    import pandas as pd
-
-    stop_date, zone_id = key
-    if state.exists:
-        parcels, n_stops, n_late, emitted = state.get
-    else:
-        parcels, n_stops, n_late, emitted = 0, 0, 0, False
-    if state.hasTimedOut:
-        emitted = True
-    else:
-        for pdf in batches:
-            on_time = pdf["on_time"].to_numpy(dtype=bool)
-            counts = pdf["parcels"].to_numpy(dtype="float64", na_value=np.nan)
-            parcels += int(np.nansum(counts[on_time]))
-            on = int(on_time.sum())
-            n_stops += on
-            n_late += len(on_time) - on
-        cutoff = dt.datetime.combine(
-            stop_date + dt.timedelta(days=CUTOFF_DAYS), dt.time(), tzinfo=dt.timezone.utc
-        )
-        cutoff_ms = int(cutoff.timestamp() * 1000)
-        if not emitted:
-            if state.getCurrentWatermarkMs() >= cutoff_ms:
-                emitted = True
-            else:
-                state.setTimeoutTimestamp(cutoff_ms)
-    state.update((parcels, n_stops, n_late, emitted))
-    if emitted:
-        yield pd.DataFrame(
-            {
-                "stop_date": [stop_date],
-                "zone_id": [zone_id],
-                "parcels": [parcels],
-                "n_stops": [n_stops],
-                "n_late_stops": [n_late],
-            }
-        )
 
 
-def daily_zone_parcels_stream(lines: DataFrame) -> DataFrame:
-    """Update-mode rows of daily parcels per zone with a 7-day lateness cutoff.
+def run_daily_zone_parcels(
+    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None
+) -> None:
+    """Add up on-time parcels and late stops per day and zone.
 
-    State is one small record per (stop_date, zone) - bounded by calendar
-    days times zones, not by data volume.
+    ``received_at`` is UTC without a time zone, and so is the cutoff: the
+    session's time zone plays no part.
     """
-    stops = _typed(lines, ("stop_date", "zone_id", "parcels")).where(
-        F.col("stop_date").isNotNull() & F.col("zone_id").isNotNull()
-    )
-    cutoff = F.to_utc_timestamp(
-        F.date_add("stop_date", CUTOFF_DAYS).cast("timestamp"), F.current_timezone()
-    )
-    flagged = stops.select(
-        "stop_date", "zone_id", "parcels", "event_time", (F.col("event_time") < cutoff).alias("on_time")
-    )
-    return flagged.groupBy("stop_date", "zone_id").applyInPandasWithState(
-        _cutoff_rows,
-        outputStructType=_CUTOFF_OUT,
-        stateStructType=_CUTOFF_STATE,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
 
+    def parcels(lines: DataFrame) -> DataFrame:
+        stops = _typed(lines, ("stop_date", "zone_id", "parcels"), ("received_at",))
+        cutoff = F.date_add("stop_date", CUTOFF_DAYS).cast("timestamp_ntz")
+        on_time = F.col("received_at") < cutoff
+        return (
+            stops.where("stop_date is not null and zone_id is not null")
+            .groupBy("stop_date", "zone_id")
+            .agg(
+                F.try_sum(F.when(on_time, F.coalesce("parcels", F.lit(0))).otherwise(0)).alias("parcels"),
+                F.count_if(on_time).alias("n_stops"),
+                F.count_if(~on_time).alias("n_late_stops"),
+            )
+        )
 
-def run_daily_zone_parcels(
-    spark: SparkSession, source: str, out: str, checkpoint: str, max_files: int | None = None
-) -> None:
-    run(daily_zone_parcels_stream(stop_log_stream(spark, source, max_files)), out, checkpoint, "update")
+    lines = landing_stream(spark, source, STOP_LOG_SCHEMA, max_files)
+    run(lines, {"result": parcels}, out, checkpoint, once=True)
 
 
-def read_daily_zone_parcels(spark: SparkSession, out: str) -> DataFrame:
-    return latest_rows(spark, out, ["stop_date", "zone_id"]).select(
-        "stop_date", "zone_id", "parcels", "n_stops", "n_late_stops"
-    )
+def read_daily_zone_parcels(
+    spark: SparkSession, out: str, as_of: dt.date | None = None
+) -> DataFrame:
+    """Parcels per day and zone; with ``as_of`` only days whose cutoff has passed.
 
+    Late stops that arrive afterwards change a day's ``n_late_stops`` alone.
+    """
+    rows = read_batches(spark, out)
+    if as_of is not None:
+        rows = rows.where(F.date_add("stop_date", CUTOFF_DAYS) <= F.lit(as_of))
+    return rows.groupBy("stop_date", "zone_id").agg(
+        F.try_sum("parcels").alias("parcels"),
+        F.sum("n_stops").alias("n_stops"),
+        F.sum("n_late_stops").alias("n_late_stops"),
+    )

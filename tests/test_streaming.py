@@ -130,16 +130,41 @@ def test_word_count_stream_restart(spark, landing, scratch):
     assert got == {("a", 2), ("b", 2), ("c", 1)}
 
 
-def test_stream_state_is_bounded_by_the_watermark(spark, landing, scratch):
-    first, second = made_up_days()
-    drop_file(spark, batch(spark, first + second), landing, 0)
-    query = (
-        jobs.ingest_stream(jobs.stop_log_stream(spark, landing))
-        .writeStream.format("noop")
-        .option("checkpointLocation", os.path.join(scratch, "cp"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    operators = {op["operatorName"] for op in query.lastProgress["stateOperators"]}
-    assert operators == {"dedupeWithinWatermark"}
+def test_lines_far_out_of_order_count_and_copies_do_not(spark, landing, scratch):
+    # made-up uploads: the last brings a line five days older and an old copy
+    t = dt.datetime(2023, 5, 10, 9)
+    lines = [(i, "d/1", t, stop(i, "2023-05-10", "Z1", 3, i, 1)) for i in (1, 2)]
+    old = (3, "d/0", t - dt.timedelta(days=5), stop(3, "2023-05-05", "Z2", 5, 7, 1))
+    for i, rows in enumerate([lines[:1], lines[1:], [old, lines[0], old]]):
+        drop_file(spark, batch(spark, rows), landing, i)
+    outs = {name: os.path.join(scratch, name) for name in ("totals", "ingest", "days")}
+    for _ in range(2):  # the second run finds nothing new
+        jobs.run_weekday_zone_totals(spark, landing, outs["totals"], outs["totals"] + "-cp", 1)
+        jobs.run_stop_log_ingest(spark, landing, outs["ingest"], outs["ingest"] + "-cp", 1)
+        jobs.run_daily_zone_parcels(spark, landing, outs["days"], outs["days"] + "-cp", 1)
+    totals = jobs.read_weekday_zone_totals(spark, outs["totals"]).collect()
+    assert {tuple(r) for r in totals} == {(3, "Z1", 3, 2), (5, "Z2", 7, 1)}
+    assert sorted(r.line_id for r in jobs.read_ingested_stops(spark, outs["ingest"]).collect()) == [1, 2, 3]
+    days = {(r.zone_id, r.parcels, r.n_stops) for r in jobs.read_daily_zone_parcels(spark, outs["days"]).collect()}
+    assert days == {("Z1", 3, 2), ("Z2", 7, 1)}
+
+
+def test_cutoffs_of_far_dates_in_another_time_zone(spark, landing, scratch):
+    t = dt.datetime(2023, 5, 12, 23, 30)  # half an hour before the cutoff of 5 May
+    rows = [
+        (1, "d/1", t, stop(1, "2023-05-05", "Z1", 5, 2, 1)),
+        (2, "d/1", t + dt.timedelta(minutes=30), stop(1, "2023-05-05", "Z1", 5, 4, 1)),
+        (3, "d/1", t, stop(1, "9999-12-31", "Z1", 5, 2**53 + 1, 1)),
+    ]
+    drop_file(spark, batch(spark, rows), landing, 0)
+    out, cp = os.path.join(scratch, "out"), os.path.join(scratch, "cp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Vilnius")
+    try:
+        jobs.run_daily_zone_parcels(spark, landing, out, cp)
+        found = {tuple(r)[2:] for r in jobs.read_daily_zone_parcels(spark, out).collect()}
+        passed = jobs.read_daily_zone_parcels(spark, out, dt.date(2023, 5, 13)).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == {(2, 1, 1), (2**53 + 1, 1, 0)}
+    assert passed == 1

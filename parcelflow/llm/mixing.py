@@ -134,7 +134,9 @@ def mix(
     # which the budget runs out, from sums per slot, then the place within it.
     place = F.shiftrightunsigned(F.xxhash64("key", "epoch", F.lit(seed)), 1)
     slot = F.shiftright(place, 63 - SLOT_BITS)
-    partial = light.join(plan.where("room is not null"), "leaf").select(
+    # The plan has one row per leaf and epoch, as many as the driver holds anyway,
+    # so the large leaves stay where they are.
+    partial = light.join(F.broadcast(plan.where("room is not null")), "leaf").select(
         "leaf", "epoch", "room", "tokens", place.alias("place"), slot.alias("slot")
     )
     slots = partial.groupBy("leaf", "epoch", "room", "slot").agg(F.sum("tokens").alias("tokens"))
@@ -146,13 +148,12 @@ def mix(
     )
     upto = "sum(tokens) over (partition by leaf, epoch order by place)"
     ends = (
-        partial.join(last_slot, ["leaf", "epoch", "slot"])
+        partial.join(F.broadcast(last_slot), ["leaf", "epoch", "slot"])
         .withColumn("upto", F.expr(upto))
         .where("upto > left")
         .groupBy("leaf", "epoch")
         .agg(F.min("place").alias("end"))
     )
-    # one row per leaf and epoch, fewer than the sizes that the driver has held
     plan = F.broadcast(plan.join(ends, ["leaf", "epoch"], "left"))
     taken = F.col("end").isNull() | (place < F.col("end"))
     return rows.join(plan, "leaf").where(taken).select("row.*", "epoch")

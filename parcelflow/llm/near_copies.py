@@ -428,9 +428,22 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     sets = _shingle_sets(
         _picked(docs.where("doc_id is not null"), "doc_id", _members(closest)), width
     ).checkpoint()
-    links = _verified(closest, sets, percent).checkpoint()
+    # One pair per document first; most others then join what is joined already.
+    first = closest.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = _verified(first, sets, percent).checkpoint()
     parts = components(links)
-    labelled = postings.join(parts, postings.doc_id == parts.node, "left").withColumn(
+    rest = (
+        closest.join(first, ["a", "b"], "left_anti")
+        .join(parts.toDF("a", "part_a"), "a", "left")
+        .join(parts.toDF("b", "part_b"), "b", "left")
+        .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b"))
+        .select("a", "b")
+        .checkpoint()
+    )
+    links = links.union(_verified(rest, _picked(sets, "doc_id", _members(rest)), percent)).checkpoint()
+    parts = components(links)
+    near = postings.join(_members(closest).distinct(), "doc_id", "left_semi")
+    labelled = near.join(parts, near.doc_id == parts.node, "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id")
     )
     lists = ["key", "tile_a", "tile_b"]

@@ -187,7 +187,9 @@ def _close_pairs(
         folded[width][wide] = [_fold(bits[i], width) for i in wide]
     for i in range(left or n - 1):
         j = np.arange(max(i + 1, left), n)
-        total = sizes[i] + sizes[j]
+        # The smaller set can't hold more of the larger one than all of itself.
+        small, large = np.minimum(sizes[i], sizes[j]), np.maximum(sizes[i], sizes[j])
+        j = j[100 * small >= percent * large]
         for width in folded:
             at = j[np.minimum(widths[i], widths[j]) == width]
             if not len(at):

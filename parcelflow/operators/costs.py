@@ -14,8 +14,7 @@ where mx, my are the means, sx, sy the population standard deviations and c
 the population covariance. All of these are partial aggregates, so every type
 is fitted in one grouped aggregation over the training rows, however many
 rows or types there are. If sx or sy is 0 the slope is 0 and the intercept
-my; r2 is null when sy is 0. MLlib's iterative solver gives the same numbers
-and is still used where its own outputs are wanted (``fit_history``).
+my; r2 is null when sy is 0. MLlib's iterative solver gives the same numbers.
 """
 
 from __future__ import annotations
@@ -28,7 +27,6 @@ from parcelflow.session import bounded_broadcast
 
 REG_PARAM = 0.3
 L1_RATIO = 0.8
-MAX_ITER = 10
 # Largest model table that is broadcast to the training rows; beyond it the
 # join falls back to a shuffle.
 MAX_BROADCAST_MODELS = 100_000
@@ -174,30 +172,33 @@ def predicted_costs(
     )
 
 
-def fit_history(training: DataFrame, types: list[str], parallel: int = 8) -> list[tuple]:
-    """Run MLlib's elastic-net solver per vehicle type and return its trace.
+def fit_history(
+    rows: DataFrame,
+    by: str,
+    x: str = "weight",
+    y: str = "total_cost",
+    reg: float = REG_PARAM,
+    l1_ratio: float = L1_RATIO,
+) -> DataFrame:
+    """Objective of each model before and after every solver step.
 
-    Each fit is a distributed MLlib job over that type's training rows; the
-    fits are submitted from a few driver threads so that small types do not
-    wait for each other. The caller saves ``training`` first. Returns rows of
-    (vehicle_type, total_iterations, iteration, objective).
+    Coordinate descent starts at slope 0 and, having one feature, reaches the
+    minimum in one step; a model whose slope stays 0 takes none. The objective
+    is half the mean squared error plus the penalty, with x and y standardised.
+    Columns: ``by``, total_iterations, iteration (from 0), objective.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
-    assembled = VectorAssembler(inputCols=["weight"], outputCol="features").transform(
-        training.select("vehicle_type", "weight", F.col("total_cost").alias("label"))
+    slope = fit_columns(reg, l1_ratio)[0]
+    models = rows.groupBy(by).agg(*moments(F.col(x), F.col(y))).select("*", slope)
+    sx, sy = F.col("sx"), F.col("sy")
+    b = F.col("slope") * sx / sy
+    error = 1 - 2 * b * F.col("c") / (sx * sy) + b * b
+    penalty = (reg * l1_ratio * F.abs(b) + reg * (1 - l1_ratio) / 2 * b * b) / sy
+    start = F.when(sy == 0, F.lit(0.0)).otherwise(F.lit(0.5))
+    steps = F.when(F.col("slope") != 0, F.array(start, error / 2 + penalty)).otherwise(
+        F.array(start)
+    )
+    return models.select(by, steps.alias("steps")).select(
+        by,
+        (F.size("steps") - 1).alias("total_iterations"),
+        F.posexplode("steps").alias("iteration", "objective"),
     )
-
-    def trace(t: str) -> list[tuple]:
-        part = assembled.where(F.col("vehicle_type") == F.lit(t))
-        model = LinearRegression(
-            maxIter=MAX_ITER, regParam=REG_PARAM, elasticNetParam=L1_RATIO
-        ).fit(part)
-        s = model.summary
-        return [(t, int(s.totalIterations), i, float(obj)) for i, obj in enumerate(s.objectiveHistory)]
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        return [row for rows in pool.map(trace, types) for row in rows]

@@ -1,80 +1,37 @@
-"""Bounded-memory frequent items (Misra-Gries summaries, merged).
+"""Frequent words in bounded memory.
 
-Each task keeps at most ``k`` counters for its tokens: counts are added per
-Arrow batch, and whenever more than ``k`` words are held, the (k+1)-th
-largest count is subtracted from every counter and non-positive counters are
-dropped. Such a summary never overcounts and undercounts any word by at most
-N_p / (k + 1), where N_p is the task's token count (Misra and Gries 1982;
-Agarwal et al., "Mergeable Summaries", 2012). Summing the task summaries per
-word keeps both properties, with N / (k + 1) as the global bound, and the
-merge is a shuffle of at most ``k`` rows per task.
+Spark's ``approx_top_k`` sketch names the words that may be frequent; they are
+then counted exactly. However many different words there are, only the sketch
+and the few candidates are held.
 """
 
 from __future__ import annotations
 
-import sys
+import math
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.session import checkpoint_root
-
-_TOTAL = "__token_total__"
-
-# The functions this module hands to Python workers are shipped with their
-# code, so workers need not have the package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _summaries(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            counts = counts.add(words.value_counts(), fill_value=0).astype("int64")
-            counts = _reduce(counts, k)
-        out = pd.DataFrame(
-            {"word": counts.index.astype(object), "n": counts.values.astype("int64"), "total": False}
-        )
-        tally = pd.DataFrame({"word": [_TOTAL], "n": [total], "total": [True]})
-        yield pd.concat([out, tally], ignore_index=True)
-
-    return summarise
-
 
 def frequent_items(
     tokens: DataFrame, support: float = 0.001, error: float = 0.0001
 ) -> DataFrame:
-    """Words whose share of all tokens may reach ``support``.
+    """Words that make up at least ``support`` of all tokens: word, n_est.
 
-    Returns (word, n_est): every word with count >= support*N is reported,
-    no word with count < (support - error)*N is, and n_est undercounts by at
-    most error*N and never overcounts.
+    The sketch tracks ``10 / error`` words, which keeps its counts within
+    ``error`` of all tokens. So at most ``1 / (support - error)`` words can look
+    frequent, and that many candidates are counted. The reported counts are exact.
     """
-    k = int(1 / error) + 1  # N / (k + 1) < error * N
-    summaries = tokens.select("word").mapInPandas(
-        _summaries(k), "word string, n long, total boolean"
-    )
-    checkpoint_root(tokens.sparkSession)
-    # summaries are at most k rows per task; saving them lets the total and
-    # the merge read one small table instead of the text twice
-    saved = summaries.checkpoint(eager=True)
-    total = saved.where(F.col("total")).agg(F.sum("n")).first()[0] or 0
-    merged = (
-        saved.where(~F.col("total")).groupBy("word").agg(F.sum("n").alias("n_est"))
+    candidates = math.ceil(1 / (support - error)) + 1
+    tracked = max(math.ceil(10 / error), candidates)
+    found = tokens.agg(
+        F.count("word").alias("total"),
+        F.expr(f"approx_top_k(word, {candidates}, {tracked})").alias("top"),
+    ).select("total", F.explode("top.item").alias("word"))
+    return (
+        tokens.join(F.broadcast(found), "word")
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("n_est"), F.first("total").alias("total"))
+        .where(F.col("n_est") >= F.lit(support) * F.col("total"))
+        .select("word", "n_est")
     )
-    return merged.where(F.col("n_est") >= F.lit((support - error) * total))

@@ -111,23 +111,8 @@ def predicted_route_cost(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cost_fit_history(spark: SparkSession, folder: str) -> DataFrame:
-    """MLlib solver trace per vehicle type: total iterations and objectives.
-
-    The training rows are checkpointed once so that each per-type fit reads
-    them instead of re-running the parse and join.
-    """
-    checkpoint_root(spark)
-    training = route_cost_training_set(spark, folder).checkpoint(eager=True)
-    limit = costs.MAX_BROADCAST_MODELS
-    found = training.select("vehicle_type").distinct().limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"more than {limit} vehicle types; refusing to fit each one")
-    types = sorted(r.vehicle_type for r in found)
-    trace = costs.fit_history(training, types)
-    return spark.createDataFrame(
-        trace,
-        "vehicle_type string, total_iterations int, iteration int, objective double",
-    )
+    """Iterations of each vehicle type's fit and the objective after each."""
+    return costs.fit_history(route_cost_training_set(spark, folder), "vehicle_type")
 
 
 def unmatched_route_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.text import is_blank, strip_ws
+from parcelflow.functions.values import parse_date
 from parcelflow.operators import routes
 from parcelflow.operators import stoplog as sl
 from parcelflow.operators.summary import summary_by_route_day
 from parcelflow.plans.sql_views import STOPS_CTE, SUMMARY_CTE, WS, strip_sql
-from parcelflow.session import bounded_broadcast, checkpoint_root
+from parcelflow.session import checkpoint_root
 from parcelflow.sources import tables
 
 
@@ -132,29 +133,17 @@ def stop_date_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keyed.distinct()
 
 
-# A text repeated on more lines than this is a hot group: its lines are
-# matched to their group map-side instead of through a shuffle.
-HOT_GROUP_ROWS = 1_000_000
-# Broadcast limit for the hot groups; with the default threshold a table of
-# 10^11 lines has at most 10^5 of them.
-MAX_HOT_GROUPS = 100_000
-
-
-def duplicate_uploads(
-    spark: SparkSession, folder: str, hot_group_rows: int = HOT_GROUP_ROWS
-) -> DataFrame:
+def duplicate_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose exact text was uploaded before under another line id.
 
     Each line is reduced to a SHA-256 digest and the length of its text
     before anything is shuffled, so copy removal and grouping move about 50
-    bytes per line instead of the text. The first line of each group is found
-    with a partial aggregate. Lines go back to their group in two ways:
-    groups with more than ``hot_group_rows`` lines (at most N /
-    ``hot_group_rows`` of them, checked before broadcasting) are broadcast and
-    matched map-side, so one text repeated on a third of all lines never
-    lands in one join task; all other lines take a shuffle join in which no
-    key holds more than ``hot_group_rows`` rows.
+    bytes per line instead of the text. These are saved once, as both the
+    groups and the lines that go back to them need them. The first line of each
+    group is found with a partial aggregate; where one text is on very many
+    lines, adaptive execution splits its part of the join.
     """
+    checkpoint_root(spark)
     keyed = (
         _lines(spark, folder)
         .where(~is_blank("value"))
@@ -165,6 +154,7 @@ def duplicate_uploads(
             F.length("value").alias("length"),
         )
         .distinct()
+        .checkpoint()
     )
     groups = (
         keyed.groupBy("digest", "length")
@@ -173,25 +163,65 @@ def duplicate_uploads(
             F.min_by("line_id", F.struct("received_at", "line_id")).alias("first_line_id"),
         )
         .where(F.col("n") > 1)
-    )
-    # saved once: both the hot and the normal branch read the group table
-    checkpoint_root(spark)
-    groups = groups.checkpoint(eager=True)
-    key = ["digest", "length"]
-    hot = bounded_broadcast(
-        groups.where(F.col("n") > hot_group_rows).drop("n"), MAX_HOT_GROUPS
-    )
-    from_hot = keyed.join(hot, key, "inner")
-    rest = keyed.join(hot.select(*key), key, "left_anti").join(
-        groups.where(F.col("n") <= hot_group_rows).drop("n"), key, "inner"
+        # saved, so that the join has plain inputs, whose large parts can be split
+        .checkpoint()
     )
     return (
-        from_hot.unionByName(rest)
+        keyed.join(groups, ["digest", "length"])
         .where(F.col("line_id") != F.col("first_line_id"))
         .select("line_id", "first_line_id", "received_at")
     )
 
 
+def depot_daily_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, stops and rejected lines per depot and upload day.
+
+    Both come from the file's name, ``<depot>/<yyyy-MM-dd>.txt``. A name without
+    a folder has no depot, and one without a valid date no upload day; such
+    lines are counted under null.
+    """
+    lines = sl.with_line_stats(_lines(spark, folder))
+    per_line = sl.distinct_lines(lines, ("source_file", "reason", "n_stops"))
+    path = F.col("source_file")
+    name = F.substring_index(path, "/", -1)
+    depot = path.substr(F.lit(1), F.length(path) - F.length(name) - 1)
+    return per_line.groupBy(
+        F.when(path.contains("/"), depot).alias("depot"),
+        parse_date(F.regexp_replace(name, r"\.txt\z", "")).alias("upload_day"),
+    ).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("n_stops").cast("bigint").alias("n_stops"),
+        F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
+    )
+
+
+def zone_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of zones that the same route-days serve, and how often they do.
+
+    ``share`` is the part of the route-days serving either zone that serve both.
+    """
+    checkpoint_root(spark)
+    days = route_day_zones(spark, folder).select("route", "zones").checkpoint()
+    later = "transform(slice(zones, i + 2, size(zones)), b -> struct(a as zone_a, b as zone_b))"
+    together = (
+        days.select("route", F.expr(f"inline(flatten(transform(zones, (a, i) -> {later})))"))
+        .groupBy("zone_a", "zone_b", "route")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("zone_a", "zone_b")
+        .agg(F.sum("n").alias("n_route_days"), F.count(F.lit(1)).alias("n_routes"))
+    )
+    served = days.select(F.explode("zones").alias("zone")).groupBy("zone").count()
+    either = F.col("n_a") + F.col("n_b") - F.col("n_route_days")
+    return (
+        together.join(served.toDF("zone_a", "n_a"), "zone_a")
+        .join(served.toDF("zone_b", "n_b"), "zone_b")
+        .select(
+            "zone_a", "zone_b", "n_route_days", "n_routes",
+            (F.col("n_route_days") / either).alias("share"),
+        )
+    )
+
+
 def arrival_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Stops and lines by days between stop date and arrival."""
     stops = sl.typed_stops(
@@ -431,6 +461,40 @@ SELECT route, stop_date, list_sort(list(DISTINCT zone_id)) AS zones,
        CAST(count(*) AS BIGINT) AS n_stops
 FROM zone_stops GROUP BY route, stop_date"""
 
+DEPOT_DAILY_UPLOADS_SQL = f"""WITH {STOPS_CTE},
+per_line AS (
+  SELECT l.line_id, l.source_file, l.reason, count(s.stop_pos) AS n_stops,
+         split_part(l.source_file, '/', -1) AS name
+  FROM sl_checked l LEFT JOIN stops s ON s.line_id = l.line_id
+  GROUP BY l.line_id, l.source_file, l.reason
+),
+named AS (
+  SELECT *, CASE WHEN suffix(name, '.txt') THEN left(name, -4) ELSE name END AS day
+  FROM per_line
+)
+SELECT CASE WHEN contains(source_file, '/')
+            THEN left(source_file, length(source_file) - length(name) - 1) END AS depot,
+       CASE WHEN regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN TRY_CAST(day AS DATE) END AS upload_day,
+       CAST(count(*) AS BIGINT) AS n_lines, CAST(sum(n_stops) AS BIGINT) AS n_stops,
+       CAST(count(reason) AS BIGINT) AS n_rejected
+FROM named GROUP BY 1, 2"""
+
+ZONE_OVERLAP_SQL = f"""WITH {STOPS_CTE}, {_ZONE_STOPS},
+served AS (SELECT DISTINCT route, stop_date, zone_id FROM zone_stops),
+totals AS (SELECT zone_id, count(*) AS n FROM served GROUP BY zone_id),
+together AS (
+  SELECT a.zone_id AS zone_a, b.zone_id AS zone_b, count(*) AS n_route_days,
+         count(DISTINCT a.route) AS n_routes
+  FROM served a JOIN served b
+    ON a.route = b.route AND a.stop_date = b.stop_date AND a.zone_id < b.zone_id
+  GROUP BY a.zone_id, b.zone_id
+)
+SELECT zone_a, zone_b, CAST(n_route_days AS BIGINT) AS n_route_days,
+       CAST(n_routes AS BIGINT) AS n_routes,
+       n_route_days / (x.n + y.n - n_route_days) AS share
+FROM together JOIN totals x ON x.zone_id = zone_a JOIN totals y ON y.zone_id = zone_b"""
+
 MULTI_ZONE_ROUTE_DAYS_SQL = f"""WITH {STOPS_CTE}, {_ZONE_STOPS}
 SELECT route, stop_date, CAST(count(DISTINCT zone_id) AS BIGINT) AS n_zones,
        list_sort(list(DISTINCT zone_id)) AS zones

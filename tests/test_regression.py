@@ -80,3 +80,21 @@ def test_residuals_have_zero_mean_and_rmse(spark):
     rmse = models.first().rmse
     assert abs(sum(res) / len(res)) < 1e-9
     assert math.sqrt(sum(v * v for v in res) / len(res)) == pytest.approx(rmse, rel=1e-9)
+
+
+def test_history_ends_at_the_solvers_objective(spark):
+    rows = [("van", float(x), 2.0 * x + 1 + 5 * (-1) ** x) for x in range(1, 30)]
+    rows += [("flat", float(x), 5.0) for x in range(3)] + [("still", 2.0, float(y)) for y in range(3)]
+    df = spark.createDataFrame(rows, "vehicle_type string, weight double, total_cost double")
+    got = {}
+    for r in costs.fit_history(df, "vehicle_type").orderBy("iteration").collect():
+        got.setdefault(r.vehicle_type, []).append(r.objective)
+        assert r.iteration == len(got[r.vehicle_type]) - 1 <= r.total_iterations
+    assert got["flat"] == [0.0] and got["still"] == [0.5]
+    model = LinearRegression(maxIter=10, regParam=0.3, elasticNetParam=0.8).fit(
+        VectorAssembler(inputCols=["weight"], outputCol="features").transform(
+            df.where("vehicle_type = 'van'").withColumnRenamed("total_cost", "label")
+        )
+    )
+    history = model.summary.objectiveHistory
+    assert got["van"] == pytest.approx([history[0], history[-1]], rel=1e-6)

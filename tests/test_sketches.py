@@ -30,7 +30,7 @@ def test_frequent_words_bounds(spark, folder):
         assert exact[w] - 0.0001 * total <= est <= exact[w]
 
 
-def test_misra_gries_with_tiny_counter_budget(spark):
+def test_frequent_items_with_few_counters(spark):
     # a skewed made-up stream over many partitions and few counters
     tokens = [("w%d" % (i % 50),) for i in range(5000)] + [("hot",)] * 3000
     df = spark.createDataFrame(tokens, "word string").repartition(7)

@@ -162,14 +162,46 @@ def test_top_words_k_bounds(spark, scratch, k):
     assert words.top_words(spark, folder, k=k).count() == min(k, 2)
 
 
-def test_duplicate_uploads_hot_groups_match_normal_path(spark, scratch):
+def test_duplicate_uploads_of_one_very_common_text(spark, scratch):
     # an invented log where one text is uploaded on most lines
     hot = "{{marsrutas=7}}"
     rows = [(i, "h", T0 + dt.timedelta(minutes=i % 5), hot) for i in range(1, 40)]
     rows += [(100, "x", T0, "{{marsrutas=8}}"), (101, "y", T0, "{{marsrutas=8}}"), (102, "z", T0, "{{a=1}}")]
     folder = tables(spark, scratch, stop_log=rows)
-    normal = {tuple(r) for r in stops.duplicate_uploads(spark, folder).collect()}
-    split = {tuple(r) for r in stops.duplicate_uploads(spark, folder, hot_group_rows=3).collect()}
-    assert split == normal
-    assert len(normal) == 38 + 1
-    assert {r[1] for r in normal} == {5, 100}
+    got = {(r.line_id, r.first_line_id) for r in stops.duplicate_uploads(spark, folder).collect()}
+    assert got == {(i, 5) for i in range(1, 40) if i != 5} | {(101, 100)}
+
+
+def test_depot_daily_uploads(spark, scratch):
+    two = "{{marsrutas=1}}{{marsrutas=2}}"
+    folder = tables(
+        spark, scratch,
+        stop_log=[
+            (1, "a/b/2023-05-04.txt", T0, two), (1, "a/b/2023-05-04.txt", T0, two),
+            (2, "a/b/2023-05-04", T0, " "), (3, "a/b /2023-05-04.txt", T0, "broken"),
+            (4, "2023-05-05.txt", T0, two), (5, "a/2023-02-30.txt", T0, two),
+            (6, "a/2023-05-04.txt.txt", T0, two), (7, None, T0, two), (8, "notes.txt", T0, two),
+        ],
+    )
+    day = dt.date(2023, 5, 4)
+    got = {tuple(r) for r in stops.depot_daily_uploads(spark, folder).collect()}
+    assert got == {
+        ("a/b", day, 2, 2, 1), ("a/b ", day, 1, 0, 1), (None, dt.date(2023, 5, 5), 1, 2, 0),
+        ("a", None, 2, 4, 0), (None, None, 2, 4, 0),
+    }
+
+
+def test_zone_overlap(spark, scratch):
+    def served(route, date, *zones):
+        return "".join(stop(route=route, date=date, zone=z) for z in zones)
+
+    folder = tables(
+        spark, scratch,
+        stop_log=[
+            (1, "a", T0, served(1, "2023-05-04", "Z2", "Z1", "Z1", "Z3")),
+            (2, "a", T0, served(1, "2023-05-05", "Z1", "Z2")),
+            (3, "a", T0, served(2, "2023-05-05", "Z1", " ")),
+        ],
+    )
+    got = {tuple(r) for r in stops.zone_overlap(spark, folder).collect()}
+    assert got == {("Z1", "Z2", 2, 1, 2 / 3), ("Z1", "Z3", 1, 1, 1 / 3), ("Z2", "Z3", 1, 1, 1 / 2)}

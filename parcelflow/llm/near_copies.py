@@ -153,10 +153,14 @@ def prefix_keys(shingles: np.ndarray, table: np.ndarray, percent: int) -> np.nda
     return np.unique(np.concatenate(keys)) if keys else shingles[:0]
 
 
-def parity_bits(shingles: np.ndarray) -> np.ndarray:
-    """Which of the bitmap's places an odd number of shingles falls on."""
-    bits = MIN_PARITY_BITS
-    while bits < len(shingles):
+def parity_bits(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Which of the bitmap's places an odd number of shingles falls on.
+
+    There are at least five places for each shingle that two linked sets of this
+    size may differ in; unrelated sets then differ in far more places.
+    """
+    bits, places = MIN_PARITY_BITS, 10 * len(shingles) * (100 - percent) // (100 + percent)
+    while bits < places:
         bits *= 2
     counts = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=bits)
     return np.packbits((counts & 1).astype(bool), bitorder="little").view(np.uint64)
@@ -271,7 +275,7 @@ def _features(width: int, percent: int, table: np.ndarray) -> Callable:
                 sizes.append(len(shingles))
                 sets.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 keys.append(prefix_keys(shingles, table, percent).view(np.int64))
-                parity.append(parity_bits(shingles).tobytes())
+                parity.append(parity_bits(shingles, percent).tobytes())
             ends = np.append(0, np.cumsum([len(x) for x in keys])).astype(np.int32)
             values = np.concatenate([*keys, np.zeros(0, dtype=np.int64)])
             yield pa.RecordBatch.from_arrays(

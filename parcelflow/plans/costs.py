@@ -69,10 +69,6 @@ def cost_model_for_vehicle(
     return costs.model_summary(costs.fit_by_group(rows, "vehicle_type"))
 
 
-def weight_range_by_vehicle(spark: SparkSession, folder: str) -> DataFrame:
-    return routes.weight_range_by_vehicle(_weights_by_type(spark, folder))
-
-
 def cost_fit_line(spark: SparkSession, folder: str) -> DataFrame:
     """Ends of every type's fitted line over its observed weight range."""
     return costs.fit_line(_models(spark, folder))
@@ -205,11 +201,6 @@ WHERE NOT EXISTS (
   WHERE c.route = w.route AND c.stop_date = w.stop_date AND c.total_cost IS NOT NULL
 )"""
 
-WEIGHT_RANGE_BY_VEHICLE_SQL = f"""WITH {STOPS_CTE}
-SELECT vehicle_type, min(weight) AS min_weight, max(weight) AS max_weight,
-       CAST(count(*) AS BIGINT) AS n_route_days
-FROM weights_by_type GROUP BY vehicle_type"""
-
 UNMATCHED_ROUTE_DAYS_SQL = f"""WITH {STOPS_CTE}, {SUMMARY_CTE},
 stop_days AS (SELECT DISTINCT route, stop_date FROM complete),
 summary_days AS (

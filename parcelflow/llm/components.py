@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.session import checkpoint_root
+from parcelflow.llm.saving import saved
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -17,12 +17,11 @@ def components(edges: DataFrame) -> DataFrame:
     all edges point at their component's smallest node. No round has more rows
     than there are edges, and each is written to the checkpoint folder.
     """
-    checkpoint_root(edges.sparkSession)
     edges = (
         edges.where("a <> b")
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         .distinct()
-        .checkpoint()
+        .transform(saved)
     )
     before = None
     while True:
@@ -37,7 +36,7 @@ def components(edges: DataFrame) -> DataFrame:
             small.select("a", F.col("low").alias("b"))
             .union(small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
             .distinct()
-            .checkpoint()
+            .transform(saved)
         )
         now = edges.agg(
             F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))

@@ -35,8 +35,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.llm.components import components
+from parcelflow.llm.saving import saved
 from parcelflow.llm.textarrays import Words, flat_text, mix, shingle_hashes, slices
-from parcelflow.session import checkpoint_root
 
 #: Counters of the frequency table, which is broadcast: one byte each.
 COUNTERS = 1 << 20
@@ -374,18 +374,17 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     columns of ``docs`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    checkpoint_root(docs.sparkSession)
     table = frequency_table(docs, width)
     features = docs.mapInArrow(
         _features(width, percent, table),
         "doc_id long, n_shingles long, set_id binary, keys array<long>, parity binary",
-    ).checkpoint()
+    ).transform(saved)
 
     linked = features.where("n_shingles > 0 and doc_id is not null")
     classes = linked.groupBy("set_id").agg(F.min("doc_id").alias("class_id"))
     firsts = linked.join(
         classes, (linked.set_id == classes.set_id) & (linked.doc_id == classes.class_id), "left_semi"
-    ).select("doc_id", "n_shingles", "keys", "parity").checkpoint()
+    ).select("doc_id", "n_shingles", "keys", "parity").transform(saved)
     postings = firsts.select("doc_id", F.explode("keys").alias("key"))
     # Copies share most of their keys, so many keys have the same documents; one
     # of them is enough. Their documents are told apart by sums of hash halves.
@@ -401,7 +400,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .groupBy("n", "high", "low")
         .agg(F.min("key").alias("key"))
         .select("key", "n")
-        .checkpoint()
+        .transform(saved)
     )
     tiles = F.ceil(F.col("n") / TILE).cast("int")
     postings = (
@@ -416,7 +415,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
             F.least("own_tile", "other_tile").alias("tile_a"),
             F.greatest("own_tile", "other_tile").alias("tile_b"),
         )
-        .checkpoint()
+        .transform(saved)
     )
 
     def pairs(rows: DataFrame, apart: bool) -> DataFrame:
@@ -426,17 +425,17 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
             .sortWithinPartitions("key", "tile_a", "tile_b")
             .mapInPandas(_pair_finder(percent, apart), "a long, b long")
             .distinct()
-            .checkpoint()
+            .transform(saved)
         )
 
     closest = pairs(postings.withColumn("component_id", F.col("doc_id")), False)
     # Every document that any other may be linked with is in one of these pairs.
     sets = _shingle_sets(
         _picked(docs.where("doc_id is not null"), "doc_id", _members(closest)), width
-    ).checkpoint()
+    ).transform(saved)
     # One pair per document first; most others then join what is joined already.
     first = closest.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = _verified(first, sets, percent).checkpoint()
+    links = _verified(first, sets, percent).transform(saved)
     parts = components(links)
     rest = (
         closest.join(first, ["a", "b"], "left_anti")
@@ -444,9 +443,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .join(parts.toDF("b", "part_b"), "b", "left")
         .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b"))
         .select("a", "b")
-        .checkpoint()
+        .transform(saved)
     )
-    links = links.union(_verified(rest, _picked(sets, "doc_id", _members(rest)), percent)).checkpoint()
+    links = links.union(_verified(rest, _picked(sets, "doc_id", _members(rest)), percent)).transform(saved)
     parts = components(links)
     near = postings.join(_members(closest).distinct(), "doc_id", "left_semi")
     labelled = near.join(parts, near.doc_id == parts.node, "left").withColumn(
@@ -459,7 +458,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .where("low < high")
     )
     others = pairs(labelled.join(split, lists, "left_semi"), True)
-    others = others.join(closest, ["a", "b"], "left_anti").checkpoint()
+    others = others.join(closest, ["a", "b"], "left_anti").transform(saved)
     more = _verified(others, _picked(sets, "doc_id", _members(others)), percent)
     parts = components(links.union(more))
 

@@ -125,12 +125,12 @@ def fit_line(models: DataFrame) -> DataFrame:
     )
 
 
-def with_models(rows: DataFrame, models: DataFrame) -> DataFrame:
+def with_models(
+    rows: DataFrame, models: DataFrame, columns: tuple[str, ...] = ("slope", "intercept", "rmse")
+) -> DataFrame:
     """Attach each row's vehicle-type model, broadcast when the model table
     is small enough (it has one row per type)."""
-    small = bounded_broadcast(
-        models.select("vehicle_type", "slope", "intercept", "rmse"), MAX_BROADCAST_MODELS
-    )
+    small = bounded_broadcast(models.select("vehicle_type", *columns), MAX_BROADCAST_MODELS)
     return rows.join(small, "vehicle_type", "inner")
 
 

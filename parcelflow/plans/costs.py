@@ -7,6 +7,8 @@ broadcast (see ``parcelflow.session.bounded_broadcast``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from parcelflow.plans.sql_views import STOPS_CTE, SUMMARY_CTE, fit_sql
 from parcelflow.session import checkpoint_root
 from parcelflow.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def _weights_by_type(spark: SparkSession, folder: str) -> DataFrame:
     complete = sl.complete_stops(tables.stop_log(spark, folder))
@@ -69,6 +73,25 @@ def cost_model_for_vehicle(
     return costs.model_summary(costs.fit_by_group(rows, "vehicle_type"))
 
 
+def cost_model_for_vehicle_diagnostics(
+    spark: SparkSession, folder: str, vehicle_type: str = "van"
+) -> DataFrame:
+    """Prediction and residual of each row that one type's model is fitted to.
+
+    The rows and the model are those of ``cost_model_for_vehicle``. The log
+    reports the model, its RMSE and R2, and the objective after each iteration.
+    """
+    rows = _saved(
+        _first_type_training(spark, folder).where(F.col("vehicle_type") == F.lit(vehicle_type))
+    )
+    models = costs.fit_by_group(rows, "vehicle_type")
+    for model in costs.model_summary(models).collect():
+        log.info("cost model: %s", model.asDict())
+    for step in costs.fit_history(rows, "vehicle_type").orderBy("iteration").collect():
+        log.info("iteration %d of %d: objective %g", step.iteration, step.total_iterations, step.objective)
+    return costs.residuals(rows, models).drop("vehicle_type", "rmse")
+
+
 def cost_fit_line(spark: SparkSession, folder: str) -> DataFrame:
     """Ends of every type's fitted line over its observed weight range."""
     return costs.fit_line(_models(spark, folder))
@@ -172,6 +195,13 @@ COST_MODEL_FOR_VEHICLE_SQL = f"""{_PREFIX}, {_FIRST_TYPE_TRAINING}
 SELECT vehicle_type, n, slope, intercept, rmse, r2
 FROM ({fit_sql('first_training')}) WHERE vehicle_type = 'van'"""
 
+COST_MODEL_FOR_VEHICLE_DIAGNOSTICS_SQL = f"""{_PREFIX}, {_FIRST_TYPE_TRAINING}
+SELECT t.route, t.stop_date, t.weight, t.total_cost,
+       m.intercept + m.slope * t.weight AS prediction,
+       t.total_cost - m.intercept - m.slope * t.weight AS residual
+FROM first_training t JOIN ({fit_sql('first_training')}) m ON t.vehicle_type = m.vehicle_type
+WHERE t.vehicle_type = 'van'"""
+
 COST_FIT_LINE_SQL = f"""{_PREFIX}
 SELECT vehicle_type, x_min, intercept + slope * x_min AS y_at_min,
        x_max, intercept + slope * x_max AS y_at_max

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelflow.functions.text import col_of
 from parcelflow.operators import summary as sm
 from parcelflow.plans.sql_views import SUMMARY_CTE
 from parcelflow.sources import tables
@@ -31,6 +32,17 @@ def route_summary_inferred_schema(spark: SparkSession, folder: str) -> DataFrame
     return sm.inferred_schema(tables.route_summary(spark, folder))
 
 
+def route_summary_typed(spark: SparkSession, folder: str) -> DataFrame:
+    """The summary with every column in the type that its values support.
+
+    Empty text is null in columns that aren't text.
+    """
+    rows = tables.route_summary(spark, folder)
+    # one row per column
+    kinds = sm.inferred_schema(rows).orderBy("position").collect()
+    return rows.select(*(col_of(k.column_name).try_cast(k.type).alias(k.column_name) for k in kinds))
+
+
 def export_keyed_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Summary rows with route and date replaced by one route-day id."""
     return sm.export_keyed(tables.route_summary(spark, folder))

@@ -7,12 +7,12 @@ import os
 import pytest
 
 from compare import diff
-from parcelflow.plans import costs, stops, summary, words
+from parcelflow.plans import costs, first_uploads, stops, summary, words
 
 
 def _jobs():
     out = {}
-    for module in (stops, costs, summary, words):
+    for module in (stops, costs, summary, words, first_uploads):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = name[: -len("_SQL")].lower()

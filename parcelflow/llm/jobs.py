@@ -32,6 +32,8 @@ SEQUENCE_LENGTH = 2048
 
 #: Target weights among siblings; languages that aren't named weigh 1.
 MIX_WEIGHTS = {("en",): 4.0, ("de",): 2.0, ("fr",): 2.0, ("es",): 2.0}
+#: Times that a scarce source may be repeated to reach its weight.
+MIX_EPOCHS = 4
 
 
 def vocabulary() -> dict[bytes, int]:
@@ -122,9 +124,10 @@ def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """Documents chosen so that languages and their sources reach their weights."""
+    """All documents, repeated so that languages and their sources reach their weights."""
     return mixing.mix(
-        docs, [F.col("lang"), F.col("source")], token_counter(vocabulary())("text"), MIX_WEIGHTS
+        docs, [F.col("lang"), F.col("source")], token_counter(vocabulary())("text"), MIX_WEIGHTS,
+        max_epochs=MIX_EPOCHS,
     )
 
 

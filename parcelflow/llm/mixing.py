@@ -71,6 +71,15 @@ def share_out(node: Node, budget: float, path: tuple[str, ...] = ()) -> dict[tup
     }
 
 
+def whole_budget(node: Node, max_epochs: int) -> float:
+    """The least budget with which every leaf uses all its tokens; capacities must be set."""
+    if not node.children:
+        return node.capacity / max_epochs
+    children = [child for child in node.children.values() if child.weight > 0]
+    level = max((whole_budget(c, max_epochs) / c.weight for c in children), default=0.0)
+    return sum(min(c.capacity, c.weight * level) for c in children)
+
+
 def build_tree(leaves: list[tuple[str, ...]], weights: Mapping[tuple[str, ...], float]) -> Node:
     """A tree with all ``leaves``; nodes that ``weights`` doesn't name weigh 1."""
     root = Node()
@@ -86,7 +95,7 @@ def mix(
     levels: list[Column],
     n_tokens: Column,
     weights: Mapping[tuple[str, ...], float],
-    budget_share: float = 0.5,
+    budget_share: float | None = None,
     max_epochs: int = 1,
     seed: int = 17,
 ) -> DataFrame:
@@ -95,7 +104,8 @@ def mix(
     ``levels`` are the columns of the tree from the outside in, such as domain,
     language and source; null is a value of its own. ``weights`` maps a path of
     their values to its weight among its siblings. The budget is
-    ``budget_share`` of all tokens; a leaf can use its own tokens up to
+    ``budget_share`` of all tokens, or without it the least with which every
+    leaf that has a weight is used whole. A leaf can use its own tokens up to
     ``max_epochs`` times. Every epoch puts the leaf's documents in an order of
     its own, drawn by ``seed``, and a leaf takes whole epochs and then the
     front of the next one, up to the last document that fits the budget whole.
@@ -119,15 +129,17 @@ def mix(
     sizes = {tuple(r.leaf): r.n for r in light.groupBy("leaf").agg(F.sum("tokens").alias("n")).collect()}
     tree = build_tree(list(sizes), weights)
     tree.fill({name: n * max_epochs for name, n in sizes.items()})
-    budgets = share_out(tree, budget_share * sum(sizes.values()))
+    total = whole_budget(tree, max_epochs) if budget_share is None else budget_share * sum(sizes.values())
+    budgets = share_out(tree, total)
     spark = docs.sparkSession
     plan = []
     for name, budget in budgets.items():
         size = sizes[name]
-        epochs = int(budget // size) if size else 1
+        budget = int(budget * (1 + 1e-12))  # a whole number may come out a little short
+        epochs = budget // size if size else 1
         plan += [(list(name), epoch, None) for epoch in range(min(epochs, max_epochs))]
         if epochs < max_epochs and size:
-            plan.append((list(name), epochs, int(budget - epochs * size)))
+            plan.append((list(name), epochs, budget - epochs * size))
     plan = spark.createDataFrame(plan, "leaf array<string>, epoch int, room long")
 
     # Where each leaf's last, partial epoch ends: first the slot of the order in

@@ -66,6 +66,17 @@ def test_small_sources_are_repeated_in_whole_epochs_first(docs):
     assert 1.5 * total - 50 * 20 < used <= 1.5 * total
 
 
+def test_without_a_budget_every_document_is_used_and_short_leaves_repeat(spark, docs):
+    rows = [(i, "en" if i % 4 else "es", "s", 10, "") for i in range(1000)]
+    few = spark.createDataFrame(rows, docs.schema)
+    taken = mixed(few, max_epochs=4).collect()
+    assert {r.doc_id for r in taken} == set(range(1000))
+    assert Counter(r.lang for r in taken) == {"en": 750, "es": 250}
+    taken = op.mix(few, [F.col("lang")], F.col("n"), {}, max_epochs=2).collect()
+    assert Counter(r.lang for r in taken) == {"en": 750, "es": 500}
+    assert len({r.doc_id for r in mixed(docs, max_epochs=3).collect()}) == 6000
+
+
 def test_empty_tables_and_missing_values(spark, docs):
     assert mixed(docs.where("false")).count() == 0
     odd = spark.createDataFrame([(None, None, None, None, None), (1, "en", "s", 5, "e"), (1, "en", "s", 5, "e")],

@@ -14,13 +14,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.session import checkpoint_root
+from parcelflow.session import run_folder
 
 #: Each leaf's seeded order is cut into two to this power parts, to find the one
 #: in which a budget ends.
 SLOT_BITS = 12
 
 
+#: Share of its budget that a leaf may leave unused.
+SLACK = 0.01
+
+
 @dataclass
 class Node:
     """A domain, language or source with its weight among its siblings."""
@@ -90,6 +94,87 @@ def build_tree(leaves: list[tuple[str, ...]], weights: Mapping[tuple[str, ...],
     return root
 
 
+@dataclass
+class Front:
+    """What a leaf takes of the epoch after its whole ones."""
+
+    budget: int
+    epoch: int
+    #: Tokens that can still be taken.
+    room: int
+    #: Stretches of the order, as the places before and after them, and the
+    #: tokens of the longest document that is taken there.
+    cuts: list[tuple[int, int | None, int]] = field(default_factory=list)
+    done: bool = False
+
+
+def _place(seed: int) -> Column:
+    """A row's place in its leaf's order of an epoch, from 0."""
+    return F.shiftrightunsigned(F.xxhash64("key", "epoch", F.lit(seed)), 1)
+
+
+def fill_fronts(rows: DataFrame, fronts: Mapping[tuple[str, ...], Front], seed: int) -> None:
+    """Cut from each leaf's order what its room holds.
+
+    A stretch ends at the first document that overshoots the room. The next one
+    starts behind it and passes over documents that are too long for what is
+    left, so the stretches hold what one walk through the order would take.
+    """
+    spark = rows.sparkSession
+    slot = F.shiftright("place", 63 - SLOT_BITS)
+    while True:
+        now = {n: f for n, f in fronts.items() if not f.done and f.room > SLACK / 10 * f.budget}
+        if not now:
+            return
+        after = {name: f.cuts[-1][1] if f.cuts else -1 for name, f in now.items()}
+        plan = spark.createDataFrame(
+            [(list(name), f.epoch, after[name], f.room) for name, f in now.items()],
+            "leaf array<string>, epoch int, after long, room long",
+        )
+        fitting = (
+            rows.select("leaf", "tokens", "key").join(F.broadcast(plan), "leaf")
+            .withColumn("place", _place(seed))
+            .where("place > after and tokens <= room")
+            .select("leaf", "room", "tokens", "place", slot.alias("slot"))
+        )
+        # First the slot of the order in which the room runs out, from sums per
+        # slot, then the place within it.
+        upto = "sum(tokens) over (partition by leaf order by slot)"
+        slots = (
+            fitting.groupBy("leaf", "room", "slot").agg(F.sum("tokens").alias("tokens"))
+            .withColumn("upto", F.expr(upto))
+            .groupBy("leaf")
+            .agg(
+                F.expr("max(upto)").alias("total"),
+                F.expr("min(slot) filter (where upto > room)").alias("slot"),
+                F.expr("coalesce(max(upto) filter (where upto <= room), 0)").alias("before"),
+            )
+            .collect()
+        )
+        totals = {tuple(r.leaf): r.total for r in slots if r.slot is None}
+        last = [(r.leaf, r.slot, r.before) for r in slots if r.slot is not None]
+        ends = {}
+        if last:
+            last = spark.createDataFrame(last, "leaf array<string>, slot long, before long")
+            upto = "before + sum(tokens) over (partition by leaf order by place)"
+            ends = {
+                tuple(r.leaf): r
+                for r in fitting.join(F.broadcast(last), ["leaf", "slot"])
+                .withColumn("upto", F.expr(upto))
+                .groupBy("leaf")
+                .agg(
+                    F.expr("min(place) filter (where upto > room)").alias("end"),
+                    F.expr("coalesce(max(upto) filter (where upto <= room), min(before))").alias("used"),
+                )
+                .collect()
+            }
+        for name, front in now.items():
+            end, used = (ends[name].end, ends[name].used) if name in ends else (None, totals.get(name, 0))
+            front.cuts.append((after[name], end, front.room))
+            front.room -= used
+            front.done = end is None
+
+
 def mix(
     docs: DataFrame,
     levels: list[Column],
@@ -107,15 +192,15 @@ def mix(
     ``budget_share`` of all tokens, or without it the least with which every
     leaf that has a weight is used whole. A leaf can use its own tokens up to
     ``max_epochs`` times. Every epoch puts the leaf's documents in an order of
-    its own, drawn by ``seed``, and a leaf takes whole epochs and then the
-    front of the next one, up to the last document that fits the budget whole.
+    its own, drawn by ``seed``. A leaf takes whole epochs and then goes through
+    the next one, taking each document that still fits its budget whole.
 
     Returns the columns of ``docs`` and ``epoch`` (from 0), which replaces a
     column of that name. Rows that are equal have one place in the order and
-    are taken or left together. Documents without tokens come with the epoch's
-    front. The driver holds one number per leaf and never documents.
+    are taken or left together. Documents without tokens come with those around
+    them. The driver holds a few numbers per leaf and never documents.
     """
-    checkpoint_root(docs.sparkSession)
+    spark = docs.sparkSession
     data = [c for c in docs.columns if c != "epoch"]
     leaf = F.array(*[F.coalesce(c.cast("string"), F.lit("")) for c in levels])
     key = F.xxhash64(*[F.col(f"row.`{c}`") for c in data])
@@ -124,48 +209,44 @@ def mix(
         leaf.alias("leaf"),
         F.coalesce(n_tokens, F.lit(0)).cast("long").alias("tokens"),
     ).select("*", key.alias("key"))
-    light = rows.select("leaf", "tokens", "key").checkpoint()
+    # Saved with the documents, as the choice among them needs their tokens again.
+    path = run_folder(spark, "mixing")
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
 
-    sizes = {tuple(r.leaf): r.n for r in light.groupBy("leaf").agg(F.sum("tokens").alias("n")).collect()}
+    sizes = {tuple(r.leaf): r.n for r in rows.groupBy("leaf").agg(F.sum("tokens").alias("n")).collect()}
     tree = build_tree(list(sizes), weights)
-    tree.fill({name: n * max_epochs for name, n in sizes.items()})
-    total = whole_budget(tree, max_epochs) if budget_share is None else budget_share * sum(sizes.values())
-    budgets = share_out(tree, total)
-    spark = docs.sparkSession
-    plan = []
-    for name, budget in budgets.items():
-        size = sizes[name]
-        budget = int(budget * (1 + 1e-12))  # a whole number may come out a little short
-        epochs = budget // size if size else 1
-        plan += [(list(name), epoch, None) for epoch in range(min(epochs, max_epochs))]
-        if epochs < max_epochs and size:
-            plan.append((list(name), epochs, budget - epochs * size))
-    plan = spark.createDataFrame(plan, "leaf array<string>, epoch int, room long")
-
-    # Where each leaf's last, partial epoch ends: first the slot of the order in
-    # which the budget runs out, from sums per slot, then the place within it.
-    place = F.shiftrightunsigned(F.xxhash64("key", "epoch", F.lit(seed)), 1)
-    slot = F.shiftright(place, 63 - SLOT_BITS)
-    # The plan has one row per leaf and epoch, as many as the driver holds anyway,
-    # so the large leaves stay where they are.
-    partial = light.join(F.broadcast(plan.where("room is not null")), "leaf").select(
-        "leaf", "epoch", "room", "tokens", place.alias("place"), slot.alias("slot")
-    )
-    slots = partial.groupBy("leaf", "epoch", "room", "slot").agg(F.sum("tokens").alias("tokens"))
-    before = "sum(tokens) over (partition by leaf, epoch order by slot) - tokens"
-    last_slot = (
-        slots.withColumn("before", F.expr(before))
-        .where("before <= room and before + tokens > room")
-        .select("leaf", "epoch", "slot", (F.col("room") - F.col("before")).alias("left"))
-    )
-    upto = "sum(tokens) over (partition by leaf, epoch order by place)"
-    ends = (
-        partial.join(F.broadcast(last_slot), ["leaf", "epoch", "slot"])
-        .withColumn("upto", F.expr(upto))
-        .where("upto > left")
-        .groupBy("leaf", "epoch")
-        .agg(F.min("place").alias("end"))
+    capacities = {name: n * max_epochs for name, n in sizes.items()}
+    tree.fill(capacities)
+    budget = whole_budget(tree, max_epochs) if budget_share is None else budget_share * sum(sizes.values())
+    fronts: dict[tuple[str, ...], Front] = {}
+    while True:
+        for name, share in share_out(tree, budget).items():
+            tokens = int(share * (1 + 1e-12))  # a whole number may come out a little short
+            if name not in fronts or fronts[name].budget != tokens:
+                epochs = min(tokens // sizes[name], max_epochs) if sizes[name] else 1
+                room = tokens - epochs * sizes[name] if epochs < max_epochs else 0
+                fronts[name] = Front(tokens, epochs, room)
+        fill_fronts(rows, fronts, seed)
+        # What documents are too long for goes to the siblings, from the leaves
+        # that miss most: the others may still use it.
+        missed = {name: f.room for name, f in fronts.items() if f.room > SLACK * f.budget}
+        if not missed:
+            break
+        for name, room in missed.items():
+            if 2 * room >= max(missed.values()):
+                capacities[name] = fronts[name].budget - room
+        tree.fill(capacities)
+
+    plan = [
+        (list(name), epoch, -1, None, None) for name, f in fronts.items() for epoch in range(f.epoch)
+    ] + [(list(name), f.epoch, *cut) for name, f in fronts.items() for cut in f.cuts]
+    plan = spark.createDataFrame(plan, "leaf array<string>, epoch int, after long, end long, longest long")
+    # The plan has a few rows per leaf, as many as the driver holds anyway, so the
+    # large leaves stay where they are.
+    return (
+        rows.join(F.broadcast(plan), "leaf")
+        .withColumn("place", _place(seed))
+        .where("place > after and (end is null or place < end) and (longest is null or tokens <= longest)")
+        .select("row.*", "epoch")
     )
-    plan = F.broadcast(plan.join(ends, ["leaf", "epoch"], "left"))
-    taken = F.col("end").isNull() | (place < F.col("end"))
-    return rows.join(plan, "leaf").where(taken).select("row.*", "epoch")

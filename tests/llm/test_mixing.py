@@ -77,6 +77,21 @@ def test_without_a_budget_every_document_is_used_and_short_leaves_repeat(spark,
     assert len({r.doc_id for r in mixed(docs, max_epochs=3).collect()}) == 6000
 
 
+def test_a_huge_document_does_not_end_its_source(spark, docs):
+    rows = [(i, "en", "a" if i % 2 else "b", 10, "") for i in range(2000)]
+    huge = spark.createDataFrame([*rows, (-1, "en", "a", 30_000, "")], docs.schema)
+    for seed in range(3):  # wherever the huge document comes in the order
+        taken = mixed(huge, budget_share=0.2, seed=seed).collect()
+        assert Counter(r.source for r in taken) == {"a": 500, "b": 500}
+
+
+def test_what_a_source_cannot_use_goes_to_its_siblings(spark, docs):
+    rows = [(i, "en", "b", 10, "") for i in range(2000)]
+    huge = spark.createDataFrame([*rows, (-1, "en", "a", 30_000, "")], docs.schema)
+    taken = mixed(huge, budget_share=0.2).collect()
+    assert Counter(r.source for r in taken) == {"b": 1000}
+
+
 def test_empty_tables_and_missing_values(spark, docs):
     assert mixed(docs.where("false")).count() == 0
     odd = spark.createDataFrame([(None, None, None, None, None), (1, "en", "s", 5, "e"), (1, "en", "s", 5, "e")],

@@ -4,7 +4,8 @@ Every paragraph passes points for its length and commas to the elements around
 it, less the further out they are. An element's points are discounted by the
 share of its text that is link text. The best element is the page's text,
 together with siblings that score well by themselves. Elements that say by
-their name or class that they are menus, notices and the like never take part.
+their name or class that they are menus, notices and the like take no part,
+unless the page's text is in them.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ BLOCKS = frozenset(_WORDS(
     "ol p pre section summary table tbody td tfoot th thead title tr ul"
 ))
 LEFT_OUT = frozenset(_WORDS(
-    "aside audio button canvas datalist dialog footer form frameset head header iframe menu nav "
+    "aside audio button canvas datalist dialog footer frameset head header iframe menu nav "
     "noembed noframes noscript object script select style svg template textarea title video"
 ))
 #: Elements whose content is text to their end tag, with no elements inside.
@@ -43,6 +44,8 @@ MARKS = frozenset(_WORDS(
     "related reply replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe subscription tags toolbar widget"
 ))
+#: Words that make a class tell what a page has beside its text: ``has-sidebar``.
+_STATES = frozenset(_WORDS("has no with without open closed"))
 _ARTICLES = frozenset(("article", "main"))
 
 _TAG = re.compile(
@@ -70,6 +73,8 @@ class Element:
     tag: str
     parent: Element | None
     left_out: bool
+    #: Is a form or says by its name that it isn't part of an article.
+    marked: bool = False
     points: float = 0.0
     text_chars: int = 0
     link_chars: int = 0
@@ -88,22 +93,56 @@ class Element:
             element = element.parent
 
 
+@dataclass(eq=False)
+class Block:
+    text: str
+    element: Element
+    #: Points for its length and commas.
+    share: float
+    #: Characters of link text.
+    links: int
+
+
 def _is_marked(attributes: str) -> bool:
     if not attributes:
         return False
     names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
-    return bool(MARKS.intersection(_NAME_PARTS.findall(names)) or _HIDDEN.search(attributes))
+    for name in names.split():
+        parts = _NAME_PARTS.findall(name)
+        if not MARKS.isdisjoint(parts) and _STATES.isdisjoint(parts):
+            return True
+    return False
+
+
+def _leave_out_marked(blocks: list[Block]) -> None:
+    """Leave marked elements out, but not the one that has the page's text.
+
+    That is the one with twice the points of all that stands outside of marked
+    elements. What is in a marked element inside another counts for the inner one.
+    """
+    points: dict[Element | None, float] = {None: 0.0}
+    marked: set[Element] = set()
+    for block in blocks:
+        around = [e for e in block.element.around() if e.marked]
+        marked.update(around)
+        nearest = around[0] if around else None
+        points[nearest] = points.get(nearest, 0.0) + block.share * (1 - block.links / len(block.text))
+    most = max(points, key=points.__getitem__)
+    if most is not None and points[most] > 2 * points[None]:
+        marked.difference_update(most.around())
+    for element in marked:
+        element.left_out = True
 
 
 def read_page(page: str) -> tuple[Element, list[str]]:
     """The page's elements and its blocks of text in page order.
 
-    Texts of left-out elements make no blocks. Missing and stray end tags are
+    Texts of left-out elements make no blocks or empty ones. Missing and stray end tags are
     taken as browsers do: an end tag without a start is skipped, and an
     element ends with the one around it.
     """
     root = current = Element("", None, False)
-    blocks: list[str] = []
+    blocks: list[Block] = []
     parts: list[str] = []
     links = 0
 
@@ -112,16 +151,8 @@ def read_page(page: str) -> tuple[Element, list[str]]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append(text)
             share = 1 + text.count(",") + min(len(text) / 100, 3)
-            holders = [e for e in current.around() if e.tag in BLOCKS or e is root]
-            if holders[0].tag not in ("article", "body", "div", "main", "section", "td", ""):
-                holders = holders[1:]
-            for distance, element in enumerate(holders):
-                element.points += share / (distance + 1)
-            for element in current.around():
-                element.text_chars += len(text)
-                element.link_chars += min(links, len(text))
+            blocks.append(Block(text, current, share, min(links, len(text))))
         links = 0
 
     def close(element: Element) -> None:
@@ -160,10 +191,12 @@ def read_page(page: str) -> tuple[Element, list[str]]:
                     break
             end_block()
         if tag not in VOID:
+            page_wide = tag in ("html", "body")
             left_out = current.left_out or tag in LEFT_OUT or (
-                tag not in ("html", "body") and _is_marked(match[4])
+                not page_wide and bool(_HIDDEN.search(match[4]))
             )
-            child = Element(tag, current, left_out, span=[len(blocks), 0])
+            marked = tag == "form" or not page_wide and _is_marked(match[4])
+            child = Element(tag, current, left_out, marked, span=[len(blocks), 0])
             current.children.append(child)
             current = child
     if not current.left_out:
@@ -172,7 +205,24 @@ def read_page(page: str) -> tuple[Element, list[str]]:
         close(current)
     end_block()
     root.span[1] = len(blocks)
-    return root, blocks
+    _leave_out_marked(blocks)
+    return root, [block.text if _score(block) else "" for block in blocks]
+
+
+def _score(block: Block) -> bool:
+    """Pass a block's points to the elements around it, if none is left out."""
+    around = list(block.element.around())
+    if any(e.left_out for e in around):
+        return False
+    holders = [e for e in around if e.tag in BLOCKS or e.parent is None]
+    if holders[0].tag not in ("article", "body", "div", "form", "main", "section", "td", ""):
+        holders = holders[1:]
+    for distance, element in enumerate(holders):
+        element.points += block.share / (distance + 1)
+    for element in around:
+        element.text_chars += len(block.text)
+        element.link_chars += block.links
+    return True
 
 
 def main_text(page: str | None) -> str:
@@ -204,7 +254,7 @@ def main_text(page: str | None) -> str:
                 or e.tag in ("p", "h1", "h2", "h3") and e.link_chars < 0.3 * e.text_chars
             )
         ]
-    return "\n".join(text for e in chosen for text in blocks[e.span[0] : e.span[1]])
+    return "\n".join(text for e in chosen for text in blocks[e.span[0] : e.span[1]] if text)
 
 
 def extract(pages: DataFrame) -> DataFrame:

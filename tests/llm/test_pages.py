@@ -34,6 +34,17 @@ def test_odd_pages(page, text):
     assert main_text(page) in (text, text.split("\n")[0])
 
 
+@pytest.mark.parametrize("wrapper", [
+    "<div class='content has-sidebar'>{}</div>", "<article class='post comments-open'>{}</article>",
+    "<form id=aspnetForm>{}</form>", "<form><div class='share content'>{}</div></form>",
+])
+def test_wrappers_named_after_what_is_beside_the_article_keep_it(wrapper):
+    beside = f"<div class=comments><p class=comment>{LONG}</p><p class=comment>{LONG}</p></div><nav>menu</nav>"
+    page = wrapper.format(f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>" + beside)
+    assert main_text(f"<body>{page}<p>end</p></body>").startswith(f"Title\n{LONG}\n{LONG}")
+    assert main_text(f"<body>{page}</body>").count(LONG) == 2
+
+
 def test_rows_in_rows_out(spark):
     rows = [(1, "u", PAGE), (1, "u", PAGE), (None, None, None), (2, "v", "<p>" + "é " * 100_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

@@ -3,7 +3,7 @@
 Every paragraph passes points for its length and commas to the elements around
 it, less the further out they are. An element's points are discounted by the
 share of its text that is link text. The best element is the page's text,
-together with siblings that score well by themselves. Elements that say by
+together with the text beside it that isn't mostly links. Elements that say by
 their name or class that they are menus, notices and the like take no part,
 unless the page's text is in them.
 """
@@ -134,7 +134,7 @@ def _leave_out_marked(blocks: list[Block]) -> None:
         element.left_out = True
 
 
-def read_page(page: str) -> tuple[Element, list[str]]:
+def read_page(page: str) -> tuple[Element, list[Block]]:
     """The page's elements and its blocks of text in page order.
 
     Texts of left-out elements make no blocks or empty ones. Missing and stray end tags are
@@ -206,7 +206,10 @@ def read_page(page: str) -> tuple[Element, list[str]]:
     end_block()
     root.span[1] = len(blocks)
     _leave_out_marked(blocks)
-    return root, [block.text if _score(block) else "" for block in blocks]
+    for block in blocks:
+        if not _score(block):
+            block.text = ""
+    return root, blocks
 
 
 def _score(block: Block) -> bool:
@@ -245,16 +248,20 @@ def main_text(page: str | None) -> str:
     for element in best.around():  # a section of an article stands for all of it
         if element.tag in _ARTICLES:
             best = element
-    chosen = [best]
+    chosen = blocks[best.span[0] : best.span[1]]
     if best.parent is not None and best.tag not in _ARTICLES:
+        around = best.parent
+        mostly_links = {
+            i for e in around.children
+            if e is not best and e.score() < 0.2 * best.score() and e.link_chars >= 0.3 * e.text_chars
+            for i in range(*e.span)
+        }
         chosen = [
-            e for e in best.parent.children
-            if e is best or not e.left_out and (
-                e.score() >= 0.2 * best.score()
-                or e.tag in ("p", "h1", "h2", "h3") and e.link_chars < 0.3 * e.text_chars
-            )
+            blocks[i] for i in range(*around.span)
+            if i not in mostly_links
+            and (blocks[i].element is not around or blocks[i].links < 0.3 * len(blocks[i].text))
         ]
-    return "\n".join(text for e in chosen for text in blocks[e.span[0] : e.span[1]] if text)
+    return "\n".join(block.text for block in chosen if block.text)
 
 
 def extract(pages: DataFrame) -> DataFrame:

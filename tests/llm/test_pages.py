@@ -45,6 +45,16 @@ def test_wrappers_named_after_what_is_beside_the_article_keep_it(wrapper):
     assert main_text(f"<body>{page}</body>").count(LONG) == 2
 
 
+def test_short_parts_beside_a_long_section_stay():
+    page = (
+        f"<div><div class=part><p>{LONG * 9}</p><p>{LONG * 9}</p><p>{LONG * 9}</p></div>"
+        "<div>short</div><h4>Heading</h4><ul><li>one<li>two</ul><table><tr><td>cell</table>"
+        "<blockquote>quote</blockquote>loose text<div><a href=/>more</a></div></div>"
+    )
+    beside = ["short", "Heading", "one", "two", "cell", "quote", "loose text"]
+    assert main_text(page).split("\n")[3:] == beside
+
+
 def test_rows_in_rows_out(spark):
     rows = [(1, "u", PAGE), (1, "u", PAGE), (None, None, None), (2, "v", "<p>" + "é " * 100_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

@@ -1,10 +1,10 @@
 """Find license texts and notices in documents.
 
 Templates and documents are reduced to words in lower case. Of every few runs of
-three words the one with the smallest hash is a fingerprint, so any shared
-passage of a few words shares one. An inverted index of the templates'
-fingerprints picks candidates and the place where they might lie; a banded
-alignment of the words there tells how much of the template is present.
+three words in a template the one with the smallest hash is a fingerprint, so any
+shared passage of a few words has one. An inverted index of the templates'
+fingerprints picks candidates and the place where they might lie; the longest
+common sequence with the words there tells how much of the template is present.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from parcelflow.llm.textarrays import Words, flat_text, shingle_hashes, slices
 #: Words of a fingerprint, and runs of which one at least is a fingerprint. A
 #: passage of RUN + WINDOW - 1 words that is in a template is never missed.
 RUN, WINDOW = 3, 2
-#: Words that may be missing or added before the alignment loses its track.
+#: Words that may be missing or added in any template; more in long ones.
 BAND = 8
 
 #: Notices by which authors place their work under a public license.
@@ -90,31 +90,29 @@ def fingerprints(runs: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
-def align(template: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
-    """Matched words, and the first and the end of the words they lie in.
+def _common(template: list[int], words: list[int]) -> tuple[int, int]:
+    """Length of the longest common sequence, and the fewest first words that have it."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(template):
+        places[word] = places.get(word, 0) | 1 << i
+    full = (1 << len(template)) - 1
+    open_places, matched, end = full, 0, 0  # a place is closed where the length grows
+    for at, word in enumerate(words, 1):
+        hit = open_places & places.get(word, 0)
+        if hit:
+            open_places = ((open_places + hit) | (open_places - hit)) & full
+            length = len(template) - open_places.bit_count()
+            if length > matched:
+                matched, end = length, at
+    return matched, end
 
-    The longest common sequence of both, where word i of the template may stand
-    for words i to i + 2 * BAND of the text only.
-    """
-    width = 2 * BAND + 1
-    best = [(0, 0)] * width  # matches and first word, by distance of the two ends
-    found = (0, 0, 0)
-    for i, expected in enumerate(template.tolist()):
-        row: list[tuple[int, int]] = []
-        for k in range(width):
-            missing = best[k + 1] if k + 1 < width else (0, 0)
-            extra = row[k - 1] if k else (0, 0)
-            value = max(missing, extra)
-            at = i + k
-            if at < len(words) and int(words[at]) == expected:
-                matches, first = best[k]
-                match = (matches + 1, first if matches else at)
-                value = max(value, match)
-                if match[0] > found[0]:
-                    found = (*match, at + 1)
-            row.append(value)
-        best = row
-    return found
+
+def align(template: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
+    """Matched words, and the first and the end of the words they lie in."""
+    expected, given = template.tolist(), words.tolist()
+    matched, end = _common(expected, given)
+    _, length = _common(expected[::-1], given[:end][::-1])
+    return matched, end - length, end
 
 
 def scan(
@@ -141,6 +139,8 @@ def scan(
         runs = shingle_hashes(template, RUN)
         for place in fingerprints(runs).tolist():
             index.setdefault(int(runs[place]), []).append((number, place))
+    sizes = [len(x) for x in wanted]
+    slack = [max(BAND, int((1 - least_coverage) * n) + 1) for n in sizes]
     known = np.array(sorted(index), dtype=np.uint64)
 
     def in_index(runs: np.ndarray) -> np.ndarray:
@@ -148,18 +148,26 @@ def scan(
 
     def passages(text_words: np.ndarray, runs: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Template, matched words, first word and end of each passage."""
-        marks = fingerprints(runs)
-        marks = marks[in_index(runs[marks])]
+        marks = np.flatnonzero(in_index(runs))
         ends: dict[int, int] = {}
+        tried: set[tuple[int, int, int]] = set()
         for mark in marks.tolist():
             for number, place in index[int(runs[mark])]:
-                if mark < ends.get(number, 0):
-                    continue  # inside the passage found last
-                template = wanted[number]
-                begin = max(mark - place - BAND, ends.get(number, 0), 0)
-                part = text_words[begin : mark - place + len(template) + BAND + 1]
-                matched, first, end = align(template, part)
-                if matched >= least_coverage * len(template):
+                after, band = ends.get(number, 0), slack[number]
+                least = least_coverage * sizes[number]
+                if mark < after or len(text_words) - after < least:
+                    continue  # inside the passage found last, or no room for another
+                # one try for all marks that place the template nearly alike
+                shift = (mark - place) // band
+                if (number, shift, after) in tried:
+                    continue
+                tried.add((number, shift, after))
+                begin = max((shift - 1) * band, after)
+                part = text_words[begin : max((shift + 2) * band + sizes[number], 0)]
+                if len(part) < least or np.isin(wanted[number], part).sum() < least:
+                    continue
+                matched, first, end = align(wanted[number], part)
+                if matched >= least:
                     ends[number] = begin + end
                     yield number, matched, begin + first, begin + end
 

@@ -43,6 +43,15 @@ def test_a_notice_given_twice_is_found_twice(spark):
     assert scan(spark, []) == []
 
 
+def test_long_gaps_and_insertions_do_not_hide_a_license(spark):
+    words = op.TEMPLATES["MIT"].split()
+    gap = " ".join(words[:40] + words[52:])
+    added = " ".join(words[:40] + ["extra"] * 12 + words[40:])
+    found = scan(spark, [gap, added])
+    assert [(d, name) for d, name, *_ in found] == [(0, "MIT"), (1, "MIT")]
+    assert found[1][2] == 1.0
+
+
 def test_alignment_matches_a_full_common_sequence(spark):
     rng = np.random.default_rng(0)
     for _ in range(50):

@@ -5,11 +5,13 @@ three words in a template the one with the smallest hash is a fingerprint, so an
 shared passage of a few words has one. An inverted index of the templates'
 fingerprints picks candidates and the place where they might lie; the longest
 common sequence with the words there tells how much of the template is present.
+Where several templates match one place, the one that explains most of it counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +25,21 @@ RUN, WINDOW = 3, 2
 #: Words that may be missing or added in any template; more in long ones.
 BAND = 8
 
-#: Notices by which authors place their work under a public license.
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {} General Public License as published by the Free Software Foundation, either version "
+    "{} of the License, or (at your option) any later version."
+)
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+#: Notices by which authors reserve their rights or place their work under a
+#: public license, the best-known parts of licenses, and their full texts.
 TEMPLATES = {
+    "All rights reserved": "All rights reserved.",
     "MIT notice": "Released under the MIT License.",
     "MIT": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -67,6 +82,28 @@ TEMPLATES = {
         "without fee is hereby granted, provided that the above copyright notice and this permission "
         "notice appear in all copies."
     ),
+    "GPL-2.0 notice": "This work is licensed under the GNU General Public License, version 2.",
+    "GPL-2.0-or-later": _GNU.format("", "2"),
+    "LGPL-2.1-or-later": _GNU.format("Lesser", "2.1"),
+    "LGPL-3.0-or-later": _GNU.format("Lesser", "3"),
+    "AGPL-3.0-or-later": _GNU.format("Affero", "3"),
+    "BSD-3-Clause notice": "Licensed under the BSD 3-Clause License.",
+    "BSD-2-Clause notice": "Licensed under the BSD 2-Clause License.",
+    "CC0-1.0 notice": "Licensed under CC0 1.0 Universal.",
+    "Unlicense notice": "This is free and unencumbered software released into the public domain.",
+}
+for _code, _title in _CREATIVE_COMMONS.items():
+    for _version, _scope in (("4.0", "International"), ("3.0", "Unported")):
+        TEMPLATES.setdefault(
+            f"CC-{_code}-{_version} notice", f"Licensed under CC {_code} {_version}."
+        )
+        TEMPLATES.setdefault(
+            f"CC-{_code}-{_version}",
+            f"This work is licensed under a Creative Commons {_title} {_version} {_scope} License.",
+        )
+TEMPLATES |= {
+    f"{text.name.removesuffix('.txt')} text": text.read_text(encoding="utf-8").strip()
+    for text in sorted(files("parcelflow.llm").joinpath("license_texts").iterdir(), key=lambda t: t.name)
 }
 
 #: Only letters, digits and bytes beyond ASCII make words here.
@@ -115,10 +152,28 @@ def align(template: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
     return matched, end - length, end
 
 
+def best_of_each_place(
+    found: list[tuple[int, int, int, int]], sizes: list[int]
+) -> list[tuple[int, int, int, int]]:
+    """The passages that don't share half their words with one of a better template.
+
+    Better is the template with more matched words, and at equal numbers the one
+    that is more complete.
+    """
+    kept: list[tuple[int, int, int, int]] = []
+    for passage in sorted(found, key=lambda x: (-x[1], sizes[x[0]], x)):
+        _, _, first, end = passage
+        if all(
+            2 * (min(end, y) - max(first, x)) < min(end - first, y - x) for _, _, x, y in kept
+        ):
+            kept.append(passage)
+    return sorted(kept, key=lambda x: x[2:])
+
+
 def scan(
     docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, least_coverage: float = 0.8
 ) -> DataFrame:
-    """Each template found in each whole text, as often as it is there.
+    """The best template at each place of each whole text, as often as it is there.
 
     Columns: ``doc_id``, ``license``, ``coverage`` (share of the template's
     words present in order), ``matched_words``, ``start`` and ``end`` (code
@@ -181,7 +236,9 @@ def scan(
                 for i in np.unique(np.searchsorted(words.first, hit, side="right") - 1).tolist():
                     first, end = words.first[i], words.first[i + 1]
                     own = runs[first : max(end - RUN + 1, first)]
-                    for number, matched, x, y in passages(hashes[first:end], own):
+                    for number, matched, x, y in best_of_each_place(
+                        list(passages(hashes[first:end], own)), sizes
+                    ):
                         begin = words.offsets[i]
                         span = [words.starts[first + x], words.ends[first + y - 1]]
                         text = batch.column(1)[a + i].as_py().encode()

@@ -43,6 +43,16 @@ def test_a_notice_given_twice_is_found_twice(spark):
     assert scan(spark, []) == []
 
 
+def test_reserved_rights_and_the_closest_license_are_reported(spark):
+    later = op.TEMPLATES["GPL-3.0-or-later"].replace("version 3", "version 2")
+    texts = ["(c) A. Author. All rights reserved.", later, op.TEMPLATES["BSD-3-Clause text"],
+             op.TEMPLATES["BSD-2-Clause text"], op.TEMPLATES["GPL-3.0 text"], "Licensed under CC BY-SA 4.0."]
+    assert [(d, name) for d, name, *_ in scan(spark, texts)] == [
+        (0, "All rights reserved"), (1, "GPL-2.0-or-later"), (2, "BSD-3-Clause text"),
+        (3, "BSD-2-Clause text"), (4, "GPL-3.0 text"), (5, "CC-BY-SA-4.0 notice"),
+    ]
+
+
 def test_long_gaps_and_insertions_do_not_hide_a_license(spark):
     words = op.TEMPLATES["MIT"].split()
     gap = " ".join(words[:40] + words[52:])

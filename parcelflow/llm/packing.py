@@ -1,7 +1,7 @@
 """Pack tokenised documents into fixed-length training sequences.
 
 Documents are encoded, cut to the sequence length where they are longer, and
-dealt at random into blocks of a few thousand pieces. Every block is a bin
+dealt at random into blocks of a thousand sequences or more. Every block is a bin
 packing problem that a grouping genetic algorithm works on: its individuals are
 whole packings, and crossover takes over whole well-filled sequences. Several
 islands evolve each block in tasks of their own; between epochs each island's
@@ -25,8 +25,10 @@ from parcelflow.llm.textarrays import slices
 from parcelflow.llm.tokens import Encoder
 from parcelflow.session import checkpoint_root
 
-#: Pieces that are packed together, on average.
+#: Pieces and sequences' worth of ids that are packed together at least, on
+#: average, if there are so many.
 BLOCK_PIECES = 4096
+BLOCK_SEQUENCES = 1024
 END_OF_DOCUMENT = 0
 
 Packing = list[list[int]]  # the pieces of each sequence
@@ -130,7 +132,7 @@ def evolve(
     rng = np.random.default_rng(seed)
     fewest = -(-int(sizes.sum()) // room)
     people = list(settled)
-    while len(people) < population:
+    while len(people) < population and fewest not in map(len, people):
         # large pieces first, with some disorder in all but the first packing
         noise = rng.normal(1, 0.1 if people else 0, len(sizes))
         people.append(best_fit(sizes, np.argsort(-sizes * noise, kind="stable"), [], room))
@@ -183,7 +185,8 @@ def pack(
         *cut.columns[:-1], (-1 - F.col("piece_id")).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
     part = cut.where(F.col("length") < length)
-    blocks = max(-(-part.count() // BLOCK_PIECES), 1)
+    count, ids = part.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    blocks = max(min(-(-count // BLOCK_PIECES), ids // (BLOCK_SEQUENCES * length)), 1)
     part = part.withColumn("block", F.pmod(F.xxhash64("piece_id"), F.lit(blocks)))
 
     def epoch(number: int):

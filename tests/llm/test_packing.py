@@ -70,7 +70,14 @@ def test_evolution_never_loses_to_best_fit_decreasing():
 
 def test_blocks_repeated_rows_and_empty_tables(spark, monkeypatch):
     monkeypatch.setattr(op, "BLOCK_PIECES", 20)
+    monkeypatch.setattr(op, "BLOCK_SEQUENCES", 5)
     docs = spark.createDataFrame([(None, "a b c")] * 30 + [(1, "x " * 50)] * 30, "doc_id long, text string")
     rows = op.pack(docs, vocabulary(), 64).collect()
     assert len(rows) == 60 and len({r.sequence_id for r in rows}) == 30
     assert op.pack(docs.where("false"), vocabulary(), 64).count() == 0
+
+
+def test_short_documents_fill_their_sequences(spark):
+    docs = spark.range(30_000).selectExpr("id as doc_id", "repeat('a ', 20 + cast(id % 20 as int)) as text")
+    total, n = op.pack(docs, vocabulary()).selectExpr("sum(length)", "count(distinct sequence_id)").first()
+    assert n <= -(-total // 2048) + 1

@@ -25,6 +25,8 @@ from parcelflow.llm import (
     personal_data,
     quality,
     sections,
+    source_divergence,
+    url_filters,
 )
 from parcelflow.llm.tokens import read_ranks, token_counter
 
@@ -35,6 +37,15 @@ MIX_WEIGHTS = {("en",): 4.0, ("de",): 2.0, ("fr",): 2.0, ("es",): 2.0}
 #: Times that a scarce source may be repeated to reach its weight.
 MIX_EPOCHS = 4
 
+#: Which sites and sections of sites to take; longer rules come first.
+URL_RULES = [
+    url_filters.Rule("allow", "com", "/"),
+    url_filters.Rule("block", "example.com", "/en/"),
+    url_filters.Rule("allow", "www.example.com", "/en/"),
+    url_filters.Rule("block", "net", "/es/"),
+    url_filters.Rule("block", "net", "/fr/"),
+]
+
 
 def vocabulary() -> dict[bytes, int]:
     return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
@@ -134,3 +145,13 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents to train on, by id, with the epoch that each is part of."""
     return mix_documents(read_documents(spark, folder)).select("doc_id", "lang", "source", "epoch")
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How the word use of each source differs from that of its language's others."""
+    return source_divergence.audit(read_documents(spark, folder))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL rules let each web page in, by itself or by its aliases."""
+    return url_filters.judge(spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet"), URL_RULES)

@@ -146,13 +146,13 @@ def _accumulate(block: pd.DataFrame) -> pd.DataFrame:
 
 def _distances(cells: DataFrame, groups: DataFrame) -> DataFrame:
     """Both directions of every pair of sources: lang, source, item, value."""
-    blocks = saved(cells.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ENTRIES).alias("n_blocks")))
-    heads = groups.join(blocks, "lang", "left").select(
+    n_blocks = f"(n_cells div {BLOCK_ENTRIES} + 1)"
+    heads = groups.select(
         "lang", "source", F.lit("").alias("term"), _share("0", "total").alias("share"),
-        F.explode(F.sequence(F.lit(0), F.coalesce("n_blocks", F.lit(1)) - 1)).alias("block"),
+        F.expr(f"explode(sequence(0, {n_blocks} - 1)) as block"),
     )
-    placed = cells.join(blocks, "lang").select(
-        "lang", "source", "term", "share", F.expr("pmod(xxhash64(term), n_blocks)").alias("block")
+    placed = cells.select(
+        "lang", "source", "term", "share", F.expr(f"pmod(xxhash64(term), {n_blocks}) as block")
     )
     return (
         placed.unionByName(heads)
@@ -208,8 +208,8 @@ def audit(docs: DataFrame, top_terms: int = 50) -> DataFrame:
         .transform(saved)
     )
     totals = kept.groupBy(*_GROUP).agg(F.sum("n").alias("total"))
-    languages = kept.where("first").groupBy("lang").agg(
-        F.count(F.lit(1)).alias("n_terms"), F.sum("lang_n").alias("lang_total")
+    languages = kept.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n_cells"), F.count_if("first").alias("n_terms"), F.sum("n").alias("lang_total")
     )
     groups = (
         counts.where("term = ''").select(*_GROUP)
@@ -219,7 +219,8 @@ def audit(docs: DataFrame, top_terms: int = 50) -> DataFrame:
         .transform(saved)
     )
     cells = kept.join(groups, _GROUP).select(
-        *_GROUP, "term", _share("n", "total").alias("share"), _share("lang_n", "lang_total").alias("lang_share")
+        *_GROUP, "term", _share("n", "total").alias("share"), _share("lang_n", "lang_total").alias("lang_share"),
+        "n_cells",
     ).transform(saved)
     order = Window.partitionBy(*_GROUP).orderBy(F.desc("value"), "item")
     pairs = _distances(cells, groups).withColumn("rank", F.row_number().over(order))

@@ -16,11 +16,13 @@ threshold. The join is exact up to the hashing of shingles:
    add up to ``slack + 1``.
 4. Classes of documents that share a key are compared by parity bitmaps, which
    bound the number of shingles in which two sets differ from below. Of the
-   pairs that pass, a list of keys gives only those that its documents need to
-   hang together, closest pairs first; they are verified on whole sets.
+   pairs that pass, a key gives only those that its documents need to hang
+   together, closest pairs first; they are verified on whole sets. The documents
+   of a long list are dealt into tiles, which are compared by themselves and then
+   joined through one document of each component.
 5. Pairs that passed but whose documents are still apart after that are
-   verified too. So no link that joins anything is lost, and a group of copies
-   gives about as many pairs as it has members, not their square.
+   verified too, also across tiles. So no link that joins anything is lost, and a
+   group of copies gives about as many pairs as it has members, not their square.
 """
 
 from __future__ import annotations
@@ -174,95 +176,115 @@ def _fold(bits: np.ndarray, words: int) -> np.ndarray:
     return bits
 
 
-def _close_pairs(
-    sizes: np.ndarray, bits: list[np.ndarray], percent: int, left: int
-) -> Iterator[tuple[int, int, int]]:
-    """Pairs of sets that the bitmaps let pass: difference, first, second.
+class _Group:
+    """The sets of one key, by their sizes and parity bitmaps."""
 
-    With ``left`` only pairs of one of the first ``left`` sets and a later one.
-    Two bitmaps are compared at the width of the narrower one.
-    """
-    n = len(sizes)
-    widths = np.array([len(x) for x in bits])
-    folded = {}
-    for width in np.unique(widths):
-        wide = np.flatnonzero(widths >= width)
-        folded[width] = np.zeros((n, width), dtype=np.uint64)
-        folded[width][wide] = [_fold(bits[i], width) for i in wide]
-    for i in range(left or n - 1):
-        j = np.arange(max(i + 1, left), n)
+    def __init__(self, sizes: np.ndarray, bits: list[np.ndarray], percent: int):
+        self.sizes, self.percent = sizes, percent
+        self.widths = np.array([len(x) for x in bits])
+        self.folded = {}
+        for width in np.unique(self.widths):
+            wide = np.flatnonzero(self.widths >= width)
+            self.folded[width] = np.zeros((len(bits), width), dtype=np.uint64)
+            self.folded[width][wide] = [_fold(bits[i], width) for i in wide]
+
+    def close(self, i: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of ``among`` that set ``i`` may link with, and in how much they differ.
+
+        Two bitmaps are compared at the width of the narrower one.
+        """
         # The smaller set can't hold more of the larger one than all of itself.
-        small, large = np.minimum(sizes[i], sizes[j]), np.maximum(sizes[i], sizes[j])
-        j = j[100 * small >= percent * large]
-        for width in folded:
-            at = j[np.minimum(widths[i], widths[j]) == width]
-            if not len(at):
-                continue
-            differ = np.bitwise_count(folded[width][at] ^ folded[width][i]).sum(axis=1, dtype=np.int64)
+        small = np.minimum(self.sizes[i], self.sizes[among])
+        large = np.maximum(self.sizes[i], self.sizes[among])
+        among = among[100 * small >= self.percent * large]
+        found, differences = [among[:0]], [among[:0]]
+        for width, bits in self.folded.items():
+            at = among[np.minimum(self.widths[i], self.widths[among]) == width]
+            differ = np.bitwise_count(bits[at] ^ bits[i]).sum(axis=1, dtype=np.int64)
             # 100 * common >= percent * union, where total = common + union
             # and the sets differ in union - common shingles
-            total = sizes[i] + sizes[at]
-            fits = 100 * (total - differ) >= percent * (total + differ)
-            for k in np.flatnonzero(fits):
-                yield int(differ[k]), i, int(at[k])
-
-
-def _needed(pairs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """The pairs that hold together all that ``pairs`` does, closest first."""
-    parent: dict[int, int] = {}
-
-    def root(x: int) -> int:
-        while parent.setdefault(x, x) != x:
-            parent[x] = x = parent[parent[x]]
-        return x
-
-    for _, i, j in sorted(pairs):
-        if (a := root(i)) != (b := root(j)):
-            parent[a] = b
-            yield i, j
+            total = self.sizes[i] + self.sizes[at]
+            fits = 100 * (total - differ) >= self.percent * (total + differ)
+            found.append(at[fits])
+            differences.append(differ[fits])
+        return np.concatenate(found), np.concatenate(differences)
+
+    def forest(self) -> Iterator[tuple[int, int]]:
+        """Close pairs that hold together all sets that close pairs do.
+
+        The tree grows by the closest pair each time, so only one row of
+        differences is in memory, not all close pairs.
+        """
+        far = np.iinfo(np.int64).max
+        nearest = np.full(len(self.sizes), far)
+        inside = np.zeros(len(self.sizes), dtype=np.int64)
+        rest, last = np.arange(1, len(self.sizes)), 0
+        while len(rest):
+            found, differences = self.close(last, rest)
+            nearer = differences < nearest[found]
+            nearest[found[nearer]], inside[found[nearer]] = differences[nearer], last
+            k = int(np.argmin(nearest[rest]))
+            last = int(rest[k])
+            rest = np.delete(rest, k)
+            if nearest[last] < far:
+                yield int(inside[last]), last
+
+    def apart(self, labels: np.ndarray, tiles: np.ndarray) -> Iterator[tuple[int, int]]:
+        """All close pairs of sets with different labels; of two tiles, pairs across."""
+        across = tiles.min() < tiles.max()
+        for i in range(len(labels) - 1):
+            later = np.arange(i + 1, len(labels))
+            wanted = labels[later] != labels[i]
+            if across:
+                wanted &= tiles[later] != tiles[i]
+            for j in self.close(i, later[wanted])[0]:
+                yield i, int(j)
+
+
+#: Pairs that a task gathers before it hands them on.
+PAIRS_AT_ONCE = 1 << 16
 
 
 def _pair_finder(percent: int, apart: bool) -> Callable:
-    """Compares the documents of each key; the rows of a key come in a row.
+    """Compares the documents of each list; the rows of a list come in a row.
 
-    Gives the pairs that each key's documents need to hang together or, if
+    Gives the pairs that each list's documents need to hang together or, if
     ``apart``, all pairs of documents in different components.
     """
 
-    def of_key(rows: list[tuple]) -> Iterator[tuple[int, int]]:
-        rows.sort()
-        own, ids, labels, sizes, bits = zip(*rows, strict=True)
-        left = 0
-        if own[0] != own[-1]:  # two tiles of a long list
-            left = own.index(own[-1])
+    def of_list(rows: list[tuple]) -> Iterator[tuple]:
+        ids, labels, tiles, sizes, bits = zip(*rows, strict=True)
         if apart and len(set(labels)) == 1:
             return
-        pairs = _close_pairs(
-            np.array(sizes), [np.frombuffer(x, dtype=np.uint64) for x in bits], percent, left
-        )
-        pairs = (x for x in pairs if labels[x[1]] != labels[x[2]]) if apart else _needed(list(pairs))
-        for *_, i, j in pairs:
+        group = _Group(np.array(sizes), [np.frombuffer(x, dtype=np.uint64) for x in bits], percent)
+        numbers = np.unique(labels, return_inverse=True)[1]
+        for i, j in group.apart(numbers, np.array(tiles)) if apart else group.forest():
             yield min(ids[i], ids[j]), max(ids[i], ids[j])
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, rows, current = set(), [], None
-
-        def finish() -> None:
-            if len(rows) > 1:
-                found.update(of_key(rows))
-
+    def lists(batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple]]:
+        rows, current = [], None
         for batch in batches:
-            columns = ["own_tile", "doc_id", "component_id", "n_shingles", "parity"]
+            columns = ["doc_id", "component_id", "tile", "n_shingles", "parity"]
             for *key, row in zip(
                 batch["key"], batch["tile_a"], batch["tile_b"],
                 zip(*(batch[c] for c in columns), strict=True), strict=True,
             ):
                 if key != current:
-                    finish()
+                    yield rows
                     rows, current = [], key
                 rows.append(row)
-        finish()
-        yield pd.DataFrame(sorted(found), columns=["a", "b"], dtype="int64")
+        yield rows
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = set()
+        for rows in lists(batches):
+            for pair in of_list(rows) if len(rows) > 1 else ():
+                found.add(pair)
+                if len(found) == PAIRS_AT_ONCE:
+                    yield pd.DataFrame(found, columns=["a", "b"])
+                    found.clear()
+        if found:
+            yield pd.DataFrame(found, columns=["a", "b"])
 
     return find
 
@@ -317,6 +339,10 @@ def _picked(rows: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
     return rows.mapInArrow(pick, rows.schema).drop("slot")
 
 
+def _id_type(table: DataFrame, name: str) -> str:
+    return table.schema[name].dataType.simpleString()
+
+
 def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     """The whole set of each text, by the upper half of the shingles' hashes.
 
@@ -333,7 +359,7 @@ def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
                 [batch.column(0), pa.array(found, pa.binary())], names=["doc_id", "shingles"]
             )
 
-    return texts.mapInArrow(sets, "doc_id long, shingles binary")
+    return texts.mapInArrow(sets, f"doc_id {_id_type(texts, 'doc_id')}, shingles binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -351,7 +377,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return (
         pairs.join(sets.toDF("a", "x"), "a")
         .join(sets.toDF("b", "y"), "b")
-        .mapInPandas(similar, "a long, b long")
+        .mapInPandas(similar, "a {0}, b {0}".format(_id_type(pairs, "a")))
     )
 
 
@@ -373,11 +399,12 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     Rows without a ``doc_id`` link with nothing and have no component. Other
     columns of ``docs`` are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select("doc_id", "text")
+    id_type = _id_type(docs, "doc_id")
     table = frequency_table(docs, width)
     features = docs.mapInArrow(
         _features(width, percent, table),
-        "doc_id long, n_shingles long, set_id binary, keys array<long>, parity binary",
+        f"doc_id {id_type}, n_shingles long, set_id binary, keys array<long>, parity binary",
     ).transform(saved)
 
     linked = features.where("n_shingles > 0 and doc_id is not null")
@@ -402,37 +429,46 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .select("key", "n")
         .transform(saved)
     )
-    tiles = F.ceil(F.col("n") / TILE).cast("int")
+    n_tiles = F.expr(f"cast(ceil(n / {TILE}) as int)")
     postings = (
         _picked(postings, "key", shared)
         .join(shared, "key")
-        .withColumn("own_tile", F.expr(f"cast(pmod(xxhash64(doc_id), ceil(n / {TILE})) as int)"))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .select(
-            "key",
-            "doc_id",
-            "own_tile",
-            F.least("own_tile", "other_tile").alias("tile_a"),
-            F.greatest("own_tile", "other_tile").alias("tile_b"),
-        )
+        .select("key", "doc_id", n_tiles.alias("n_tiles"))
+        .withColumn("tile", F.expr("cast(pmod(xxhash64(doc_id), n_tiles) as int)"))
         .transform(saved)
     )
 
     def pairs(rows: DataFrame, apart: bool) -> DataFrame:
         return (
-            rows.join(firsts.select("doc_id", "n_shingles", "parity"), "doc_id")
+            rows.select("key", "tile_a", "tile_b", "tile", "doc_id", "component_id")
+            .join(firsts.select("doc_id", "n_shingles", "parity"), "doc_id")
             .repartition("key", "tile_a", "tile_b")
             .sortWithinPartitions("key", "tile_a", "tile_b")
-            .mapInPandas(_pair_finder(percent, apart), "a long, b long")
+            .mapInPandas(_pair_finder(percent, apart), f"a {id_type}, b {id_type}")
             .distinct()
             .transform(saved)
         )
 
-    closest = pairs(postings.withColumn("component_id", F.col("doc_id")), False)
-    # Every document that any other may be linked with is in one of these pairs.
-    sets = _shingle_sets(
-        _picked(docs.where("doc_id is not null"), "doc_id", _members(closest)), width
-    ).transform(saved)
+    def labelled(rows: DataFrame, parts: DataFrame) -> DataFrame:
+        return rows.join(parts, rows.doc_id == parts.node, "left").withColumn(
+            "component_id", F.coalesce("component_id", "doc_id")
+        )
+
+    # First, documents meet those of their own tile.
+    alone = {"tile_a": F.col("tile"), "tile_b": F.col("tile")}
+    closest = pairs(postings.withColumns({"component_id": F.col("doc_id"), **alone}), False)
+    sets = _shingle_sets(_picked(docs.where("doc_id is not null"), "doc_id", _members(closest)), width)
+    sets = saved(sets)
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """Links among ``pairs``; documents that had no pair yet get their sets first."""
+        nonlocal sets
+        new = saved(_members(pairs).join(sets, "doc_id", "left_anti").distinct())
+        if not new.isEmpty():
+            texts = _picked(docs.where("doc_id is not null"), "doc_id", new).join(new, "doc_id", "left_semi")
+            sets = sets.union(saved(_shingle_sets(texts, width)))
+        return saved(_verified(pairs, _picked(sets, "doc_id", _members(pairs)), percent))
+
     # One pair per document first; most others then join what is joined already.
     first = closest.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     links = _verified(first, sets, percent).transform(saved)
@@ -445,22 +481,36 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .select("a", "b")
         .transform(saved)
     )
-    links = links.union(_verified(rest, _picked(sets, "doc_id", _members(rest)), percent)).transform(saved)
+    links = links.union(verified(rest))
     parts = components(links)
-    near = postings.join(_members(closest).distinct(), "doc_id", "left_semi")
-    labelled = near.join(parts, near.doc_id == parts.node, "left").withColumn(
-        "component_id", F.coalesce("component_id", "doc_id")
-    )
-    lists = ["key", "tile_a", "tile_b"]
-    split = (
-        labelled.groupBy(lists)
+
+    # Then the tiles of a long list are joined through one document of each component.
+    long_lists = postings.where("n_tiles > 1")
+    if not long_lists.isEmpty():
+        speakers = labelled(long_lists, parts).groupBy("key", "component_id").agg(
+            F.min("doc_id").alias("doc_id"), F.first("n_tiles").alias("n_tiles")
+        )
+        speakers = speakers.withColumn("tile", F.expr("cast(pmod(xxhash64(doc_id, 1), n_tiles) as int)"))
+        links = links.union(verified(pairs(speakers.withColumns(alone), False)))
+        parts = components(links)
+
+    # What still holds different components is compared in full, tile by tile. In a
+    # short list, only documents with a close pair can have another.
+    paired = postings.where("n_tiles = 1").join(_members(closest).distinct(), "doc_id", "left_semi")
+    near = saved(labelled(paired.unionByName(long_lists), parts))
+    both = (
+        near.groupBy("key", "tile", "n_tiles")
         .agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
+        .groupBy("key", F.least("tile", "other").alias("tile_a"), F.greatest("tile", "other").alias("tile_b"))
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
         .where("low < high")
+        .withColumn("tile", F.explode(F.array_distinct(F.array("tile_a", "tile_b"))))
+        .drop("low", "high")
     )
-    others = pairs(labelled.join(split, lists, "left_semi"), True)
+    others = pairs(near.join(both, ["key", "tile"]), True)
     others = others.join(closest, ["a", "b"], "left_anti").transform(saved)
-    more = _verified(others, _picked(sets, "doc_id", _members(others)), percent)
-    parts = components(links.union(more))
+    parts = components(links.union(verified(others)))
 
     members = classes.join(parts, classes.class_id == parts.node, "left").select(
         "set_id", F.coalesce("component_id", "class_id").alias("component_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -81,6 +82,24 @@ def test_similar_sets_share_a_key_however_frequent_their_shingles(percent):
                     assert len(np.intersect1d(*keys))
 
 
+def test_many_near_copies_with_one_key_take_little_memory():
+    """4,096 sets that are all close have 8 million close pairs; a forest of 4,095 is enough."""
+    rng = np.random.default_rng(3)
+    common = rng.integers(0, 2**63, 100, dtype=np.uint64)
+    sets = [np.append(common, rng.integers(0, 2**63, 3, dtype=np.uint64)) for _ in range(4096)]
+    sizes, bits = np.array([len(x) for x in sets]), [op.parity_bits(x, 80) for x in sets]
+    tracemalloc.start()
+    pairs = list(op._Group(sizes, bits, 80).forest())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(pairs) == 4095 and peak < 20e6
+
+
+def test_text_ids(spark):
+    docs = spark.createDataFrame([("b", "x y z"), ("a", "X y z"), ("c", None)], "doc_id string, text string")
+    assert sorted(map(tuple, op.near_copies(docs).collect())) == [("a", 1, "a"), ("b", 1, "a"), ("c", 0, "c")]
+
+
 def test_repeated_rows_missing_ids_and_extra_columns(spark):
     rows = [(1, "a b c d", "x"), (1, "a b c d", "x"), (None, "a b c d", "y"), (7, "A b c d", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")

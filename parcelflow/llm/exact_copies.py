@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelflow.llm.saving import saved
 from parcelflow.llm.textarrays import SLICE_BYTES, byte_values, flat_text, slices
-from parcelflow.session import checkpoint_root
 
 #: No chunk but a text's last is shorter, and none is longer.
 MIN_CHUNK, MAX_CHUNK = 1 << 10, 1 << 16
@@ -133,16 +133,16 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     Raises an error if two different chunks ever share an identifier.
     """
     docs = docs.select("doc_id", "text")
-    checkpoint_root(docs.sparkSession)
     if ambiguous_chunks(docs).count():
         raise ValueError("two different chunks have the same SHA-256 digest")
-    recipes = docs.mapInArrow(
+    recipes = saved(docs.mapInArrow(
         _recipes, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
         "recipe binary, text_sha256 string"
-    ).checkpoint()
-    groups = recipes.groupBy("recipe").agg(
+    ))
+    # Saved, so that Spark can split the join of a text with very many copies.
+    groups = saved(recipes.groupBy("recipe").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
-    )
+    ))
     return recipes.join(groups, "recipe").select(
         "doc_id",
         "keep_id",

@@ -31,7 +31,12 @@ _FOLDED[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _FOLDED[ord("A") : ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 _FOLDED[128:] = np.arange(128, 256)
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a letter of any script is in ``text``; numerals such as a half aren't."""
+    return any(m[0].isalpha() for m in _WORD_CHARACTER.finditer(text))
 
 
 def buckets(data: np.ndarray) -> np.ndarray:
@@ -169,6 +174,26 @@ def train(
     return LanguageModel(languages, table, bias, float(temperature), threshold)
 
 
+def _verdicts(column: pa.Array, model: LanguageModel | None) -> tuple[list, list, list]:
+    """Language, score and acceptance of each text of ``column``."""
+    languages, scores, accepted = [], [], []
+    for a, b in slices(column):
+        part = column.slice(a, b - a)
+        data, offsets = flat_text(part)
+        for i, text in enumerate(part):
+            if model is None or not has_letter(text.as_py() or ""):
+                languages.append(UNKNOWN)
+                scores.append(0.0)
+                accepted.append(False)
+                continue
+            chances = model.scores(data[offsets[i] : offsets[i + 1]])
+            best = int(chances.argmax())
+            languages.append(model.languages[best])
+            scores.append(min(float(chances[best]), 1.0))
+            accepted.append(scores[-1] >= model.threshold)
+    return languages, scores, accepted
+
+
 def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """The language of each whole text: ``doc_id, lang_pred, score, accepted``.
 
@@ -181,21 +206,7 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages, scores, accepted = [], [], []
-            for a, b in slices(batch.column(1)):
-                column = batch.column(1).slice(a, b - a)
-                data, offsets = flat_text(column)
-                for i, text in enumerate(column):
-                    if model is None or not _LETTER.search(text.as_py() or ""):
-                        languages.append(UNKNOWN)
-                        scores.append(0.0)
-                        accepted.append(False)
-                        continue
-                    chances = model.scores(data[offsets[i] : offsets[i + 1]])
-                    best = int(chances.argmax())
-                    languages.append(model.languages[best])
-                    scores.append(min(float(chances[best]), 1.0))
-                    accepted.append(scores[-1] >= model.threshold)
+            languages, scores, accepted = _verdicts(batch.column(1), model)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64()),
                  pa.array(accepted, pa.bool_())],
@@ -205,3 +216,14 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     docs = docs.select("doc_id", "text")
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(score, f"doc_id {key}, lang_pred string, score double, accepted boolean")
+
+
+def keep_accepted(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose language the model accepts."""
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_verdicts(batch.column(at), model)[2], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -33,7 +33,7 @@ def test_unseen_texts_are_recognised(spark):
 
 def test_texts_without_letters_are_unknown(spark):
     docs = spark.createDataFrame(
-        [(1, None), (2, ""), (3, "123 _ !?"), (4, "k"), (None, "karomi " * 30_000)], "doc_id long, text string"
+        [(1, None), (2, ""), (3, "123 _ ½² !?"), (4, "½k"), (None, "karomi " * 30_000)], "doc_id long, text string"
     )
     model = op.train(spark.createDataFrame(texts(3, 100), "doc_id long, text string, lang string"))
     found = {r.doc_id: r for r in op.predict(docs, model).collect()}
@@ -42,6 +42,14 @@ def test_texts_without_letters_are_unknown(spark):
     assert op.predict(docs.where("false"), model).count() == 0
 
 
+def test_only_accepted_rows_stay(spark):
+    schema = "doc_id long, text string, lang string"
+    model = op.train(spark.createDataFrame(texts(5, 200), schema))
+    docs = spark.createDataFrame([(None, "123", "x"), (1, "karomi " * 30, None), (1, None, "y")], schema)
+    assert [tuple(r) for r in op.keep_accepted(docs, model).collect()] == [(1, "karomi " * 30, None)]
+    assert op.keep_accepted(docs, None).count() == 0
+
+
 def test_without_labels_nothing_is_recognised(spark):
     docs = spark.createDataFrame([(1, "word", None)], "doc_id long, text string, lang string")
     assert op.train(docs) is None

@@ -3,8 +3,8 @@
 Every job takes ``(spark, folder)``, where ``folder`` holds ``documents.parquet``
 (doc_id, text, lang, source) or ``pages.parquet`` (page_id, url, html), and
 returns its result in the columns that reports on the corpus use. Jobs that
-count tokens read the vocabulary file ``byte_bpe_50k.tiktoken`` in the folder
-that the environment variable ``TOKENIZER_DIR`` names.
+count tokens read the vocabulary files ``byte_bpe_50k.tiktoken`` and ``.json`` in
+the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from parcelflow.llm import (
     source_divergence,
     url_filters,
 )
-from parcelflow.llm.tokens import read_ranks, token_counter
+from parcelflow.llm.tokens import read_added_tokens, read_ranks, token_counter
 
 SEQUENCE_LENGTH = 2048
 
@@ -47,8 +47,9 @@ URL_RULES = [
 ]
 
 
-def vocabulary() -> dict[bytes, int]:
-    return read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+def vocabulary() -> dict[bytes | str, int]:
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return read_ranks(f"{path}.tiktoken") | read_added_tokens(f"{path}.json")
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,7 +34,7 @@ END_OF_DOCUMENT = 0
 Packing = list[list[int]]  # the pieces of each sequence
 
 
-def pieces(docs: DataFrame, ranks: dict[bytes, int], length: int) -> DataFrame:
+def pieces(docs: DataFrame, ranks: dict[bytes | str, int], length: int) -> DataFrame:
     """Each document's ids, cut into pieces of at most ``length``.
 
     Columns ``doc_id, piece, start, length, ids_crc32``. A document has the ids
@@ -162,7 +162,7 @@ def _from_bytes(data: bytes) -> Packing:
 
 
 def pack(
-    docs: DataFrame, ranks: dict[bytes, int], length: int = 2048, islands: int = 2, epochs: int = 2
+    docs: DataFrame, ranks: dict[bytes | str, int], length: int = 2048, islands: int = 2, epochs: int = 2
 ) -> DataFrame:
     """Place every document in sequences of ``length`` ids: one row per piece.
 

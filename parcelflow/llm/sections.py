@@ -56,7 +56,7 @@ def attribute(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -> tu
 
 
 def section_tokens(
-    docs: DataFrame, ranks: dict[bytes, int], border: str = LINE, rule: str = "first"
+    docs: DataFrame, ranks: dict[bytes | str, int], border: str = LINE, rule: str = "first"
 ) -> DataFrame:
     """One row per section of each whole text, in any order.
 

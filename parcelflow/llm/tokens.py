@@ -1,13 +1,14 @@
 """Byte-level BPE encoding inside Spark tasks.
 
-A vocabulary is a file of ranks, one ``<base64 bytes> <id>`` per line. It is
-read once where the job starts and travels to the tasks with their code, so
-worker machines need no copy of the file.
+A vocabulary is a file of ranks, one ``<base64 bytes> <id>`` per line, and a JSON
+file that names the tokens added to it. Both are read once where the job starts
+and travel to the tasks with their code, so worker machines need no copy.
 """
 
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,24 +31,35 @@ def read_ranks(path: str) -> dict[bytes, int]:
         }
 
 
+def read_added_tokens(path: str) -> dict[str, int]:
+    """Tokens that stand for a whole string, from the tokenizer's JSON file."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 class Encoder:
-    """Encodes texts; the strings of special tokens count as ordinary text."""
+    """Encodes texts by a vocabulary of bytes and added strings.
+
+    An added token is one id wherever its string stands in a text.
+    """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes | str, int]):
         self.encoding = tiktoken.Encoding(
-            "bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            "bytes", pat_str=SPLIT_PATTERN,
+            mergeable_ranks={k: v for k, v in ranks.items() if isinstance(k, bytes)},
+            special_tokens={k: v for k, v in ranks.items() if isinstance(k, str)},
         )
         #: How many bytes each id stands for.
         self.width = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
         for token, rank in ranks.items():
-            self.width[rank] = len(token)
+            self.width[rank] = len(token.encode() if isinstance(token, str) else token)
 
     def ids(self, text: str | None) -> np.ndarray:
         """The ids of one whole text; none for a null or empty one."""
-        return np.array(self.encoding.encode_ordinary(text or ""), dtype="<u4")
+        return np.array(self.encoding.encode(text or "", allowed_special="all"), dtype="<u4")
 
 
-def token_counter(ranks: dict[bytes, int]) -> Callable[[str], Column]:
+def token_counter(ranks: dict[bytes | str, int]) -> Callable[[str], Column]:
     """A function of a text column that gives each text's number of ids."""
 
     @F.pandas_udf("long")

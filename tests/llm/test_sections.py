@@ -9,7 +9,8 @@ import pytest
 from parcelflow.llm import sections as op
 from parcelflow.llm.jobs import vocabulary
 
-TEXTS = [None, "", "\n", "one\ntwo  \n\n three é", "日本語のテキスト\nmore\n", " lead", "a b " * 20_000]
+TEXTS = [None, "", "\n", "one\ntwo  \n\n three é", "日本語のテキスト\nmore\n", " lead", "a b " * 20_000,
+         "a <|endoftext|> b\n<|endoftext|>"]
 
 
 @pytest.mark.parametrize("rule", op.RULES)

@@ -16,9 +16,7 @@ from parcelflow.session import run_folder
 
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which the language model recognises no language."""
-    verdicts = language.predict(docs, language.train(docs))
-    rejected = verdicts.where("not accepted").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    return language.keep_accepted(docs, language.train(docs))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

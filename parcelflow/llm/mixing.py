@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.session import run_folder
@@ -113,6 +114,14 @@ def _place(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64("key", "epoch", F.lit(seed)), 1)
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], *names: str) -> DataFrame:
+    """A table of ``leaf`` and whole numbers, made without a Python task."""
+    schema = pa.schema([("leaf", pa.list_(pa.string())), *((name, pa.int64()) for name in names)])
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+    )
+
+
 def fill_fronts(rows: DataFrame, fronts: Mapping[tuple[str, ...], Front], seed: int) -> None:
     """Cut from each leaf's order what its room holds.
 
@@ -127,10 +136,10 @@ def fill_fronts(rows: DataFrame, fronts: Mapping[tuple[str, ...], Front], seed:
         if not now:
             return
         after = {name: f.cuts[-1][1] if f.cuts else -1 for name, f in now.items()}
-        plan = spark.createDataFrame(
-            [(list(name), f.epoch, after[name], f.room) for name, f in now.items()],
-            "leaf array<string>, epoch int, after long, room long",
-        )
+        plan = _small_table(
+            spark, [(list(name), f.epoch, after[name], f.room) for name, f in now.items()],
+            "epoch", "after", "room",
+        ).withColumn("epoch", F.col("epoch").cast("int"))
         fitting = (
             rows.select("leaf", "tokens", "key").join(F.broadcast(plan), "leaf")
             .withColumn("place", _place(seed))
@@ -155,7 +164,7 @@ def fill_fronts(rows: DataFrame, fronts: Mapping[tuple[str, ...], Front], seed:
         last = [(r.leaf, r.slot, r.before) for r in slots if r.slot is not None]
         ends = {}
         if last:
-            last = spark.createDataFrame(last, "leaf array<string>, slot long, before long")
+            last = _small_table(spark, last, "slot", "before")
             upto = "before + sum(tokens) over (partition by leaf order by place)"
             ends = {
                 tuple(r.leaf): r
@@ -241,7 +250,9 @@ def mix(
     plan = [
         (list(name), epoch, -1, None, None) for name, f in fronts.items() for epoch in range(f.epoch)
     ] + [(list(name), f.epoch, *cut) for name, f in fronts.items() for cut in f.cuts]
-    plan = spark.createDataFrame(plan, "leaf array<string>, epoch int, after long, end long, longest long")
+    plan = _small_table(spark, plan, "epoch", "after", "end", "longest").withColumn(
+        "epoch", F.col("epoch").cast("int")
+    )
     # The plan has a few rows per leaf, as many as the driver holds anyway, so the
     # large leaves stay where they are.
     return (

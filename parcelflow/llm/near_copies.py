@@ -314,12 +314,17 @@ def _features(width: int, percent: int, table: np.ndarray) -> Callable:
     return features
 
 
-def _picked(rows: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
+def _picked(
+    rows: DataFrame, name: str, wanted: DataFrame, then: Callable | None = None, schema: str = ""
+) -> DataFrame:
     """``rows`` without most of those whose ``name`` isn't in ``wanted``.
 
     Both are dealt into FILTER_SLOTS slots by a hash, and rows in slots without
     a wanted value go. That table has one fixed size, however many values there
     are. It spares the shuffle before a join; it doesn't replace the join.
+
+    ``then`` turns the remaining rows into others of ``schema`` in the same
+    Python task, as each further one would be a process of its own.
     """
     slot, part = F.pmod(F.xxhash64(name), F.lit(FILTER_SLOTS)), FILTER_SLOTS // FILTER_PARTS
     used = np.zeros((FILTER_PARTS, part // 8), dtype=np.uint8)
@@ -336,6 +341,8 @@ def _picked(rows: DataFrame, name: str, wanted: DataFrame) -> DataFrame:
             yield batch.filter(pa.array((used[slots >> 3] >> (slots & 7) & 1).astype(bool)))
 
     rows = rows.withColumn("slot", slot)
+    if then:
+        return rows.mapInArrow(lambda batches: then(pick(batches)), schema)
     return rows.mapInArrow(pick, rows.schema).drop("slot")
 
 
@@ -343,8 +350,8 @@ def _id_type(table: DataFrame, name: str) -> str:
     return table.schema[name].dataType.simpleString()
 
 
-def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """The whole set of each text, by the upper half of the shingles' hashes.
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The whole sets of the ``wanted`` texts, by the upper half of the shingles' hashes.
 
     32 bits are enough to tell the shingles of two texts apart.
     """
@@ -359,7 +366,8 @@ def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
                 [batch.column(0), pa.array(found, pa.binary())], names=["doc_id", "shingles"]
             )
 
-    return texts.mapInArrow(sets, f"doc_id {_id_type(texts, 'doc_id')}, shingles binary")
+    schema = f"doc_id {_id_type(docs, 'doc_id')}, shingles binary"
+    return saved(_picked(docs.where("doc_id is not null"), "doc_id", wanted, sets, schema))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -457,17 +465,15 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     # First, documents meet those of their own tile.
     alone = {"tile_a": F.col("tile"), "tile_b": F.col("tile")}
     closest = pairs(postings.withColumns({"component_id": F.col("doc_id"), **alone}), False)
-    sets = _shingle_sets(_picked(docs.where("doc_id is not null"), "doc_id", _members(closest)), width)
-    sets = saved(sets)
+    sets = _shingle_sets(docs, _members(closest), width)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Links among ``pairs``; documents that had no pair yet get their sets first."""
         nonlocal sets
         new = saved(_members(pairs).join(sets, "doc_id", "left_anti").distinct())
         if not new.isEmpty():
-            texts = _picked(docs.where("doc_id is not null"), "doc_id", new).join(new, "doc_id", "left_semi")
-            sets = sets.union(saved(_shingle_sets(texts, width)))
-        return saved(_verified(pairs, _picked(sets, "doc_id", _members(pairs)), percent))
+            sets = sets.union(_shingle_sets(docs, new, width))
+        return saved(_verified(pairs, saved(_picked(sets, "doc_id", _members(pairs))), percent))
 
     # One pair per document first; most others then join what is joined already.
     first = closest.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")

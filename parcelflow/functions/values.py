@@ -38,11 +38,13 @@ def finite(c: Column) -> Column:
 def parse_decimal(c: Column | str) -> Column:
     """Finite decimal number with optional sign and '.' fraction, as double.
 
-    'nan', 'inf', '12,5', '1e3', '7kg', ' 7' and numbers beyond the range of
-    doubles read as null.
+    White space is allowed around it. 'nan', 'inf', '12,5', '1e3', '7kg' and
+    numbers beyond the range of doubles read as null.
     """
     c = col_of(c)
-    return F.when(c.rlike(f"\\A{DECIMAL_PATTERN}\\z"), finite(c.try_cast("double")))
+    return F.when(
+        c.rlike(f"\\A{_WS}*{DECIMAL_PATTERN}{_WS}*\\z"), finite(strip_ws(c).try_cast("double"))
+    )
 
 
 def parse_date(c: Column | str) -> Column:

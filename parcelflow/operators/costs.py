@@ -19,11 +19,13 @@ my; r2 is null when sy is 0. MLlib's iterative solver gives the same numbers.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.operators.routes import ROUTE_DAY
-from parcelflow.session import bounded_broadcast
+from parcelflow.session import bounded_broadcast, saved_rows
 
 REG_PARAM = 0.3
 L1_RATIO = 0.8
@@ -202,3 +204,30 @@ def fit_history(
         (F.size("steps") - 1).alias("total_iterations"),
         F.posexplode("steps").alias("iteration", "objective"),
     )
+
+
+def fit_drivers(rows: DataFrame, features: list[str], y: str = "total_cost") -> DataFrame:
+    """One elastic-net model of ``y`` on all ``features``, one row per feature.
+
+    Columns: feature, effect (the coefficient times the feature's deviation),
+    coefficient, intercept and n, the latter two alike in all rows. A feature
+    that never varies has no effect, and none has if ``y`` never varies. Without
+    rows there is no output. Spark adds up the moments; the driver sees only them.
+    """
+    spark = rows.sparkSession
+    rows = saved_rows(rows.select(*(F.col(c).cast("double").alias(c) for c in (*features, y))))
+    measures = [f(c).alias(f"{name}_{c}") for c in (*features, y)
+                for name, f in (("mean", F.avg), ("sd", F.stddev_pop), ("low", F.min), ("high", F.max))]
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), *measures).first()
+    varying = [c for c in features if stats.n and stats[f"low_{c}"] < stats[f"high_{c}"]]
+    coefficients = dict.fromkeys(features, 0.0)
+    if varying and stats[f"low_{y}"] < stats[f"high_{y}"]:
+        model = LinearRegression(
+            featuresCol="features", labelCol=y, regParam=REG_PARAM, elasticNetParam=L1_RATIO, solver="normal"
+        ).fit(VectorAssembler(inputCols=varying, outputCol="features").transform(rows))
+        coefficients |= dict(zip(varying, map(float, model.coefficients), strict=True))
+    intercept = stats.n and stats[f"mean_{y}"] - sum(b * stats[f"mean_{c}"] for c, b in coefficients.items())
+    return spark.createDataFrame(
+        [(c, b * stats[f"sd_{c}"], b, intercept, stats.n) for c, b in coefficients.items() if stats.n],
+        "feature string, effect double, coefficient double, intercept double, n long",
+    )

@@ -92,6 +92,23 @@ def cost_model_for_vehicle_diagnostics(
     return costs.residuals(rows, models).drop("vehicle_type", "rmse")
 
 
+def route_cost_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How weight, parcels, stops, distance and time drive a route-day's cost.
+
+    One elastic-net model over all five. ``effect`` is the change in cost for one
+    standard deviation of the feature, ``coefficient`` that for one unit.
+    """
+    stops = sl.typed_stops(
+        tables.stop_log(spark, folder),
+        ("route", "stop_date", "zone_id", "parcels", "customers", "vehicle_type", "weight"),
+        where=F.col("route").isNotNull() & F.col("stop_date").isNotNull(),
+    )
+    days = routes.route_day_stop_profile(stops).select(*routes.ROUTE_DAY, "weight", "parcels", "n_stops")
+    summary = route_summary_ingest(tables.route_summary(spark, folder)).drop("total_weight")
+    rows = summary.join(days, list(routes.ROUTE_DAY)).na.drop("any")
+    return costs.fit_drivers(rows, ["weight", "parcels", "n_stops", "total_distance", "total_time"])
+
+
 def cost_fit_line(spark: SparkSession, folder: str) -> DataFrame:
     """Ends of every type's fitted line over its observed weight range."""
     return costs.fit_line(_models(spark, folder))

@@ -69,9 +69,9 @@ def weekday_zone_line():
 
 
 def write_weekday_zone_totals(spark: SparkSession, folder: str, out: str) -> None:
-    """Tuple-formatted totals sorted by their quoted key text."""
+    """Tuple-formatted totals sorted by their key text."""
     keyed = routes.weekday_zone_key(stops.weekday_zone_totals(spark, folder))
-    sinks.write_lines(keyed, weekday_zone_line(), out, order=[F.format_string("'%s'", F.col("key"))])
+    sinks.write_lines(keyed, weekday_zone_line(), out, order=[F.col("key")])
 
 
 def write_export_keyed_summary(spark: SparkSession, folder: str, out: str) -> None:

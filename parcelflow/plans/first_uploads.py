@@ -20,7 +20,7 @@ from parcelflow.operators.summary import (
 )
 from parcelflow.plans.sql_views import STOPS_CTE, SUMMARY_CTE, WS, fit_sql, strip_sql
 from parcelflow.plans.stops import duplicate_uploads
-from parcelflow.session import checkpoint_root
+from parcelflow.session import bounded_broadcast, checkpoint_root, saved_rows
 from parcelflow.sources import tables
 
 #: Tenths of the training rows, earliest first, that validated models are fitted to.
@@ -101,9 +101,9 @@ def weight_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _merged_types(spark: SparkSession, folder: str) -> DataFrame:
+def _merged_types(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Complete stops of first uploads, with one spelling for each vehicle type."""
-    stops = sl.complete_stops(tables.stop_log(spark, folder))
+    stops = sl.complete_stops(tables.stop_log(spark, folder), keep=keep)
     return (
         _first_uploads(spark, folder, stops)
         .withColumn("vehicle_type", F.lower(strip_ws("vehicle_type")))
@@ -155,6 +155,44 @@ def validated_cost_models(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def cheapest_vehicle_by_route_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The vehicle type that would carry each route-day's weight at the lowest cost.
+
+    ``own_cost`` is the modelled cost for the type of the route-day's first stop,
+    ``best_cost`` the lowest among the types that have carried such a weight on a
+    priced route-day. Equal costs go to the first type by name. Both are null
+    where no model applies.
+    """
+    order = F.struct("received_at", "line_id", "stop_pos")
+    by_type = saved_rows(
+        _merged_types(spark, folder, keep=("received_at",))
+        .groupBy("vehicle_type", *routes.ROUTE_DAY)
+        .agg(F.sum("weight").alias("weight"), F.min(order).alias("first_stop"))
+    )
+    training = costs.training_set(by_type, summary_costs(tables.route_summary(spark, folder)))
+    models = costs.fit_by_group(training, "vehicle_type").select(
+        F.struct("vehicle_type", "slope", "intercept", F.round("x_min", 3).alias("least"),
+                 F.round("x_max", 3).alias("most")).alias("model")
+    )
+    models = bounded_broadcast(models, costs.MAX_BROADCAST_MODELS)
+    days = by_type.groupBy(*routes.ROUTE_DAY).agg(
+        F.min_by("vehicle_type", "first_stop").alias("vehicle_type"), F.sum("weight").alias("weight")
+    )
+    cost = F.col("model.intercept") + F.col("model.slope") * F.col("weight")
+    own = F.col("model.vehicle_type") == F.col("vehicle_type")
+    fits = F.round("weight", 3).between(F.col("model.least"), F.col("model.most"))
+    best = F.min(F.when(fits, F.struct(cost.alias("cost"), F.col("model.vehicle_type").alias("type"))))
+    return (
+        days.join(models, own | fits, "left")
+        .groupBy(*routes.ROUTE_DAY, "vehicle_type", "weight")
+        .agg(F.max(F.when(own, cost)).alias("own_cost"), best.alias("best"))
+        .select(
+            *routes.ROUTE_DAY, "vehicle_type", "weight", "own_cost",
+            F.col("best.type").alias("best_type"), F.col("best.cost").alias("best_cost"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) for the jobs above; see parcelflow.plans.sql_views.
 
 _REPEATS = f"""repeats AS (
@@ -229,3 +267,30 @@ SELECT m.vehicle_type, (SELECT last_fit_date FROM last_day) AS last_fit_date,
 FROM ({fit_sql('fitted')}) m JOIN means USING (vehicle_type)
 LEFT JOIN tested t ON t.vehicle_type = m.vehicle_type
 GROUP BY m.vehicle_type"""
+
+CHEAPEST_VEHICLE_BY_ROUTE_DAY_SQL = f"""WITH {STOPS_CTE}, {SUMMARY_CTE}, {_REPEATS},
+cleaned AS (
+  SELECT * REPLACE (lower({strip_sql('vehicle_type')}) AS vehicle_type)
+  FROM complete ANTI JOIN repeats USING (line_id) WHERE {strip_sql('vehicle_type')} <> ''
+),
+training AS (
+  SELECT vehicle_type, weight, total_cost
+  FROM (SELECT vehicle_type, route, stop_date, sum(weight) AS weight FROM cleaned GROUP BY ALL)
+  JOIN costs USING (route, stop_date) WHERE total_cost IS NOT NULL
+),
+models AS ({fit_sql('training')}),
+days AS (
+  SELECT route, stop_date, arg_min(vehicle_type, (received_at, line_id, stop_pos)) AS vehicle_type,
+         sum(weight) AS weight
+  FROM cleaned GROUP BY route, stop_date
+),
+offers AS (
+  SELECT d.route, d.stop_date, m.vehicle_type AS best_type, m.intercept + m.slope * d.weight AS best_cost
+  FROM days d JOIN models m ON round(d.weight, 3) BETWEEN round(m.x_min, 3) AND round(m.x_max, 3)
+  QUALIFY row_number() OVER (PARTITION BY d.route, d.stop_date
+                             ORDER BY m.intercept + m.slope * d.weight, m.vehicle_type) = 1
+)
+SELECT d.route, d.stop_date, d.vehicle_type, d.weight, m.intercept + m.slope * d.weight AS own_cost,
+       best_type, best_cost
+FROM days d LEFT JOIN models m USING (vehicle_type) LEFT JOIN offers o
+  ON o.route = d.route AND o.stop_date = d.stop_date"""

@@ -36,6 +36,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def saved_rows(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder, for jobs that need it more than once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Materialise a small result and mark it for broadcast if it is small.
 

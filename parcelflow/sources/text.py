@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions.text import pair_key, pair_value, strip_ws
+from parcelflow.operators.ordering import with_positions
 
 SUMMARY_COLUMNS = (
     "route",
@@ -33,6 +34,9 @@ SUMMARY_HEADER = {
     "M": "m",
 }
 
+#: Bits of a line's id that hold its place in the file; the others number the file.
+LINE_BITS = 38
+
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files under ``path``.
@@ -61,6 +65,42 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def numbered_lines(spark: SparkSession, paths: str | list[str], registry: str) -> DataFrame:
+    """Lines of a growing folder of text files, with ids that stay.
+
+    Columns: source_file, line_no (from 1 in each file), value, line_id. An id is
+    the number of its file and that of the line. ``registry`` is a folder of the
+    file numbers given so far: files that it doesn't list yet get the next ones
+    and are added, whatever their names. However a file is split for reading, its
+    lines are counted in order. Loads that share a registry must not overlap.
+    """
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        "value",
+    )
+    blocks = (
+        lines.groupBy("source_file", "block")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("first"))
+        .withColumn("before", F.expr("sum(n) over (partition by source_file order by block) - n"))
+    )
+    schema = "source_file string, file_no long"
+    spark.createDataFrame([], schema).write.mode("append").parquet(registry)
+    known = spark.read.schema(schema).parquet(registry)
+    last = known.agg(F.coalesce(F.max("file_no"), F.lit(-1))).first()[0]
+    new = with_positions(
+        blocks.select("source_file").distinct().join(known, "source_file", "left_anti"), [F.col("source_file")]
+    )
+    new.select("source_file", (F.col("position") + last).alias("file_no")).write.mode("append").parquet(registry)
+    numbered = blocks.join(spark.read.schema(schema).parquet(registry), "source_file")
+    line_no = F.col("before") + F.col("row") - F.col("first") + 1
+    return lines.join(numbered, ["source_file", "block"]).select(
+        "source_file", line_no.alias("line_no"), "value",
+        (F.shiftleft("file_no", LINE_BITS) + line_no).alias("line_id"),
+    )
+
+
 def scan_pairs(spark: SparkSession, path: str) -> DataFrame:
     """key, value from 'key<TAB>value' text files, without CSV quoting rules.
 

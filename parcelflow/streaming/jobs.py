@@ -11,8 +11,8 @@ job keeps state in memory and lines count however late they arrive.
 
 A line delivered again under the same line_id adds nothing. Copies are identical
 rows, so they share the day of received_at; ``<out>/seen`` lists the line ids of
-each batch by that day, and a batch is held against the earlier batches' lists of
-its own days only.
+each batch in order of that day, and a batch is held against the earlier batches'
+lists between its own first and last day only.
 """
 
 from __future__ import annotations
@@ -53,8 +53,12 @@ def unseen_lines(lines: DataFrame, batch_id: int, seen: str) -> DataFrame:
     lines = lines.withColumn("day", day).dropDuplicates(["line_id"])
     if batch_id == 0:
         return lines
-    earlier = lines.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen)
-    return lines.join(earlier.where(F.col("batch") < batch_id), ["day", "line_id"], "left_anti")
+    # Plain values, so that the scan skips the parts of the lists with other days.
+    first, last = lines.agg(F.min("day"), F.max("day")).first()
+    earlier = lines.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen).where(
+        (F.col("batch") < batch_id) & F.col("day").between(F.lit(first), F.lit(last))
+    )
+    return lines.join(earlier, ["day", "line_id"], "left_anti")
 
 
 def run(stream: DataFrame, reports: dict[str, Report], out: str, checkpoint: str, once: bool) -> None:
@@ -70,8 +74,8 @@ def run(stream: DataFrame, reports: dict[str, Report], out: str, checkpoint: str
         for name, report in reports.items():
             report(lines).write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
         if once:
-            seen = lines.select("line_id", "day").write.mode("overwrite").partitionBy("day")
-            seen.parquet(f"{out}/seen/batch={batch_id}")
+            seen = lines.select("line_id", "day").orderBy("day")
+            seen.write.mode("overwrite").parquet(f"{out}/seen/batch={batch_id}")
         lines.unpersist()
 
     query = (

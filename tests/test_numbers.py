@@ -11,8 +11,8 @@ HUGE = "9" * 400  # made up: no double is as large
 
 
 def test_decimals_beyond_the_range_of_doubles_are_null(spark):
-    rows = spark.createDataFrame([(HUGE,), ("-" + HUGE,), (" 7",), ("7.50",)], "x string")
-    assert [r[0] for r in rows.select(parse_decimal("x")).collect()] == [None, None, None, 7.5]
+    rows = spark.createDataFrame([(HUGE,), ("-" + HUGE,), (" 7 ",), ("7.50",), ("7 5",)], "x string")
+    assert [r[0] for r in rows.select(parse_decimal("x")).collect()] == [None, None, 7.0, 7.5, None]
     columns = ["route", "stop_date", "total_cost", "total_weight", "total_distance", "total_time", "m"]
     line = spark.createDataFrame([("1", "2023-05-04", HUGE, " 3.5 ", None, None, None)], ", ".join(f"{c} string" for c in columns))
     typed = line.select(*[summary.typed_value(c).alias(c) for c in columns[:4]]).first()

@@ -82,7 +82,7 @@ def test_weekday_zone_lines(spark, folder, scratch):
     lines = _lines(out)
     rows = stops.weekday_zone_totals(spark, folder).collect()
     expected = sorted(
-        (f"'{r.weekday}_{r.zone_id}'", f"('{r.weekday}_{r.zone_id}', ({r.parcels}, {r.customers}))")
+        (f"{r.weekday}_{r.zone_id}", f"('{r.weekday}_{r.zone_id}', ({r.parcels}, {r.customers}))")
         for r in rows
     )
     assert lines == [line for _, line in expected]
@@ -98,8 +98,8 @@ def test_multi_zone_key_file(spark, folder, scratch):
     assert set(_lines(out)) == expected
 
 
-def test_weekday_zone_lines_are_sorted_with_their_quotes(spark, scratch):
-    # made-up stops: a zone with a space behind its name comes before the bare one
+def test_weekday_zone_lines_are_sorted_by_their_bare_keys(spark, scratch):
+    # made-up stops: a zone comes before the same one with a space behind it
     text = "".join(
         "{{sustojimo savaites diena=1}{geografine zona=%s}{siuntu skaicius=2}{sustojimo klientu skaicius=1}}" % zone
         for zone in ("Z1", "Z1 ")
@@ -107,4 +107,4 @@ def test_weekday_zone_lines_are_sorted_with_their_quotes(spark, scratch):
     lines = spark.createDataFrame([(1, "f", None, text)], "line_id long, source_file string, received_at timestamp_ntz, value string")
     lines.write.parquet(os.path.join(scratch, "stop_log.parquet"))
     exports.write_weekday_zone_totals(spark, scratch, os.path.join(scratch, "wz"))
-    assert _lines(os.path.join(scratch, "wz")) == ["('1_Z1 ', (2, 1))", "('1_Z1', (2, 1))"]
+    assert _lines(os.path.join(scratch, "wz")) == ["('1_Z1', (2, 1))", "('1_Z1 ', (2, 1))"]

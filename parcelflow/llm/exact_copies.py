@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelflow.llm.saving import saved
-from parcelflow.llm.textarrays import SLICE_BYTES, byte_values, flat_text, slices
+from parcelflow.llm.textarrays import SLICE_BYTES, byte_values, flat_text, frugal, slices
 
 #: No chunk but a text's last is shorter, and none is longer.
 MIN_CHUNK, MAX_CHUNK = 1 << 10, 1 << 16
@@ -108,7 +108,7 @@ def ambiguous_chunks(docs: DataFrame) -> DataFrame:
     The distinct pairs of identifier and bytes are the chunk store; an
     identifier is verified when it has one row there.
     """
-    pairs = docs.select("text").mapInArrow(_chunks, "chunk_id binary, chunk binary")
+    pairs = docs.select("text").mapInArrow(frugal(_chunks), "chunk_id binary, chunk binary")
     return (
         pairs.distinct()
         .groupBy("chunk_id")
@@ -136,7 +136,7 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     if ambiguous_chunks(docs).count():
         raise ValueError("two different chunks have the same SHA-256 digest")
     recipes = saved(docs.mapInArrow(
-        _recipes, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
+        frugal(_recipes), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
         "recipe binary, text_sha256 string"
     ))
     # Saved, so that Spark can split the join of a text with very many copies.

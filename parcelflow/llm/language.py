@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.textarrays import flat_text, slices
+from parcelflow.llm.textarrays import flat_text, frugal, slices
 
 BUCKETS = 1 << 15
 PIECE_LENGTHS = (2, 3, 4)
@@ -215,7 +215,7 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     docs = docs.select("doc_id", "text")
     key = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(score, f"doc_id {key}, lang_pred string, score double, accepted boolean")
+    return docs.mapInArrow(frugal(score), f"doc_id {key}, lang_pred string, score double, accepted boolean")
 
 
 def keep_accepted(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -226,4 +226,4 @@ def keep_accepted(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(_verdicts(batch.column(at), model)[2], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(frugal(keep), docs.schema)

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 
 from parcelflow.llm.components import components
 from parcelflow.llm.saving import saved
-from parcelflow.llm.textarrays import Words, flat_text, mix, shingle_hashes, slices
+from parcelflow.llm.textarrays import Words, flat_text, frugal, mix, shingle_hashes, slices
 
 #: Counters of the frequency table, which is broadcast: one byte each.
 COUNTERS = 1 << 20
@@ -102,7 +102,7 @@ def frequency_table(docs: DataFrame, width: int) -> np.ndarray:
         yield pd.DataFrame({"segment": [key[0]], "counts": [total.tobytes()]})
 
     schema = "segment int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).groupBy("segment").applyInPandas(add, schema)
+    rows = docs.select("text").mapInArrow(frugal(count), schema).groupBy("segment").applyInPandas(add, schema)
     counts = np.zeros((SEGMENTS, COUNTERS // SEGMENTS), dtype=np.int64)
     for row in rows.collect():
         counts[row.segment] = np.frombuffer(row.counts, dtype=np.int64)
@@ -286,7 +286,7 @@ def _pair_finder(percent: int, apart: bool) -> Callable:
         if found:
             yield pd.DataFrame(found, columns=["a", "b"])
 
-    return find
+    return frugal(find)
 
 
 def _features(width: int, percent: int, table: np.ndarray) -> Callable:
@@ -311,7 +311,7 @@ def _features(width: int, percent: int, table: np.ndarray) -> Callable:
                 names=["doc_id", "n_shingles", "set_id", "keys", "parity"],
             )
 
-    return features
+    return frugal(features)
 
 
 def _picked(
@@ -342,8 +342,8 @@ def _picked(
 
     rows = rows.withColumn("slot", slot)
     if then:
-        return rows.mapInArrow(lambda batches: then(pick(batches)), schema)
-    return rows.mapInArrow(pick, rows.schema).drop("slot")
+        return rows.mapInArrow(frugal(lambda batches: then(pick(batches))), schema)
+    return rows.mapInArrow(frugal(pick), rows.schema).drop("slot")
 
 
 def _id_type(table: DataFrame, name: str) -> str:
@@ -385,7 +385,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return (
         pairs.join(sets.toDF("a", "x"), "a")
         .join(sets.toDF("b", "y"), "b")
-        .mapInPandas(similar, "a {0}, b {0}".format(_id_type(pairs, "a")))
+        .mapInPandas(frugal(similar), "a {0}, b {0}".format(_id_type(pairs, "a")))
     )
 
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelflow.llm.textarrays import slices
+from parcelflow.llm.textarrays import frugal, slices
 from parcelflow.llm.tokens import Encoder
 from parcelflow.session import checkpoint_root
 
@@ -64,7 +64,7 @@ def pieces(docs: DataFrame, ranks: dict[bytes | str, int], length: int) -> DataF
     docs = docs.select("doc_id", "text")
     key = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(
-        cut, f"doc_id {key}, piece int, start long, length long, ids_crc32 long"
+        frugal(cut), f"doc_id {key}, piece int, start long, length long, ids_crc32 long"
     )
 
 
@@ -216,7 +216,7 @@ def pack(
         state = (
             state.join(sizes, "block")
             .repartition(min(blocks * islands, 4096), "block", "island")
-            .mapInPandas(epoch(number), "block long, island int, own binary, n_sequences int")
+            .mapInPandas(frugal(epoch(number)), "block long, island int, own binary, n_sequences int")
             .checkpoint()
         )
         best = state

@@ -8,13 +8,32 @@ feed and carriage return; those are single bytes in UTF-8, so bytes suffice.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 
+
+def frugal(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``task``, returning its memory to the machine when it has ended.
+
+    Spark keeps Python processes for later tasks. Without this, each would also
+    keep the memory of its largest task so far.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # the GNU C library only
+        if trim:
+            trim(0)
+
+    return run
+
+
 _SEPARATOR = np.zeros(256, dtype=bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 

@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame
 
 KINDS = ("email", "ip", "card", "phone")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 
+#: The parts of an e-mail address before and from the @.
+_MAILBOX = re.compile(r"[A-Za-z0-9._%+-]++")
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+
 #: Made-up examples: the kind of each marked span, outside words unmarked.
 LABELLED = (
     "write to [email jane at example dot com] today",
@@ -190,7 +193,8 @@ def is_plausible(kind: str, text: str) -> bool:
     """What a match must fulfil besides its form."""
     if kind == "ip":
         parts = re.findall(r"[0-9]+", text)
-        return len(parts) == 4 and all(int(p) <= 255 for p in parts)
+        parts = [p.lstrip("0") for p in parts]  # a part may be longer than int() reads
+        return len(parts) == 4 and all(len(p) < 4 and int(p or 0) <= 255 for p in parts)
     if kind == "card":
         digits = _digits(text)
         return 12 <= len(digits) <= 19 and passes_luhn(digits)
@@ -199,9 +203,23 @@ def is_plausible(kind: str, text: str) -> bool:
     return True
 
 
+def email_spans(text: str) -> Iterator[tuple[int, int, str]]:
+    """E-mail addresses from left to right, each character looked at once.
+
+    An address takes the whole run of characters before its ``@``, so a run that
+    no ``@`` follows is passed over at once.
+    """
+    at = 0
+    while run := _MAILBOX.search(text, at):
+        at = run.end()
+        if domain := _DOMAIN.match(text, at):
+            at = domain.end()
+            yield run.start(), at, "email"
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of the patterns' matches, by start and then kind."""
-    found = [
+    found = list(email_spans(text)) + [
         (m.start(), m.end(), kind)
         for kind, pattern in PATTERNS.items()
         for m in pattern.finditer(text)

@@ -6,6 +6,9 @@ All addresses and numbers are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import random
+import re
+import time
 
 import pytest
 
@@ -66,3 +69,25 @@ def test_digests_of_a_table(spark, scratch):
     assert tuple(found[1])[1:5] == (1, 1, 1, 1)
     assert found[2].spans == "" and found[None].n_email == 1
     assert found[4].n_phone == 0 and found[4].spans == "phone:5:19"
+
+
+def test_addresses_are_those_of_the_plain_patterns():
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    }
+    rng = random.Random(8)
+    for _ in range(3000):  # made-up strings of the characters that matter
+        text = "".join(rng.choices(["a", "1", "9", "200", ".", ".", "@", "_", "-", " "], k=24))
+        expected = {
+            (m.start(), m.end(), kind) for kind, p in plain.items() for m in re.finditer(p, text)
+            if kind == "email" or all(int(x) <= 255 for x in m[0].split("."))
+        }
+        assert {s for s in op.pattern_spans(text) if s[2] in plain} == expected, text
+
+
+def test_long_runs_take_little_time_and_end_nothing():
+    for text in ("1" * 500_000 + ".1.1.1", "a" * 500_000 + " @", "1." * 250_000):
+        start = time.perf_counter()
+        op.pattern_spans(text)
+        assert time.perf_counter() - start < 5

@@ -51,7 +51,7 @@ _ARTICLES = frozenset(("article", "main"))
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<({'|'.join(RAW)})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(/?)([a-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )

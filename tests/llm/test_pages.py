@@ -62,3 +62,9 @@ def test_rows_in_rows_out(spark):
     assert len(found) == 4 and all(r.n_chars == len(r.text) for r in found)
     assert max(r.n_chars for r in found) == 199_999
     assert extract(pages.where("false")).count() == 0
+
+
+def test_a_stray_quote_does_not_end_a_tag_early():
+    # deliberately broken markup
+    page = "<article><p>Before <img alt=\"5\" tall\"> after the picture.</p><p>More of it > less.</p></article>"
+    assert main_text(page) == "Before after the picture.\nMore of it > less."

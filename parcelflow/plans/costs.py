@@ -305,7 +305,7 @@ def route_day_cost_per_parcel(spark: SparkSession, folder: str) -> DataFrame:
         ("route", "stop_date", "parcels"),
         where=F.col("route").isNotNull() & F.col("stop_date").isNotNull(),
     )
-    parcels = stops.groupBy(*routes.ROUTE_DAY).agg(F.sum("parcels").alias("parcels"))
+    parcels = stops.groupBy(*routes.ROUTE_DAY).agg(F.try_sum("parcels").alias("parcels"))
     priced = _costs(spark, folder).where(F.col("total_cost").isNotNull())
     joined = parcels.join(priced, list(routes.ROUTE_DAY), "inner")
     return joined.select(

@@ -4,13 +4,15 @@ Templates and documents are reduced to words in lower case. Of every few runs of
 three words in a template the one with the smallest hash is a fingerprint, so any
 shared passage of a few words has one. An inverted index of the templates'
 fingerprints picks candidates and the place where they might lie; the longest
-common sequence with the words there tells how much of the template is present.
-Where several templates match one place, the one that explains most of it counts.
+common sequence with the words there, within a band around that place, tells how
+much of the template is present. The words that name a license and its version
+must be there as they stand. Where several templates match one place, the one
+that explains most of it counts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from importlib.resources import files
 
 import numpy as np
@@ -106,6 +108,28 @@ TEMPLATES |= {
     for text in sorted(files("parcelflow.llm").joinpath("license_texts").iterdir(), key=lambda t: t.name)
 }
 
+#: Phrases that name a template's license and version, without which most of its
+#: words may belong to another license.
+NAMES = {
+    "MIT notice": ["MIT"],
+    "Apache-2.0 notice": ["Apache", "2.0"],
+    "GPL-2.0 notice": ["GNU General Public License", "version 2"],
+    "GPL-3.0 notice": ["GNU General Public License", "version 3"],
+    "GPL-2.0-or-later": ["GNU General Public License", "version 2"],
+    "GPL-3.0-or-later": ["GNU General Public License", "version 3"],
+    "LGPL-2.1-or-later": ["GNU Lesser General Public License", "version 2.1"],
+    "LGPL-3.0-or-later": ["GNU Lesser General Public License", "version 3"],
+    "AGPL-3.0-or-later": ["GNU Affero General Public License", "version 3"],
+    "MPL-2.0": ["Mozilla Public License", "2.0"],
+    "BSD-2-Clause notice": ["BSD", "2-Clause"],
+    "BSD-3-Clause notice": ["BSD", "3-Clause"],
+    "CC0-1.0 notice": ["CC0 1.0"],
+}
+for _code, _title in _CREATIVE_COMMONS.items():
+    for _version in ("4.0", "3.0"):
+        NAMES[f"CC-{_code}-{_version} notice"] = [f"CC {_code} {_version}"]
+        NAMES[f"CC-{_code}-{_version}"] = [f"Creative Commons {_title} {_version}"]
+
 #: Only letters, digits and bytes beyond ASCII make words here.
 _AS_GAP = np.full(256, 32, dtype=np.uint8)
 _KEPT = [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]
@@ -127,31 +151,50 @@ def fingerprints(runs: np.ndarray) -> np.ndarray:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
 
-def _common(template: list[int], words: list[int]) -> tuple[int, int]:
-    """Length of the longest common sequence, and the fewest first words that have it."""
+def _common(template: list[int], words: list[int], low: int, width: int) -> tuple[int, int]:
+    """Length of the longest common sequence, and the fewest first words that have it.
+
+    Word ``j`` may only stand for the ``width`` template words from ``j + low`` on.
+    """
     places: dict[int, int] = {}
     for i, word in enumerate(template):
         places[word] = places.get(word, 0) | 1 << i
     full = (1 << len(template)) - 1
+    band = (1 << width) - 1
     open_places, matched, end = full, 0, 0  # a place is closed where the length grows
-    for at, word in enumerate(words, 1):
-        hit = open_places & places.get(word, 0)
+    for at, word in enumerate(words):
+        if word not in places or at + low >= len(template):
+            continue
+        near = band << at + low if at + low >= 0 else band >> -at - low
+        hit = open_places & places[word] & near
         if hit:
             open_places = ((open_places + hit) | (open_places - hit)) & full
             length = len(template) - open_places.bit_count()
             if length > matched:
-                matched, end = length, at
+                matched, end = length, at + 1
     return matched, end
 
 
-def align(template: np.ndarray, words: np.ndarray) -> tuple[int, int, int]:
-    """Matched words, and the first and the end of the words they lie in."""
+def align(template: np.ndarray, words: np.ndarray, low: int, width: int) -> tuple[int, int, int]:
+    """Matched words, and the first and the end of the words they lie in.
+
+    The band is that of ``_common``.
+    """
     expected, given = template.tolist(), words.tolist()
-    matched, end = _common(expected, given)
-    _, length = _common(expected[::-1], given[:end][::-1])
+    matched, end = _common(expected, given, low, width)
+    mirrored = len(expected) - end - low - width + 1
+    _, length = _common(expected[::-1], given[:end][::-1], mirrored, width)
     return matched, end - length, end
 
 
+def _holds(words: np.ndarray, phrase: np.ndarray) -> bool:
+    """Whether the words of the phrase follow each other somewhere in ``words``."""
+    if len(words) < len(phrase):
+        return False
+    windows = np.lib.stride_tricks.sliding_window_view(words, len(phrase))
+    return bool((windows == phrase).all(axis=1).any())
+
+
 def best_of_each_place(
     found: list[tuple[int, int, int, int]], sizes: list[int]
 ) -> list[tuple[int, int, int, int]]:
@@ -171,14 +214,18 @@ def best_of_each_place(
 
 
 def scan(
-    docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, least_coverage: float = 0.8
+    docs: DataFrame,
+    templates: Mapping[str, str] = TEMPLATES,
+    least_coverage: float = 0.8,
+    required: Mapping[str, Sequence[str]] = NAMES,
 ) -> DataFrame:
     """The best template at each place of each whole text, as often as it is there.
 
     Columns: ``doc_id``, ``license``, ``coverage`` (share of the template's
     words present in order), ``matched_words``, ``start`` and ``end`` (code
     points of the passage, end exclusive). Passages below ``least_coverage``
-    are not reported. Case, punctuation and line breaks don't matter.
+    are not reported, nor those without each phrase that ``required`` lists for
+    the template. Case, punctuation and line breaks don't matter.
 
     A null or empty text gives no row. Rows that repeat a ``doc_id`` repeat its
     findings. Templates of fewer than three words are refused. Columns other
@@ -194,6 +241,10 @@ def scan(
         runs = shingle_hashes(template, RUN)
         for place in fingerprints(runs).tolist():
             index.setdefault(int(runs[place]), []).append((number, place))
+    phrases = [
+        [plain_words(pa.array([phrase], pa.string()))[1] for phrase in required.get(name, ())]
+        for name in names
+    ]
     sizes = [len(x) for x in wanted]
     slack = [max(BAND, int((1 - least_coverage) * n) + 1) for n in sizes]
     known = np.array(sorted(index), dtype=np.uint64)
@@ -221,8 +272,10 @@ def scan(
                 part = text_words[begin : max((shift + 2) * band + sizes[number], 0)]
                 if len(part) < least or np.isin(wanted[number], part).sum() < least:
                     continue
-                matched, first, end = align(wanted[number], part)
-                if matched >= least:
+                matched, first, end = align(
+                    wanted[number], part, begin - (shift + 2) * band, 3 * band + 1
+                )
+                if matched >= least and all(_holds(part[first:end], x) for x in phrases[number]):
                     ends[number] = begin + end
                     yield number, matched, begin + first, begin + end
 

@@ -62,15 +62,37 @@ def test_long_gaps_and_insertions_do_not_hide_a_license(spark):
     assert found[1][2] == 1.0
 
 
-def test_alignment_matches_a_full_common_sequence(spark):
+def test_other_licenses_and_versions_are_not_taken_for_known_ones(spark):
+    texts = [
+        "Released under the Apache License.",
+        "Released under the BSD License",
+        "Licensed under CC BY-NC 2.0.",
+        "Licensed under the BSD 4-Clause License.",
+        "This work is licensed under the GNU General Public License, version 1.",
+        "This work is licensed under a Creative Commons Attribution 2.5 Generic License.",
+        op.TEMPLATES["GPL-3.0-or-later"].replace("version 3", "version 1"),
+        "Licensed under the MIT License",
+        "Licensed under the 3-Clause BSD License",
+    ]
+    assert [(d, name) for d, name, *_ in scan(spark, texts)] == [
+        (7, "MIT notice"), (8, "BSD-3-Clause notice"),
+    ]
+
+
+def test_alignment_matches_a_common_sequence_within_the_band():
     rng = np.random.default_rng(0)
-    for _ in range(50):
-        template = rng.integers(0, 9, 12).astype(np.uint64)
-        words = np.concatenate([rng.integers(0, 9, op.BAND), np.delete(template, 3)]).astype(np.uint64)
+    for _ in range(300):
+        template = rng.integers(0, 9, rng.integers(3, 15)).astype(np.uint64)
+        words = rng.integers(0, 9, rng.integers(0, 25)).astype(np.uint64)
+        low, width = int(rng.integers(-12, 5)), int(rng.integers(1, 14))
         table = np.zeros((len(template) + 1, len(words) + 1), dtype=int)
         for i, x in enumerate(template):
             for j, y in enumerate(words):
-                table[i + 1, j + 1] = table[i, j] + 1 if x == y else max(table[i, j + 1], table[i + 1, j])
-        matched, first, end = op.align(template, words)
-        assert len(template) - 1 <= matched <= table[-1, -1]
+                near = j + low <= i < j + low + width
+                table[i + 1, j + 1] = (
+                    table[i, j] + 1 if x == y and near else max(table[i, j + 1], table[i + 1, j])
+                )
+        matched, first, end = op.align(template, words, low, width)
+        assert matched == table[-1, -1]
         assert end - first >= matched
+        assert end == np.argmax(table[-1] == matched)

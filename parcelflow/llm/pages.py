@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -47,12 +48,15 @@ MARKS = frozenset(_WORDS(
 #: Words that make a class tell what a page has beside its text: ``has-sidebar``.
 _STATES = frozenset(_WORDS("has no with without open closed"))
 _ARTICLES = frozenset(("article", "main"))
+#: Levels of elements that get points from a paragraph. Those beyond would get
+#: less than a sixtieth.
+LEVELS = 60
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({'|'.join(RAW)})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>"
-    r"|<[!?/][^>]*>",
+    rf"|<({'|'.join(RAW)})\b[^>]*+(?:>.*?(?:</\1\s*>|\Z)|\Z)"
+    r"|<(/?)([a-z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -82,6 +86,14 @@ class Element:
     span: list[int] = field(default_factory=lambda: [0, 0])
     children: list[Element] = field(default_factory=list)
 
+    def __post_init__(self) -> None:
+        around = self.parent
+        #: The nearest element, itself included, that is a block or the root.
+        self.holder: Element = self if around is None or self.tag in BLOCKS else around.holder
+        #: The nearest marked element, itself included.
+        self.mark: Element | None = self if self.marked else around and around.mark
+        self.in_link: bool = self.tag == "a" or around is not None and around.in_link
+
     def score(self) -> float:
         return self.points * (1 - self.link_chars / max(self.text_chars, 1))
 
@@ -123,9 +135,10 @@ def _leave_out_marked(blocks: list[Block]) -> None:
     points: dict[Element | None, float] = {None: 0.0}
     marked: set[Element] = set()
     for block in blocks:
-        around = [e for e in block.element.around() if e.marked]
-        marked.update(around)
-        nearest = around[0] if around else None
+        nearest = mark = block.element.mark
+        while mark is not None and mark not in marked:
+            marked.add(mark)
+            mark = mark.parent.mark
         points[nearest] = points.get(nearest, 0.0) + block.share * (1 - block.links / len(block.text))
     most = max(points, key=points.__getitem__)
     if most is not None and points[most] > 2 * points[None]:
@@ -145,6 +158,7 @@ def read_page(page: str) -> tuple[Element, list[Block]]:
     blocks: list[Block] = []
     parts: list[str] = []
     links = 0
+    open_tags: Counter[str] = Counter()
 
     def end_block() -> None:
         nonlocal links
@@ -161,34 +175,29 @@ def read_page(page: str) -> tuple[Element, list[Block]]:
             if current.tag in BLOCKS:
                 end_block()
             current.span[1] = len(blocks)
+            open_tags[current.tag] -= 1
             current = current.parent
 
     at = 0
     for match in _TAG.finditer(page):
         if not current.left_out and match.start() > at:
             parts.append(page[at : match.start()])
-            if any(e.tag == "a" for e in current.around()):
+            if current.in_link:
                 links += match.start() - at
         at = match.end()
         tag = (match[3] or "").lower()
         if not tag:
             continue
         if match[2]:
-            for element in current.around():
-                if element.tag == tag:
-                    close(element)
-                    break
+            if open_tags[tag]:
+                close(next(e for e in current.around() if e.tag == tag))
             continue
         if tag == "br":
             parts.append(" ")
             continue
         if tag in BLOCKS:
-            for element in current.around():
-                if element.tag == "p" or element.tag in _CLOSES.get(tag, ()):
-                    close(element)
-                    break
-                if element.tag in BLOCKS:
-                    break
+            if current.holder.tag in ("p", *_CLOSES.get(tag, ())):
+                close(current.holder)
             end_block()
         if tag not in VOID:
             page_wide = tag in ("html", "body")
@@ -198,6 +207,7 @@ def read_page(page: str) -> tuple[Element, list[Block]]:
             marked = tag == "form" or not page_wide and _is_marked(match[4])
             child = Element(tag, current, left_out, marked, span=[len(blocks), 0])
             current.children.append(child)
+            open_tags[tag] += 1
             current = child
     if not current.left_out:
         parts.append(page[at:])
@@ -206,26 +216,34 @@ def read_page(page: str) -> tuple[Element, list[Block]]:
     end_block()
     root.span[1] = len(blocks)
     _leave_out_marked(blocks)
-    for block in blocks:
-        if not _score(block):
-            block.text = ""
+    _score(root, blocks)
     return root, blocks
 
 
-def _score(block: Block) -> bool:
-    """Pass a block's points to the elements around it, if none is left out."""
-    around = list(block.element.around())
-    if any(e.left_out for e in around):
-        return False
-    holders = [e for e in around if e.tag in BLOCKS or e.parent is None]
-    if holders[0].tag not in ("article", "body", "div", "form", "main", "section", "td", ""):
-        holders = holders[1:]
-    for distance, element in enumerate(holders):
-        element.points += block.share / (distance + 1)
-    for element in around:
-        element.text_chars += len(block.text)
-        element.link_chars += block.links
-    return True
+def _score(root: Element, blocks: list[Block]) -> None:
+    """Pass the blocks' points to the elements around them; empty the left-out blocks."""
+    elements = [root]
+    for element in elements:  # grows while it is read, outer elements first
+        for child in element.children:
+            child.left_out |= element.left_out
+            elements.append(child)
+    for block in blocks:
+        if block.element.left_out:
+            block.text = ""
+            continue
+        block.element.text_chars += len(block.text)
+        block.element.link_chars += block.links
+        holder = block.element.holder
+        if holder.parent and holder.tag not in ("article", "body", "div", "form", "main", "section", "td"):
+            holder = holder.parent.holder
+        for distance in range(1, LEVELS + 1):
+            holder.points += block.share / distance
+            if holder.parent is None:
+                break
+            holder = holder.parent.holder
+    for element in reversed(elements[1:]):
+        element.parent.text_chars += element.text_chars
+        element.parent.link_chars += element.link_chars
 
 
 def main_text(page: str | None) -> str:

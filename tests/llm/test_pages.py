@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from parcelflow.llm.pages import extract, main_text
@@ -68,3 +70,14 @@ def test_a_stray_quote_does_not_end_a_tag_early():
     # deliberately broken markup
     page = "<article><p>Before <img alt=\"5\" tall\"> after the picture.</p><p>More of it > less.</p></article>"
     assert main_text(page) == "Before after the picture.\nMore of it > less."
+
+
+@pytest.mark.parametrize(
+    "part",
+    ["<font>", "<font>x", "<div>x", "<div class=menu>x", "</b><i>", "<a ", "<script", "<!x", "<a><p>x", "x<"],
+)
+def test_long_broken_pages_take_time_in_step_with_their_length(part):
+    started = time.process_time()
+    text = main_text("<article><p>One line</p></article>" + part * (500_000 // len(part)))
+    assert text.startswith("One line")
+    assert time.process_time() - started < 20

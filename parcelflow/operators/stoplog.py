@@ -62,7 +62,9 @@ STOP_FIELDS: tuple[StopField, ...] = (
     StopField("vehicle_type", "Masinos tipas", "text"),
     StopField("weight", "svoris", "decimal"),
 )
-FIELD_BY_COLUMN = {f.column: f for f in STOP_FIELDS}
+# Who a stop delivered for; only billing reads these.
+CUSTOMER_FIELDS = (StopField("company", "Firma", "text"), StopField("kind", "tipas", "text"))
+FIELD_BY_COLUMN = {f.column: f for f in STOP_FIELDS + CUSTOMER_FIELDS}
 STOP_COLUMNS = tuple(f.column for f in STOP_FIELDS)
 # A stop feeds the cost jobs only when all of these are present.
 COMPLETE_COLUMNS = ("route", "stop_date", "vehicle_type", "weight")

@@ -18,8 +18,15 @@ from parcelflow.operators.summary import (
     summary_by_route_day,
     summary_costs,
 )
-from parcelflow.plans.sql_views import STOPS_CTE, SUMMARY_CTE, WS, fit_sql, strip_sql
-from parcelflow.plans.stops import duplicate_uploads
+from parcelflow.plans.sql_views import (
+    STOPS_CTE,
+    SUMMARY_CTE,
+    WS,
+    attribute_sql,
+    fit_sql,
+    strip_sql,
+)
+from parcelflow.plans.stops import depot_of, duplicate_uploads
 from parcelflow.session import bounded_broadcast, checkpoint_root, saved_rows
 from parcelflow.sources import tables
 
@@ -69,6 +76,74 @@ def monthly_operations_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def operations_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries by depot, zone, weekday and month, with every subtotal.
+
+    ``level`` names the columns that a row is a total of, ``''`` for the grand
+    total; the others are null. A null in a named column stands for stops without
+    that value, so each level covers all stops.
+    """
+    stops = sl.typed_stops(
+        tables.stop_log(spark, folder),
+        ("route", "stop_date", "zone_id", "weekday", "parcels", "customers", "weight"),
+        keep=("source_file",),
+    )
+    by = ("depot", "zone_id", "weekday", "month")
+    named = [F.when(F.grouping(c) == 0, F.lit(c)) for c in by]
+    return (
+        _first_uploads(spark, folder, stops)
+        .withColumns({"depot": depot_of("source_file"), "month": F.trunc("stop_date", "month")})
+        .cube(*by)
+        .agg(
+            F.concat_ws(",", *named).alias("level"),
+            F.count(F.lit(1)).alias("n_stops"),
+            F.count_distinct(*routes.ROUTE_DAY).alias("n_route_days"),
+            F.try_sum("parcels").alias("parcels"),
+            F.try_sum("customers").alias("customers"),
+            F.sum("weight").alias("weight"),
+        )
+        .select("level", *by, "n_stops", "n_route_days", "parcels", "customers", "weight")
+    )
+
+
+def monthly_customer_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """What each company and kind of customer bears of the costs of a month.
+
+    A route-day's cost is divided among its stops by weight; stops without a
+    weight above 0 bear nothing and aren't counted. A route-day has a cost when
+    its summary rows agree on one; ``unpriced_weight`` went on the others.
+    """
+    customer = ("company", "kind")
+    stops = sl.typed_stops(
+        tables.stop_log(spark, folder),
+        (*routes.ROUTE_DAY, "weight", *customer),
+        where=F.col("route").isNotNull() & F.col("stop_date").isNotNull() & (F.col("weight") > 0),
+    )
+    loads = saved_rows(
+        _first_uploads(spark, folder, stops)
+        .groupBy(*routes.ROUTE_DAY, *customer)
+        .agg(F.count(F.lit(1)).alias("n_stops"), F.sum("weight").alias("weight"))
+    )
+    priced = (
+        summary_by_route_day(tables.route_summary(spark, folder))
+        .where("min_cost = max_cost")
+        .select(*routes.ROUTE_DAY, F.col("min_cost").alias("day_cost"))
+    )
+    days = loads.groupBy(*routes.ROUTE_DAY).agg(F.sum("weight").alias("day_weight"))
+    share = F.col("weight") / F.col("day_weight")
+    unpriced = F.when(F.col("day_cost").isNull(), F.col("weight"))
+    return (
+        loads.join(days.join(priced, list(routes.ROUTE_DAY)), list(routes.ROUTE_DAY), "left")
+        .groupBy(F.trunc("stop_date", "month").alias("month"), *customer)
+        .agg(
+            F.sum("n_stops").alias("n_stops"),
+            F.sum("weight").alias("weight"),
+            F.coalesce(F.sum(unpriced), F.lit(0.0)).alias("unpriced_weight"),
+            F.sum(F.col("day_cost") * share).alias("cost"),
+        )
+    )
+
+
 def weight_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each route-day's weight in the stop log against the summary's.
 
@@ -223,6 +298,45 @@ SELECT CAST(date_trunc('month', stop_date) AS DATE) AS month,
        sum(cost) / nullif(sum(parcels) FILTER (WHERE cost IS NOT NULL), 0) AS cost_per_parcel
 FROM days LEFT JOIN priced USING (route, stop_date) GROUP BY 1"""
 
+OPERATIONS_TOTALS_SQL = f"""WITH {STOPS_CTE}, {_REPEATS},
+placed AS (
+  SELECT *, CASE WHEN contains(source_file, '/')
+                 THEN regexp_replace(source_file, '/[^/]*$', '') END AS depot,
+         CAST(date_trunc('month', stop_date) AS DATE) AS month
+  FROM stops ANTI JOIN repeats USING (line_id)
+)
+SELECT concat_ws(',', CASE WHEN grouping(depot) = 0 THEN 'depot' END,
+                 CASE WHEN grouping(zone_id) = 0 THEN 'zone_id' END,
+                 CASE WHEN grouping(weekday) = 0 THEN 'weekday' END,
+                 CASE WHEN grouping(month) = 0 THEN 'month' END) AS level,
+       depot, zone_id, weekday, month, count(*) AS n_stops,
+       count(DISTINCT (route, stop_date)) FILTER (WHERE route IS NOT NULL AND stop_date IS NOT NULL)
+         AS n_route_days,
+       CAST(sum(parcels) AS BIGINT) AS parcels, CAST(sum(customers) AS BIGINT) AS customers,
+       sum(weight) AS weight
+FROM placed GROUP BY CUBE (depot, zone_id, weekday, month)"""
+
+MONTHLY_CUSTOMER_COSTS_SQL = f"""WITH {STOPS_CTE}, {SUMMARY_CTE}, {_REPEATS},
+customers AS (
+  SELECT DISTINCT line_id, stop_pos, NULLIF({attribute_sql('Firma')}, '') AS company,
+         NULLIF({attribute_sql('tipas')}, '') AS kind
+  FROM sl_stops
+),
+priced AS (
+  SELECT route, stop_date, min(total_cost) AS day_cost FROM costs
+  GROUP BY route, stop_date HAVING min(total_cost) = max(total_cost)
+),
+loads AS (
+  SELECT *, sum(weight) OVER (PARTITION BY route, stop_date) AS day_weight
+  FROM stops JOIN customers USING (line_id, stop_pos) ANTI JOIN repeats USING (line_id)
+  WHERE route IS NOT NULL AND stop_date IS NOT NULL AND weight > 0
+)
+SELECT CAST(date_trunc('month', stop_date) AS DATE) AS month, company, kind,
+       count(*) AS n_stops, sum(weight) AS weight,
+       coalesce(sum(weight) FILTER (WHERE day_cost IS NULL), 0) AS unpriced_weight,
+       sum(day_cost * weight / day_weight) AS cost
+FROM loads LEFT JOIN priced USING (route, stop_date) GROUP BY 1, 2, 3"""
+
 WEIGHT_RECONCILIATION_SQL = f"""WITH {STOPS_CTE}, {SUMMARY_CTE}, {_REPEATS},
 logged AS (
   SELECT route, stop_date, sum(weight) AS log_weight,

@@ -41,7 +41,7 @@ def date_sql(expr: str) -> str:
     )
 
 
-def _attr(name: str) -> str:
+def attribute_sql(name: str) -> str:
     """Raw text of the last kept token named ``name`` (null if absent)."""
     return (
         "list_extract(list_transform(list_filter(kept, lambda t: split_part(t, '=', 1) = "
@@ -85,14 +85,14 @@ sl_stops AS (
 ),
 sl_texts AS (
   SELECT line_id, source_file, received_at, stop_pos, kept,
-         {_attr('marsrutas')} AS t_route,
-         {_attr('sustojimo data')} AS t_date,
-         {_attr('geografine zona')} AS t_zone,
-         {_attr('sustojimo savaites diena')} AS t_weekday,
-         {_attr('siuntu skaicius')} AS t_parcels,
-         {_attr('sustojimo klientu skaicius')} AS t_customers,
-         {_attr('Masinos tipas')} AS t_vehicle,
-         {_attr('svoris')} AS t_weight
+         {attribute_sql('marsrutas')} AS t_route,
+         {attribute_sql('sustojimo data')} AS t_date,
+         {attribute_sql('geografine zona')} AS t_zone,
+         {attribute_sql('sustojimo savaites diena')} AS t_weekday,
+         {attribute_sql('siuntu skaicius')} AS t_parcels,
+         {attribute_sql('sustojimo klientu skaicius')} AS t_customers,
+         {attribute_sql('Masinos tipas')} AS t_vehicle,
+         {attribute_sql('svoris')} AS t_weight
   FROM sl_stops
 ),
 stops AS (

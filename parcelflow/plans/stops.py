@@ -6,7 +6,7 @@ as ``<name>.parquet``, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelflow.functions.text import is_blank, strip_ws
@@ -173,6 +173,14 @@ def duplicate_uploads(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def depot_of(source_file: str) -> Column:
+    """The folder in which a depot puts its files; null for a name without one."""
+    path = F.col(source_file)
+    name = F.substring_index(path, "/", -1)
+    folder = path.substr(F.lit(1), F.length(path) - F.length(name) - 1)
+    return F.when(path.contains("/"), folder)
+
+
 def depot_daily_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, stops and rejected lines per depot and upload day.
 
@@ -182,11 +190,9 @@ def depot_daily_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = sl.with_line_stats(_lines(spark, folder))
     per_line = sl.distinct_lines(lines, ("source_file", "reason", "n_stops"))
-    path = F.col("source_file")
-    name = F.substring_index(path, "/", -1)
-    depot = path.substr(F.lit(1), F.length(path) - F.length(name) - 1)
+    name = F.substring_index("source_file", "/", -1)
     return per_line.groupBy(
-        F.when(path.contains("/"), depot).alias("depot"),
+        depot_of("source_file").alias("depot"),
         parse_date(F.regexp_replace(name, r"\.txt\z", "")).alias("upload_day"),
     ).agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -302,6 +308,32 @@ def route_activity(spark: SparkSession, folder: str) -> DataFrame:
     return routes.route_activity(stops)
 
 
+def route_service_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Each route's stretches of days with service, and the gap before each.
+
+    A stretch is a run of consecutive calendar days on which the route has
+    stops. ``gap_before`` counts the days without service since the stretch
+    before and is null for a route's first.
+    """
+    stops = sl.with_typed(sl.explode_stops(_lines(spark, folder)), routes.ROUTE_DAY)
+    days = stops.where(_present(*routes.ROUTE_DAY)).select(*routes.ROUTE_DAY).distinct()
+    # consecutive days less their number in the route's order give one date
+    number = F.row_number().over(Window.partitionBy("route").orderBy("stop_date"))
+    stretches = (
+        days.withColumn("start", F.date_sub("stop_date", number))
+        .groupBy("route", "start")
+        .agg(
+            F.min("stop_date").alias("first_day"),
+            F.max("stop_date").alias("last_day"),
+            F.count(F.lit(1)).alias("n_days"),
+        )
+        .drop("start")
+    )
+    before = F.lag("last_day").over(Window.partitionBy("route").orderBy("first_day"))
+    gap = F.date_diff("first_day", before) - 1
+    return stretches.withColumn("gap_before", gap.cast("bigint"))
+
+
 def zone_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """Daily stops, distinct routes, parcels and customers per zone."""
     stops = sl.typed_stops(
@@ -550,6 +582,23 @@ SELECT route, CAST(count(DISTINCT stop_date) AS BIGINT) AS n_days,
        sum(weight) AS weight, min(stop_date) AS first_date, max(stop_date) AS last_date
 FROM stops WHERE route IS NOT NULL GROUP BY route"""
 
+ROUTE_SERVICE_GAPS_SQL = f"""WITH {STOPS_CTE},
+days AS (
+  SELECT DISTINCT route, stop_date FROM stops WHERE route IS NOT NULL AND stop_date IS NOT NULL
+),
+ends AS (
+  SELECT f.route, f.stop_date AS first_day,
+         (SELECT min(l.stop_date) FROM days l ANTI JOIN days n
+            ON n.route = l.route AND n.stop_date = l.stop_date + 1
+          WHERE l.route = f.route AND l.stop_date >= f.stop_date) AS last_day,
+         (SELECT max(p.stop_date) FROM days p
+          WHERE p.route = f.route AND p.stop_date < f.stop_date) AS day_before
+  FROM days f ANTI JOIN days p ON p.route = f.route AND p.stop_date = f.stop_date - 1
+)
+SELECT route, first_day, last_day, CAST(last_day - first_day + 1 AS BIGINT) AS n_days,
+       CAST(first_day - day_before - 1 AS BIGINT) AS gap_before
+FROM ends"""
+
 ZONE_DAILY_LOAD_SQL = f"""WITH {STOPS_CTE}
 SELECT stop_date, zone_id, CAST(count(*) AS BIGINT) AS n_stops,
        CAST(count(DISTINCT route) AS BIGINT) AS n_routes,

@@ -8,7 +8,7 @@ import logging
 import pytest
 from test_small_tables import T0, stop, summary_row, tables
 
-from parcelflow.plans import costs, first_uploads, summary
+from parcelflow.plans import costs, first_uploads, stops, summary
 
 
 def test_month_counts_a_repeated_upload_once(spark, scratch):
@@ -101,3 +101,65 @@ def test_summary_columns_get_the_types_of_their_values(spark, scratch):
     assert [t for _, t in typed.dtypes] == ["bigint", "date", "double", "string", "string", "bigint", "string"]
     first = typed.orderBy("route").first()
     assert tuple(first) == (1, dt.date(2023, 5, 4), 1.5, "", "x", 7, None)
+
+
+def test_totals_keep_missing_values_apart_from_subtotals(spark, scratch):
+    first = stop(route=1, date="2023-05-04", zone="Z1", weekday=4, parcels=4, weight=2)
+    folder = tables(
+        spark, scratch,
+        stop_log=[
+            (1, "north/a.txt", T0, first), (2, "south/b.txt", T0, first),
+            (3, "north/a.txt", T0, stop(route=1, date="2023-05-04", weekday=4, parcels=3)),
+            (4, "a.txt", T0, stop(date="2023-06-01", zone="Z1", customers=2)),
+        ],
+    )
+    rows = [tuple(r) for r in first_uploads.operations_totals(spark, folder).collect()]
+    by_level = {level: {r[1:] for r in rows if r[0] == level} for level in {r[0] for r in rows}}
+    assert len(by_level) == 16
+    assert by_level[""] == {(None, None, None, None, 3, 1, 7, 2, 2.0)}
+    assert by_level["depot"] == {
+        ("north", None, None, None, 2, 1, 7, None, 2.0), (None, None, None, None, 1, 0, None, 2, None),
+    }
+    assert by_level["zone_id,month"] == {
+        (None, "Z1", None, dt.date(2023, 5, 1), 1, 1, 4, None, 2.0),
+        (None, None, None, dt.date(2023, 5, 1), 1, 1, 3, None, None),
+        (None, "Z1", None, dt.date(2023, 6, 1), 1, 0, None, 2, None),
+    }
+    for level in by_level.values():
+        assert sum(r[4] for r in level) == 3
+
+
+def test_customers_bear_costs_by_weight(spark, scratch):
+    day, other = "2023-05-04", "2023-05-05"
+    load = stop(route=1, date=day, weight=1, company="A", kind="shop")
+    folder = tables(
+        spark, scratch,
+        stop_log=[
+            (1, "a", T0, load), (2, "b", T0, load),
+            (3, "a", T0, stop(route=1, date=day, weight=3, company="B") + stop(route=1, date=day, weight=0)),
+            (4, "a", T0, stop(route=2, date=day, weight=5, company="A", kind="shop")),
+            (5, "a", T0, stop(route=1, date=other, weight=2, company="", kind="")),
+        ],
+        route_summary=[
+            summary_row("1", day, "100"), summary_row("2", day, "7"), summary_row("2", day, "8"),
+        ],
+    )
+    got = {tuple(r)[1:] for r in first_uploads.monthly_customer_costs(spark, folder).collect()}
+    assert got == {
+        ("A", "shop", 2, 6.0, 5.0, 25.0), ("B", None, 1, 3.0, 0.0, 75.0), (None, None, 1, 2.0, 2.0, None),
+    }
+
+
+def test_service_stretches_and_gaps(spark, scratch):
+    days = ["2023-02-27", "2023-02-28", "2023-03-01", "2023-03-05", "2023-03-07"]
+    folder = tables(
+        spark, scratch,
+        stop_log=[(i, "a", T0, stop(route="007", date=d) * 2) for i, d in enumerate(days)]
+        + [(8, "a", T0, stop(route=7, date=days[0])), (9, "a", T0, stop(route=8, date=days[0]) + stop(route=8))],
+    )
+    got = sorted(tuple(r) for r in stops.route_service_gaps(spark, folder).collect())
+    date = dt.date.fromisoformat
+    assert got == [
+        (7, date(days[0]), date(days[2]), 3, None), (7, date(days[3]), date(days[3]), 1, 3),
+        (7, date(days[4]), date(days[4]), 1, 1), (8, date(days[0]), date(days[0]), 1, None),
+    ]

@@ -22,7 +22,7 @@ def stop(**kv) -> str:
         "route": "marsrutas", "date": "sustojimo data", "zone": "geografine zona",
         "weekday": "sustojimo savaites diena", "parcels": "siuntu skaicius",
         "customers": "sustojimo klientu skaicius", "vehicle": "Masinos tipas",
-        "weight": "svoris",
+        "weight": "svoris", "company": "Firma", "kind": "tipas",
     }
     return "{{" + "}{".join(f"{names[k]}={v}" for k, v in kv.items()) + "}}"
 

@@ -92,6 +92,22 @@ def cost_model_for_vehicle_diagnostics(
     return costs.residuals(rows, models).drop("vehicle_type", "rmse")
 
 
+def cost_model_for_vehicle_steps(
+    spark: SparkSession, folder: str, vehicle_type: str = "van"
+) -> DataFrame:
+    """How the fit of ``cost_model_for_vehicle`` went: its objective step by step.
+
+    Each row also has the number of steps and the finished model's RMSE and R2.
+    """
+    rows = _saved(
+        _first_type_training(spark, folder).where(F.col("vehicle_type") == F.lit(vehicle_type))
+    )
+    model = costs.model_summary(costs.fit_by_group(rows, "vehicle_type"))
+    return costs.fit_history(rows, "vehicle_type").join(
+        model.select("vehicle_type", "rmse", "r2"), "vehicle_type"
+    )
+
+
 def route_cost_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """How weight, parcels, stops, distance and time drive a route-day's cost.
 

@@ -7,6 +7,8 @@ route-day's weight comes from repeats.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,8 @@ from parcelflow.sources import tables
 
 #: Tenths of the training rows, earliest first, that validated models are fitted to.
 FIT_TENTHS = 7
+#: Weeks whose loads a forecast is the mean of.
+FORECAST_WEEKS = 8
 
 
 def _first_uploads(spark: SparkSession, folder: str, stops: DataFrame) -> DataFrame:
@@ -144,6 +148,52 @@ def monthly_customer_costs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def zone_load_forecast(
+    spark: SparkSession, folder: str, last_day: dt.date | None = None
+) -> DataFrame:
+    """Each zone's expected parcels on the seven days after ``last_day``.
+
+    The forecast is the mean load of the same weekday in the eight weeks before;
+    days without stops count as 0. ``previous_load`` is the load a week before
+    the day and ``previous_forecast`` what this rule gave for it. Zones without a
+    stop in the nine weeks up to ``last_day`` are left out. By default that is
+    the latest stop date that isn't after the last upload, so that mistyped
+    dates in the future don't count.
+    """
+    lines = tables.stop_log(spark, folder)
+    stops = sl.typed_stops(
+        lines, ("stop_date", "zone_id", "parcels"),
+        where=F.col("stop_date").isNotNull() & F.col("zone_id").isNotNull(),
+    )
+    parcels = F.when(F.count("parcels") == 0, F.lit(0)).otherwise(F.try_sum("parcels"))
+    loads = _first_uploads(spark, folder, stops).groupBy("zone_id", "stop_date").agg(parcels.alias("load"))
+    if last_day is None:
+        loads = saved_rows(loads)
+        last_upload = F.lit(lines.agg(F.to_date(F.max("received_at"))).first()[0]).cast("date")
+        last_day = loads.where(F.col("stop_date") <= last_upload).agg(F.max("stop_date")).first()[0]
+    last = F.lit(last_day).cast("date")
+    first = F.date_sub(last, 7 * (FORECAST_WEEKS + 1) - 1)
+    age = F.date_diff("day", "stop_date")
+
+    def load_of(from_week: int, to_week: int):
+        """The day's own weekday, so many weeks before it."""
+        return F.when((age % 7 == 0) & (age / 7).between(from_week, to_week), F.col("load"))
+
+    def mean(loads):
+        return F.coalesce(F.sum(loads.cast("double")), F.lit(0.0)) / FORECAST_WEEKS
+
+    return (
+        loads.where(F.col("stop_date").between(first, last))
+        .withColumn("day", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, 7))))
+        .groupBy("zone_id", "day")
+        .agg(
+            mean(load_of(1, FORECAST_WEEKS)).alias("forecast"),
+            F.coalesce(F.max(load_of(1, 1)), F.lit(0)).cast("bigint").alias("previous_load"),
+            mean(load_of(2, FORECAST_WEEKS + 1)).alias("previous_forecast"),
+        )
+    )
+
+
 def weight_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each route-day's weight in the stop log against the summary's.
 
@@ -337,6 +387,31 @@ SELECT CAST(date_trunc('month', stop_date) AS DATE) AS month, company, kind,
        sum(day_cost * weight / day_weight) AS cost
 FROM loads LEFT JOIN priced USING (route, stop_date) GROUP BY 1, 2, 3"""
 
+ZONE_LOAD_FORECAST_SQL = f"""WITH {STOPS_CTE}, {_REPEATS},
+loads AS (
+  SELECT zone_id, stop_date, coalesce(sum(parcels), 0) AS load
+  FROM stops ANTI JOIN repeats USING (line_id)
+  WHERE zone_id IS NOT NULL AND stop_date IS NOT NULL GROUP BY zone_id, stop_date
+),
+last AS (
+  SELECT max(stop_date) AS last_day FROM loads
+  WHERE stop_date <= (SELECT CAST(max(received_at) AS DATE) FROM stop_log)
+),
+wanted AS (
+  SELECT zone_id, last_day + CAST(i AS INTEGER) AS day
+  FROM (SELECT DISTINCT zone_id, last_day FROM loads, last
+        WHERE stop_date BETWEEN last_day - 62 AND last_day), range(1, 8) r(i)
+),
+weeks AS (
+  SELECT w.zone_id, w.day, k, coalesce(l.load, 0) AS load
+  FROM wanted w CROSS JOIN range(1, 10) r(k)
+  LEFT JOIN loads l ON l.zone_id = w.zone_id AND l.stop_date = w.day - CAST(7 * k AS INTEGER)
+)
+SELECT zone_id, day, avg(load) FILTER (WHERE k <= 8) AS forecast,
+       CAST(sum(load) FILTER (WHERE k = 1) AS BIGINT) AS previous_load,
+       avg(load) FILTER (WHERE k >= 2) AS previous_forecast
+FROM weeks GROUP BY zone_id, day"""
+
 WEIGHT_RECONCILIATION_SQL = f"""WITH {STOPS_CTE}, {SUMMARY_CTE}, {_REPEATS},
 logged AS (
   SELECT route, stop_date, sum(weight) AS log_weight,

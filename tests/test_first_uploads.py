@@ -163,3 +163,37 @@ def test_service_stretches_and_gaps(spark, scratch):
         (7, date(days[0]), date(days[2]), 3, None), (7, date(days[3]), date(days[3]), 1, 3),
         (7, date(days[4]), date(days[4]), 1, 1), (8, date(days[0]), date(days[0]), 1, None),
     ]
+
+
+def test_forecast_is_the_mean_of_the_same_weekday(spark, scratch):
+    last = T0.date()
+
+    def back(days):
+        return str(last - dt.timedelta(days))
+
+    folder = tables(
+        spark, scratch,
+        stop_log=[
+            (1, "a", T0, stop(date=back(0), zone="Z1", parcels=8)),
+            (2, "a", T0, stop(date=back(7), zone="Z1", parcels=16) + stop(date=back(7), zone="Z1")),
+            (3, "a", T0, stop(date=back(56), zone="Z1", parcels=80)),
+            (4, "a", T0, stop(date=back(62), zone="Z2")), (5, "a", T0, stop(date=back(63), zone="Z3", parcels=1)),
+            (6, "a", T0, stop(date=back(-400), zone="Z4", parcels=1)),
+        ],
+    )
+    rows = first_uploads.zone_load_forecast(spark, folder).collect()
+    assert {r.zone_id for r in rows} == {"Z1", "Z2"} and len(rows) == 14
+    busy = [tuple(r) for r in rows if r.forecast or r.previous_load or r.previous_forecast]
+    assert busy == [("Z1", last + dt.timedelta(7), 3.0, 8, 12.0)]
+    earlier = first_uploads.zone_load_forecast(spark, folder, last - dt.timedelta(1)).collect()
+    assert [r.forecast for r in earlier if r.zone_id == "Z1" and r.day == last] == [12.0]
+
+
+def test_steps_of_a_fit_end_with_its_quality(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    steps = sorted(costs.cost_model_for_vehicle_steps(spark, folder).collect(), key=lambda r: r.iteration)
+    model = costs.cost_model_for_vehicle(spark, folder).first()
+    assert [r.iteration for r in steps] == list(range(steps[0].total_iterations + 1))
+    assert [r.objective for r in steps] == sorted((r.objective for r in steps), reverse=True)
+    assert all((r.rmse, r.r2) == pytest.approx((model.rmse, model.r2)) for r in steps)
+    assert costs.cost_model_for_vehicle_steps(spark, folder, "no such type").collect() == []

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelflow.functions.text import strip_ws
@@ -93,20 +93,61 @@ def operations_totals(spark: SparkSession, folder: str) -> DataFrame:
         keep=("source_file",),
     )
     by = ("depot", "zone_id", "weekday", "month")
-    named = [F.when(F.grouping(c) == 0, F.lit(c)) for c in by]
-    return (
+    # decimals, as a part's total may be too large for a bigint where the whole isn't
+    whole = [F.sum(F.col(c).cast("decimal(19,0)")).alias(c) for c in ("parcels", "customers")]
+    loads = saved_rows(
         _first_uploads(spark, folder, stops)
         .withColumns({"depot": depot_of("source_file"), "month": F.trunc("stop_date", "month")})
-        .cube(*by)
+        .groupBy(*by, *routes.ROUTE_DAY)
+        .agg(F.count(F.lit(1)).alias("n_stops"), *whole, F.sum("weight").alias("weight"))
+    )
+    measures = ("n_stops", "parcels", "customers", "weight")
+    sums = loads.cube(*by).agg(
+        F.grouping_id().alias("left_out"), *[F.sum(c).alias(c) for c in measures]
+    )
+    named = [F.when(F.col("left_out").bitwiseAND(8 >> i) == 0, F.lit(c)) for i, c in enumerate(by)]
+    return (
+        sums.unionByName(_route_days_by_level(loads), allowMissingColumns=True)
+        .groupBy("left_out", *by)
         .agg(
-            F.concat_ws(",", *named).alias("level"),
-            F.count(F.lit(1)).alias("n_stops"),
-            F.count_distinct(*routes.ROUTE_DAY).alias("n_route_days"),
-            F.try_sum("parcels").alias("parcels"),
-            F.try_sum("customers").alias("customers"),
-            F.sum("weight").alias("weight"),
+            F.coalesce(F.sum("n_route_days"), F.lit(0)).alias("n_route_days"),
+            *[F.sum(c).alias(c) for c in measures],
+        )
+        .select(
+            F.concat_ws(",", *named).alias("level"), *by, "n_stops", "n_route_days",
+            *[F.col(c).try_cast("bigint").alias(c) for c in ("parcels", "customers")], "weight",
         )
-        .select("level", *by, "n_stops", "n_route_days", "parcels", "customers", "weight")
+    )
+
+
+def _route_days_by_level(loads: DataFrame) -> DataFrame:
+    """Number of route-days in each group of a cube by depot, zone, weekday and month.
+
+    ``left_out`` is the level as ``grouping_id`` gives it. A route-day first lists
+    its own groups of each level, once each, so that only counts are left to add
+    up. It lies in one month, so the months' counts add up as well.
+    """
+    places = {"depot": 8, "zone_id": 4, "weekday": 2}
+
+    def groups(left_out: int) -> Column:
+        kept = [F.when(F.lit(not left_out & bit), F.col(c)).alias(c) for c, bit in places.items()]
+        return F.collect_set(F.struct(F.lit(left_out).cast("bigint").alias("left_out"), *kept))
+
+    months = F.array(
+        F.struct(F.lit(0).alias("bit"), "month"),
+        F.struct(F.lit(1).alias("bit"), F.lit(None).cast("date").alias("month")),
+    )
+    return (
+        loads.where("route is not null and stop_date is not null")
+        .repartition(*routes.ROUTE_DAY)
+        .groupBy(*routes.ROUTE_DAY, "month")
+        .agg(F.concat(*map(groups, range(0, 16, 2))).alias("groups"))
+        .select("month", F.inline("groups"))
+        .groupBy("left_out", *places, "month")
+        .agg(F.count(F.lit(1)).alias("n_route_days"))
+        .select("left_out", *places, "n_route_days", F.inline(months))
+        .withColumn("left_out", F.col("left_out") + F.col("bit"))
+        .drop("bit")
     )
 
 

@@ -129,6 +129,31 @@ def test_totals_keep_missing_values_apart_from_subtotals(spark, scratch):
         assert sum(r[4] for r in level) == 3
 
 
+def test_totals_count_a_route_day_once_in_each_group(spark, scratch):
+    def at(zone, weekday, parcels=1, day="2023-05-04"):
+        return stop(route=1, date=day, zone=zone, weekday=weekday, parcels=parcels)
+
+    most = 2**63 - 1
+    folder = tables(
+        spark, scratch,
+        stop_log=[
+            (1, "north/a.txt", T0, at("Z1", 4) + at("Z2", 4) + at("Z1", 5)),
+            (2, "south/a.txt", T0, at("Z1", 4, most)), (3, "south/a.txt", T0, at("Z1", 4, 2)),
+            (4, "south/a.txt", T0, at("Z1", 4, -5) + at("Z1", 4, day="2023-06-01")),
+        ],
+    )
+    totals = first_uploads.operations_totals(spark, folder)
+    got = {tuple(r)[:5]: (r.n_stops, r.n_route_days, r.parcels) for r in totals.collect()}
+    may = dt.date(2023, 5, 1)
+    assert got["", None, None, None, None] == (7, 2, None)
+    assert got["month", None, None, None, may] == (6, 1, most)
+    assert got["depot,zone_id", "north", "Z1", None, None] == (2, 1, 2)
+    assert got["zone_id,weekday", None, "Z1", 4, None] == (5, 2, most - 1)
+    # levels are formed from totals: stops' route-days aren't repeated for each of them
+    plan = totals._jdf.queryExecution().optimizedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Expand" in x and "route#" in x]
+
+
 def test_customers_bear_costs_by_weight(spark, scratch):
     day, other = "2023-05-04", "2023-05-05"
     load = stop(route=1, date=day, weight=1, company="A", kind="shop")

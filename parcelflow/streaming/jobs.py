@@ -65,18 +65,22 @@ def run(stream: DataFrame, reports: dict[str, Report], out: str, checkpoint: str
     """Write what each batch adds to the named reports, until all uploads are read.
 
     A later call with the same ``checkpoint`` continues where this one ended.
-    With ``once``, copies of a line count once.
+    With ``once``, copies of a line count once. A batch that is read only once
+    isn't cached: a task would read its part of the files and of the cache.
     """
+    cached = once or len(reports) > 1
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = unseen_lines(batch, batch_id, f"{out}/seen") if once else batch
-        lines.persist()
+        if cached:
+            lines.persist()
         for name, report in reports.items():
             report(lines).write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
         if once:
             seen = lines.select("line_id", "day").orderBy("day")
             seen.write.mode("overwrite").parquet(f"{out}/seen/batch={batch_id}")
-        lines.unpersist()
+        if cached:
+            lines.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(write)

@@ -168,3 +168,22 @@ def test_cutoffs_of_far_dates_in_another_time_zone(spark, landing, scratch):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert found == {(2, 1, 1), (2**53 + 1, 1, 0)}
     assert passed == 1
+
+
+def test_a_batch_that_is_read_once_is_not_cached(spark, scratch, landing):
+    drop_file(spark, batch(spark, made_up_days()[0]), landing, 0)
+    cached = {}
+
+    def report(name):
+        def lines(df):
+            cached[name] = df.is_cached
+            return df
+
+        return lines
+
+    for name, names, once in (("one", "a", False), ("two", "bc", False), ("once", "d", True)):
+        stream = jobs.landing_stream(spark, landing, SCHEMA)
+        out = os.path.join(scratch, name)
+        jobs.run(stream, {x: report(x) for x in names}, f"{out}/out", f"{out}/checkpoint", once)
+        assert jobs.read_batches(spark, f"{out}/out", names[0]).count() == 3
+    assert cached == {"a": False, "b": True, "c": True, "d": True}

@@ -116,6 +116,11 @@ def training_rows(labelled: DataFrame, max_documents: int) -> list:
     return sample.limit(max_documents).collect()
 
 
+def _weights(counts: np.ndarray) -> np.ndarray:
+    weights = counts.astype(np.float32)
+    return weights / max(weights.sum(), 1)
+
+
 def train(
     labelled: DataFrame,
     max_documents: int = 4000,
@@ -138,9 +143,9 @@ def train(
     languages = tuple(sorted({r.lang for r in rows}))
     examples = []
     for r in sorted(rows, key=lambda r: (r.places, r.counts, r.lang)):
-        places = np.frombuffer(r.places, dtype="<u2").astype(np.int64)
-        weights = np.frombuffer(r.counts, dtype="<i4").astype(np.float32)
-        examples.append((places, weights / max(weights.sum(), 1), languages.index(r.lang)))
+        # views of the rows' own bytes: all examples are in the driver's memory at once
+        places, counts = np.frombuffer(r.places, dtype="<u2"), np.frombuffer(r.counts, dtype="<i4")
+        examples.append((places, counts, languages.index(r.lang)))
     rng.shuffle(examples)
     kept_back, fitted = examples[::5], [x for i, x in enumerate(examples) if i % 5]
 
@@ -149,7 +154,8 @@ def train(
     bias = np.zeros(len(languages), dtype=np.float32)
     steps = passes * len(fitted)
     for step in range(steps):
-        places, weights, label = fitted[step % len(fitted)]
+        places, counts, label = fitted[step % len(fitted)]
+        weights = _weights(counts)
         rate = 2.0 * (1 - step / steps)
         average = weights @ embeddings[places]
         error = _softmax(average @ softmax + bias)
@@ -161,7 +167,7 @@ def train(
         embeddings[places] -= (rate * 50) * np.outer(weights, back)
     table = embeddings @ softmax
 
-    raw = np.array([w @ table[p] + bias for p, w, _ in kept_back])
+    raw = np.array([_weights(c) @ table[p] + bias for p, c, _ in kept_back])
     labels = np.array([label for *_, label in kept_back])
     rows_at = np.arange(len(labels))
     temperature = min(

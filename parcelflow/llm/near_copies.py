@@ -475,10 +475,20 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
             sets = sets.union(_shingle_sets(docs, new, width))
         return saved(_verified(pairs, saved(_picked(sets, "doc_id", _members(pairs))), percent))
 
+    def joined(parts: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The components after the links among ``pairs``.
+
+        Each step of a job takes memory of the driver too, so none is made for
+        nothing, and what is joined already comes as one link per document.
+        """
+        if pairs.isEmpty():
+            return parts
+        links = verified(pairs)
+        return parts if links.isEmpty() else components(parts.toDF("a", "b").union(links))
+
     # One pair per document first; most others then join what is joined already.
     first = closest.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = _verified(first, sets, percent).transform(saved)
-    parts = components(links)
+    parts = components(_verified(first, sets, percent).transform(saved))
     rest = (
         closest.join(first, ["a", "b"], "left_anti")
         .join(parts.toDF("a", "part_a"), "a", "left")
@@ -487,8 +497,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .select("a", "b")
         .transform(saved)
     )
-    links = links.union(verified(rest))
-    parts = components(links)
+    parts = joined(parts, rest)
 
     # Then the tiles of a long list are joined through one document of each component.
     long_lists = postings.where("n_tiles > 1")
@@ -497,8 +506,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
             F.min("doc_id").alias("doc_id"), F.first("n_tiles").alias("n_tiles")
         )
         speakers = speakers.withColumn("tile", F.expr("cast(pmod(xxhash64(doc_id, 1), n_tiles) as int)"))
-        links = links.union(verified(pairs(speakers.withColumns(alone), False)))
-        parts = components(links)
+        parts = joined(parts, pairs(speakers.withColumns(alone), False))
 
     # What still holds different components is compared in full, tile by tile. In a
     # short list, only documents with a close pair can have another.
@@ -516,7 +524,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     )
     others = pairs(near.join(both, ["key", "tile"]), True)
     others = others.join(closest, ["a", "b"], "left_anti").transform(saved)
-    parts = components(links.union(verified(others)))
+    parts = joined(parts, others)
 
     members = classes.join(parts, classes.class_id == parts.node, "left").select(
         "set_id", F.coalesce("component_id", "class_id").alias("component_id")

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+from types import SimpleNamespace
+
+import numpy as np
 
 from parcelflow.llm import language as op
 
@@ -59,3 +63,16 @@ def test_without_labels_nothing_is_recognised(spark):
 def test_the_sample_is_bounded(spark):
     docs = spark.createDataFrame(texts(4, 400), "doc_id long, text string, lang string")
     assert 20 <= len(op.training_rows(docs, 60)) <= 60
+
+
+def test_training_keeps_one_copy_of_its_examples(monkeypatch):
+    # made-up counts, 12 MB of them
+    places, counts = np.arange(5000, dtype="<u2").tobytes(), np.ones(5000, dtype="<i4")
+    rows = [SimpleNamespace(lang="ab"[i % 2], places=places, counts=(counts + i).tobytes()) for i in range(400)]
+    monkeypatch.setattr(op, "training_rows", lambda labelled, max_documents: rows)
+    tracemalloc.start()
+    try:
+        assert op.train(None, passes=1).languages == ("a", "b")
+        assert tracemalloc.get_traced_memory()[1] < 12e6
+    finally:
+        tracemalloc.stop()

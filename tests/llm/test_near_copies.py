@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from parcelflow.llm import near_copies as op
+from parcelflow.llm.components import components
 
 
 def brute_force(docs, width, percent):
@@ -110,3 +111,12 @@ def test_repeated_rows_missing_ids_and_extra_columns(spark):
         (0, "y"), (1, "x"), (1, "x"),
     ]
     assert op.near_copies(docs.where("false")).count() == 0
+
+
+def test_components_are_searched_again_only_for_new_links(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(op, "components", lambda links: searched.append(1) or components(links))
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d e"), (3, "x y z")], "doc_id long, text string")
+    found = {tuple(r) for r in op.near_copies(docs, 1, 80).collect()}
+    assert found == {(1, 4, 1), (2, 5, 1), (3, 3, 3)}
+    assert len(searched) == 1

@@ -20,9 +20,11 @@ threshold. The join is exact up to the hashing of shingles:
    together, closest pairs first; they are verified on whole sets. The documents
    of a long list are dealt into tiles, which are compared by themselves and then
    joined through one document of each component.
-5. Pairs that passed but whose documents are still apart after that are
-   verified too, also across tiles. So no link that joins anything is lost, and a
-   group of copies gives about as many pairs as it has members, not their square.
+5. Documents that may still link with another component after that, also across
+   tiles, get their whole sets and are compared list by list. A list gives only
+   the links that join its components. So no link that joins anything is lost,
+   and a comparison makes no more rows than it reads, however many documents of a
+   group are nearly, but not quite, similar enough.
 """
 
 from __future__ import annotations
@@ -229,64 +231,101 @@ class _Group:
             if nearest[last] < far:
                 yield int(inside[last]), last
 
-    def apart(self, labels: np.ndarray, tiles: np.ndarray) -> Iterator[tuple[int, int]]:
-        """All close pairs of sets with different labels; of two tiles, pairs across."""
+    def apart(self, labels: np.ndarray, tiles: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each set with the later ones of other labels it is close to; of two tiles, those across."""
         across = tiles.min() < tiles.max()
         for i in range(len(labels) - 1):
             later = np.arange(i + 1, len(labels))
             wanted = labels[later] != labels[i]
             if across:
                 wanted &= tiles[later] != tiles[i]
-            for j in self.close(i, later[wanted])[0]:
-                yield i, int(j)
+            close = self.close(i, later[wanted])[0]
+            if len(close):
+                yield i, close
 
+    def links(
+        self, labels: np.ndarray, tiles: np.ndarray, sets: list[np.ndarray]
+    ) -> Iterator[tuple[int, int]]:
+        """Pairs of similar whole ``sets`` that join all labels which such pairs do."""
+        labels = labels.copy()
+        for i, close in self.apart(labels, tiles):  # which sees the labels joined so far
+            for j in close:
+                if labels[j] != labels[i] and _similar(sets[i], sets[j], self.percent):
+                    labels[labels == labels[j]] = labels[i]
+                    yield i, int(j)
 
-#: Pairs that a task gathers before it hands them on.
-PAIRS_AT_ONCE = 1 << 16
 
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= percent * (len(x) + len(y) - common)
 
-def _pair_finder(percent: int, apart: bool) -> Callable:
-    """Compares the documents of each list; the rows of a list come in a row.
 
-    Gives the pairs that each list's documents need to hang together or, if
-    ``apart``, all pairs of documents in different components.
-    """
+#: What tells one list from another, and what is known of each document in it.
+LIST = ["key", "tile_a", "tile_b"]
+MEMBER = ["doc_id", "component_id", "tile", "n_shingles", "parity"]
+#: Rows that a task gathers before it hands them on.
+ROWS_AT_ONCE = 1 << 16
+
+
+def _on_lists(find: Callable[..., Iterator[tuple]], percent: int, names: list[str]) -> Callable:
+    """``find`` on each list of documents; the rows of a list come in a row.
 
-    def of_list(rows: list[tuple]) -> Iterator[tuple]:
-        ids, labels, tiles, sizes, bits = zip(*rows, strict=True)
-        if apart and len(set(labels)) == 1:
-            return
-        group = _Group(np.array(sizes), [np.frombuffer(x, dtype=np.uint64) for x in bits], percent)
-        numbers = np.unique(labels, return_inverse=True)[1]
-        for i, j in group.apart(numbers, np.array(tiles)) if apart else group.forest():
-            yield min(ids[i], ids[j]), max(ids[i], ids[j])
+    It gets the list's sets as a group and its columns, and gives rows of ``names``.
+    """
 
     def lists(batches: Iterator[pd.DataFrame]) -> Iterator[list[tuple]]:
         rows, current = [], None
         for batch in batches:
-            columns = ["doc_id", "component_id", "tile", "n_shingles", "parity"]
-            for *key, row in zip(
-                batch["key"], batch["tile_a"], batch["tile_b"],
-                zip(*(batch[c] for c in columns), strict=True), strict=True,
-            ):
-                if key != current:
+            for row in batch.itertuples(index=False, name=None):
+                if row[: len(LIST)] != current:
                     yield rows
-                    rows, current = [], key
+                    rows, current = [], row[: len(LIST)]
                 rows.append(row)
         yield rows
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = set()
         for rows in lists(batches):
-            for pair in of_list(rows) if len(rows) > 1 else ():
-                found.add(pair)
-                if len(found) == PAIRS_AT_ONCE:
-                    yield pd.DataFrame(found, columns=["a", "b"])
+            if len(rows) < 2:
+                continue
+            columns = dict(zip(LIST + MEMBER + ["shingles"], zip(*rows, strict=True), strict=False))
+            bits = [np.frombuffer(x, dtype=np.uint64) for x in columns["parity"]]
+            for row in find(_Group(np.array(columns["n_shingles"]), bits, percent), columns):
+                found.add(row)
+                if len(found) == ROWS_AT_ONCE:
+                    yield pd.DataFrame(found, columns=names)
                     found.clear()
         if found:
-            yield pd.DataFrame(found, columns=["a", "b"])
+            yield pd.DataFrame(found, columns=names)
+
+    return frugal(run)
+
+
+def _closest(group: _Group, columns: dict[str, tuple]) -> Iterator[tuple]:
+    """The pairs that a list's documents need to hang together."""
+    ids = columns["doc_id"]
+    for i, j in group.forest():
+        yield min(ids[i], ids[j]), max(ids[i], ids[j])
+
+
+def _labels(columns: dict[str, tuple]) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(columns["component_id"], return_inverse=True)[1], np.array(columns["tile"])
+
+
+def _undecided(group: _Group, columns: dict[str, tuple]) -> Iterator[tuple]:
+    """The rows of a list whose documents are close to one of another component."""
+    found = np.zeros(len(group.sizes), dtype=bool)
+    for i, close in group.apart(*_labels(columns)):
+        found[i] = found[close] = True
+    for i in np.flatnonzero(found):
+        yield tuple(columns[name][i] for name in LIST + MEMBER)
 
-    return frugal(find)
+
+def _links(group: _Group, columns: dict[str, tuple]) -> Iterator[tuple]:
+    """The links that join a list's components."""
+    ids, sets = columns["doc_id"], [np.frombuffer(x, dtype="<u4") for x in columns["shingles"]]
+    for i, j in group.links(*_labels(columns), sets):
+        yield min(ids[i], ids[j]), max(ids[i], ids[j])
 
 
 def _features(width: int, percent: int, table: np.ndarray) -> Callable:
@@ -375,11 +414,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     def similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            fits = []
-            for x, y in zip(batch["x"], batch["y"], strict=True):
-                x, y = np.frombuffer(x, dtype="<u4"), np.frombuffer(y, dtype="<u4")
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                fits.append(100 * common >= percent * (len(x) + len(y) - common))
+            fits = [
+                _similar(np.frombuffer(x, dtype="<u4"), np.frombuffer(y, dtype="<u4"), percent)
+                for x, y in zip(batch["x"], batch["y"], strict=True)
+            ]
             yield batch.loc[fits, ["a", "b"]]
 
     return (
@@ -423,13 +461,13 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     postings = firsts.select("doc_id", F.explode("keys").alias("key"))
     # Copies share most of their keys, so many keys have the same documents; one
     # of them is enough. Their documents are told apart by sums of hash halves.
-    member = F.xxhash64("doc_id")
+    hashed = F.xxhash64("doc_id")
     shared = (
         postings.groupBy("key")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            F.sum(F.shiftrightunsigned(member, 33)).alias("high"),
-            F.sum(member.bitwiseAND(F.lit((1 << 31) - 1))).alias("low"),
+            F.sum(F.shiftrightunsigned(hashed, 33)).alias("high"),
+            F.sum(hashed.bitwiseAND(F.lit((1 << 31) - 1))).alias("low"),
         )
         .where("n > 1")
         .groupBy("n", "high", "low")
@@ -446,16 +484,18 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .transform(saved)
     )
 
-    def pairs(rows: DataFrame, apart: bool) -> DataFrame:
-        return (
-            rows.select("key", "tile_a", "tile_b", "tile", "doc_id", "component_id")
-            .join(firsts.select("doc_id", "n_shingles", "parity"), "doc_id")
-            .repartition("key", "tile_a", "tile_b")
-            .sortWithinPartitions("key", "tile_a", "tile_b")
-            .mapInPandas(_pair_finder(percent, apart), f"a {id_type}, b {id_type}")
-            .distinct()
-            .transform(saved)
-        )
+    pair = f"a {id_type}, b {id_type}"
+    member = f"doc_id {id_type}, component_id {id_type}, tile int, n_shingles long, parity binary"
+
+    def on_lists(rows: DataFrame, find: Callable, names: list[str], schema: str) -> DataFrame:
+        rows = rows.repartition(*LIST).sortWithinPartitions(*LIST)
+        return rows.mapInPandas(_on_lists(find, percent, names), schema)
+
+    def with_parity(rows: DataFrame) -> DataFrame:
+        return rows.join(firsts.select("doc_id", "n_shingles", "parity"), "doc_id").select(LIST + MEMBER)
+
+    def closest_pairs(rows: DataFrame) -> DataFrame:
+        return saved(on_lists(with_parity(rows), _closest, ["a", "b"], pair).distinct())
 
     def labelled(rows: DataFrame, parts: DataFrame) -> DataFrame:
         return rows.join(parts, rows.doc_id == parts.node, "left").withColumn(
@@ -464,28 +504,35 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
     # First, documents meet those of their own tile.
     alone = {"tile_a": F.col("tile"), "tile_b": F.col("tile")}
-    closest = pairs(postings.withColumns({"component_id": F.col("doc_id"), **alone}), False)
+    closest = closest_pairs(postings.withColumns({"component_id": F.col("doc_id"), **alone}))
     sets = _shingle_sets(docs, _members(closest), width)
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """Links among ``pairs``; documents that had no pair yet get their sets first."""
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        """The sets of the ``wanted`` documents; those that had no pair yet get theirs first."""
         nonlocal sets
-        new = saved(_members(pairs).join(sets, "doc_id", "left_anti").distinct())
+        new = saved(wanted.join(sets, "doc_id", "left_anti").distinct())
         if not new.isEmpty():
             sets = sets.union(_shingle_sets(docs, new, width))
-        return saved(_verified(pairs, saved(_picked(sets, "doc_id", _members(pairs))), percent))
+        return saved(_picked(sets, "doc_id", wanted))
 
-    def joined(parts: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The components after the links among ``pairs``.
+    def joined(parts: DataFrame, rows: DataFrame, find_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The components after the links that are found among ``rows``.
 
         Each step of a job takes memory of the driver too, so none is made for
         nothing, and what is joined already comes as one link per document.
         """
-        if pairs.isEmpty():
+        if rows.isEmpty():
             return parts
-        links = verified(pairs)
+        links = saved(find_links(rows))
         return parts if links.isEmpty() else components(parts.toDF("a", "b").union(links))
 
+    def verified(pairs: DataFrame) -> DataFrame:
+        return _verified(pairs, sets_of(_members(pairs)), percent)
+
+    def links_of_lists(rows: DataFrame) -> DataFrame:
+        rows = rows.join(sets_of(rows.select("doc_id")), "doc_id").select(*LIST, *MEMBER, "shingles")
+        return on_lists(rows, _links, ["a", "b"], pair).distinct()
+
     # One pair per document first; most others then join what is joined already.
     first = closest.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
     parts = components(_verified(first, sets, percent).transform(saved))
@@ -497,7 +544,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .select("a", "b")
         .transform(saved)
     )
-    parts = joined(parts, rest)
+    parts = joined(parts, rest, verified)
 
     # Then the tiles of a long list are joined through one document of each component.
     long_lists = postings.where("n_tiles > 1")
@@ -506,7 +553,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
             F.min("doc_id").alias("doc_id"), F.first("n_tiles").alias("n_tiles")
         )
         speakers = speakers.withColumn("tile", F.expr("cast(pmod(xxhash64(doc_id, 1), n_tiles) as int)"))
-        parts = joined(parts, pairs(speakers.withColumns(alone), False))
+        parts = joined(parts, closest_pairs(speakers.withColumns(alone)), verified)
 
     # What still holds different components is compared in full, tile by tile. In a
     # short list, only documents with a close pair can have another.
@@ -522,9 +569,9 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         .withColumn("tile", F.explode(F.array_distinct(F.array("tile_a", "tile_b"))))
         .drop("low", "high")
     )
-    others = pairs(near.join(both, ["key", "tile"]), True)
-    others = others.join(closest, ["a", "b"], "left_anti").transform(saved)
-    parts = joined(parts, others)
+    schema = f"key long, tile_a int, tile_b int, {member}"
+    undecided = on_lists(with_parity(near.join(both, ["key", "tile"])), _undecided, LIST + MEMBER, schema)
+    parts = joined(parts, saved(undecided), links_of_lists)
 
     members = classes.join(parts, classes.class_id == parts.node, "left").select(
         "set_id", F.coalesce("component_id", "class_id").alias("component_id")

@@ -12,6 +12,7 @@ import pytest
 
 from parcelflow.llm import near_copies as op
 from parcelflow.llm.components import components
+from parcelflow.llm.saving import saved
 
 
 def brute_force(docs, width, percent):
@@ -120,3 +121,21 @@ def test_components_are_searched_again_only_for_new_links(spark, monkeypatch):
     found = {tuple(r) for r in op.near_copies(docs, 1, 80).collect()}
     assert found == {(1, 4, 1), (2, 5, 1), (3, 3, 3)}
     assert len(searched) == 1
+
+
+def test_nearly_similar_documents_do_not_make_a_row_for_each_pair(spark, monkeypatch):
+    """Of 240 texts, any two share 79 % of their words, and only 40 pairs link."""
+    common = " ".join(f"w{i}" for i in range(100))
+    docs = [(i, " ".join([common, *(f"own{i}x{k}" for k in range(13))])) for i in range(200)]
+    docs += [(200 + i, f"{text} more{i}") for i, text in docs[:40]]
+    rows = []
+
+    def counted(df):
+        df = saved(df)
+        rows.append(df.count())
+        return df
+
+    monkeypatch.setattr(op, "saved", counted)
+    found = op.near_copies(spark.createDataFrame(docs, "doc_id long, text string"), 1, 80)
+    assert {tuple(r) for r in found.collect()} == brute_force(docs, 1, 80)
+    assert max(rows) <= 10 * len(docs)

@@ -11,11 +11,12 @@ from parcelflow.llm.saving import saved
 def components(edges: DataFrame) -> DataFrame:
     """The smallest node that each node of ``edges`` (a, b) reaches.
 
-    Returns ``node`` and ``component_id``, one row per node that has an edge to
-    another node. Every round links each node's larger neighbours to its
+    Returns ``node`` and ``component_id``, one row per node that reaches a
+    smaller one. Every round links each node's larger neighbours to its
     smallest one and then each node's smaller neighbours to the smallest, until
-    all edges point at their component's smallest node. No round has more rows
-    than there are edges, and each is written to the checkpoint folder.
+    all edges point at their component's smallest node. Edges that do so from
+    the start take no round. No round has more rows than there are edges, and
+    each is written to the checkpoint folder.
     """
     edges = (
         edges.where("a <> b")
@@ -23,26 +24,23 @@ def components(edges: DataFrame) -> DataFrame:
         .distinct()
         .transform(saved)
     )
-    before = None
     while True:
-        both = edges.union(edges.select("b", "a"))
-        smallest = both.groupBy("a").agg(F.min("b").alias("low"))
-        smallest = smallest.select("a", F.least("a", "low").alias("low"))
-        large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.where("a <> b").distinct()
-        smallest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(smallest, "a")
+        ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+        neighbours = (
+            edges.select(F.inline(ends))
+            .groupBy("a")
+            .agg(F.min("b").alias("low"), F.max("b").alias("high"))
+            .transform(saved)
+        )
+        # A node with a smaller neighbour must have no other one.
+        if neighbours.where("low < a and low < high").isEmpty():
+            return edges.toDF("node", "component_id")
+        smallest = neighbours.select(F.col("a").alias("b"), F.least("a", "low").alias("low"))
+        large = edges.join(smallest, "b").select("a", F.col("low").alias("b"))
+        small = large.join(large.groupBy("a").agg(F.min("b").alias("low")), "a")
         edges = (
-            small.select("a", F.col("low").alias("b"))
-            .union(small.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
+            small.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+            .where("a <> b")
             .distinct()
             .transform(saved)
         )
-        now = edges.agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-        ).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component_id")).union(
-                edges.select("b", "b").distinct()
-            )
-        before = now

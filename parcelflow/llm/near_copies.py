@@ -322,8 +322,8 @@ def _undecided(group: _Group, columns: dict[str, tuple]) -> Iterator[tuple]:
 
 
 def _links(group: _Group, columns: dict[str, tuple]) -> Iterator[tuple]:
-    """The links that join a list's components."""
-    ids, sets = columns["doc_id"], [np.frombuffer(x, dtype="<u4") for x in columns["shingles"]]
+    """The components of a list that links join, pair by pair."""
+    ids, sets = columns["component_id"], [np.frombuffer(x, dtype="<u4") for x in columns["shingles"]]
     for i, j in group.links(*_labels(columns), sets):
         yield min(ids[i], ids[j]), max(ids[i], ids[j])
 
@@ -507,53 +507,31 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     closest = closest_pairs(postings.withColumns({"component_id": F.col("doc_id"), **alone}))
     sets = _shingle_sets(docs, _members(closest), width)
 
+    # Copies have much the same closest pairs in all their lists, so there are few.
+    parts = components(_verified(closest, sets, percent))
+
+    # Then the tiles of a long list are joined through one document of each component.
+    long_lists = postings.where("n_tiles > 1")
+    tiled = not long_lists.isEmpty()
+
     def sets_of(wanted: DataFrame) -> DataFrame:
-        """The sets of the ``wanted`` documents; those that had no pair yet get theirs first."""
+        """The sets of the ``wanted`` documents; across tiles, some had no pair yet and get theirs first."""
         nonlocal sets
-        new = saved(wanted.join(sets, "doc_id", "left_anti").distinct())
-        if not new.isEmpty():
-            sets = sets.union(_shingle_sets(docs, new, width))
+        if tiled:
+            new = saved(wanted.join(sets, "doc_id", "left_anti").distinct())
+            if not new.isEmpty():
+                sets = sets.union(_shingle_sets(docs, new, width))
         return saved(_picked(sets, "doc_id", wanted))
 
-    def joined(parts: DataFrame, rows: DataFrame, find_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The components after the links that are found among ``rows``.
-
-        Each step of a job takes memory of the driver too, so none is made for
-        nothing, and what is joined already comes as one link per document.
-        """
-        if rows.isEmpty():
-            return parts
-        links = saved(find_links(rows))
-        return parts if links.isEmpty() else components(parts.toDF("a", "b").union(links))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        return _verified(pairs, sets_of(_members(pairs)), percent)
-
-    def links_of_lists(rows: DataFrame) -> DataFrame:
-        rows = rows.join(sets_of(rows.select("doc_id")), "doc_id").select(*LIST, *MEMBER, "shingles")
-        return on_lists(rows, _links, ["a", "b"], pair).distinct()
-
-    # One pair per document first; most others then join what is joined already.
-    first = closest.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    parts = components(_verified(first, sets, percent).transform(saved))
-    rest = (
-        closest.join(first, ["a", "b"], "left_anti")
-        .join(parts.toDF("a", "part_a"), "a", "left")
-        .join(parts.toDF("b", "part_b"), "b", "left")
-        .where(F.coalesce("part_a", "a") != F.coalesce("part_b", "b"))
-        .select("a", "b")
-        .transform(saved)
-    )
-    parts = joined(parts, rest, verified)
-
-    # Then the tiles of a long list are joined through one document of each component.
-    long_lists = postings.where("n_tiles > 1")
-    if not long_lists.isEmpty():
+    if tiled:
         speakers = labelled(long_lists, parts).groupBy("key", "component_id").agg(
             F.min("doc_id").alias("doc_id"), F.first("n_tiles").alias("n_tiles")
         )
         speakers = speakers.withColumn("tile", F.expr("cast(pmod(xxhash64(doc_id, 1), n_tiles) as int)"))
-        parts = joined(parts, closest_pairs(speakers.withColumns(alone)), verified)
+        pairs = closest_pairs(speakers.withColumns(alone))
+        if not pairs.isEmpty():
+            links = _verified(pairs, sets_of(_members(pairs)), percent)
+            parts = components(parts.toDF("a", "b").union(links))
 
     # What still holds different components is compared in full, tile by tile. In a
     # short list, only documents with a close pair can have another.
@@ -571,11 +549,18 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     )
     schema = f"key long, tile_a int, tile_b int, {member}"
     undecided = on_lists(with_parity(near.join(both, ["key", "tile"])), _undecided, LIST + MEMBER, schema)
-    parts = joined(parts, saved(undecided), links_of_lists)
-
+    undecided = saved(undecided)
     members = classes.join(parts, classes.class_id == parts.node, "left").select(
         "set_id", F.coalesce("component_id", "class_id").alias("component_id")
     )
+    # Each step of a job takes memory of the driver too, so none is made for nothing.
+    if not undecided.isEmpty():
+        rows = undecided.join(sets_of(undecided.select("doc_id")), "doc_id")
+        links = on_lists(rows.select(*LIST, *MEMBER, "shingles"), _links, ["a", "b"], pair)
+        joined = components(links).toDF("component_id", "smallest")
+        members = members.join(joined, "component_id", "left").select(
+            "set_id", F.coalesce("smallest", "component_id").alias("component_id")
+        )
     return features.join(members, "set_id", "left").select(
         "doc_id",
         "n_shingles",

@@ -139,3 +139,13 @@ def test_nearly_similar_documents_do_not_make_a_row_for_each_pair(spark, monkeyp
     found = op.near_copies(spark.createDataFrame(docs, "doc_id long, text string"), 1, 80)
     assert {tuple(r) for r in found.collect()} == brute_force(docs, 1, 80)
     assert max(rows) <= 10 * len(docs)
+
+
+def test_closest_pairs_take_one_search_for_components(spark, monkeypatch):
+    """Only links that no list's closest pairs hold may take a second one."""
+    searched = []
+    monkeypatch.setattr(op, "components", lambda links: searched.append(1) or components(links))
+    docs = made_up_corpus()
+    found = op.near_copies(spark.createDataFrame(docs, "doc_id long, text string"), 3, 90)
+    assert {tuple(r) for r in found.collect()} == brute_force(docs, 3, 90)
+    assert len(searched) <= 2

Stream ingest: read and parse each batch of uploads once

Symptom: stop_log_stream_ingest read the files of every batch but the first twice, and went over the text of all its lines again for the rejects and for the list of seen lines.
Evidence: The day range of a batch was worked out before anything was cached, so it ran the scan and the removal of copies a second time; the cache then held raw text, which each output went through anew.
Fix: Remove copies, parse once and cache the typed rows; the day range, stops, rejects and seen lines all come from these. Only ids are compared with earlier batches, and a batch without repeated lines needs no join. Lines sent again in a later batch are now parsed before they are dropped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1499 -> 1540 s, shuffle 1.22 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 15.65 -> 3.79 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 7414 -> 6310 s, shuffle 7.69 -> 7.20 GB, spill 0.00 -> 0.00 GB, read 94.76 -> 25.43 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 1 GB of input CPU 1340 -> 1217 s, shuffle 1.22 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 15.71 -> 3.79 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -232,7 +232,9 @@ def stop_log_ingest(lines: DataFrame) -> DataFrame:
     return typed_stops(lines)
 
 
-def ingest_records(lines: DataFrame, drop_copies: bool = True) -> DataFrame:
+def ingest_records(
+    lines: DataFrame, drop_copies: bool = True, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Stops and quarantined lines of one parse, tagged by ``kind``.
 
     Rows with kind 'stop' carry the typed stop columns; rows with kind
@@ -240,9 +242,10 @@ def ingest_records(lines: DataFrame, drop_copies: bool = True) -> DataFrame:
     partitioned by ``kind`` stores both outputs in one pass over the log.
     ``drop_copies=False`` is for input whose copies are already gone (a
     stream deduplicated on line_id), where a ``distinct`` would turn into
-    state that keeps every record.
+    state that keeps every record. ``keep`` names line columns to carry along.
     """
     parsed = lines.select(
+        *keep,
         "line_id",
         "source_file",
         "value",
@@ -250,12 +253,13 @@ def ingest_records(lines: DataFrame, drop_copies: bool = True) -> DataFrame:
         stop_tokens("value").alias("stops"),
     )
     stops = parsed.select(
-        "line_id", F.posexplode_outer("stops").alias("stop_pos", "tokens"), "reason",
+        *keep, "line_id", F.posexplode_outer("stops").alias("stop_pos", "tokens"), "reason",
         "source_file", "value",
     )
     typed = with_typed(stops)
     is_stop = F.col("reason").isNull()
     out = typed.select(
+        *keep,
         F.when(is_stop, F.lit("stop")).otherwise(F.lit("reject")).alias("kind"),
         "line_id",
         F.when(is_stop, F.col("stop_pos")).alias("stop_pos"),

@@ -44,43 +44,70 @@ def landing_stream(
     return reader.parquet(source)
 
 
-def unseen_lines(lines: DataFrame, batch_id: int, seen: str) -> DataFrame:
-    """One row per line that no earlier batch has had, with its arrival ``day``.
+def line_ids(rows: DataFrame) -> DataFrame:
+    """The lines that a batch's rows come from, with the day they arrived."""
+    return rows.select("line_id", "day").distinct()
+
+
+def repeated_lines(rows: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The lines of a batch that an earlier batch has had.
 
     A replayed batch ignores the list that it wrote itself.
     """
-    day = F.coalesce(F.col("received_at").cast("date"), F.lit(dt.date(1970, 1, 1)))
-    lines = lines.withColumn("day", day).dropDuplicates(["line_id"])
-    if batch_id == 0:
-        return lines
     # Plain values, so that the scan skips the parts of the lists with other days.
-    first, last = lines.agg(F.min("day"), F.max("day")).first()
-    earlier = lines.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen).where(
+    first, last = rows.agg(F.min("day"), F.max("day")).first()
+    earlier = rows.sparkSession.read.schema(SEEN_SCHEMA).parquet(seen).where(
         (F.col("batch") < batch_id) & F.col("day").between(F.lit(first), F.lit(last))
     )
-    return lines.join(earlier, ["day", "line_id"], "left_anti")
+    return line_ids(rows).join(earlier, ["day", "line_id"], "left_semi")
 
 
-def run(stream: DataFrame, reports: dict[str, Report], out: str, checkpoint: str, once: bool) -> None:
+def run(
+    stream: DataFrame,
+    reports: dict[str, Report],
+    out: str,
+    checkpoint: str,
+    once: bool,
+    parse: Report | None = None,
+) -> None:
     """Write what each batch adds to the named reports, until all uploads are read.
 
     A later call with the same ``checkpoint`` continues where this one ended.
-    With ``once``, copies of a line count once. A batch that is read only once
-    isn't cached: a task would read its part of the files and of the cache.
+    With ``once``, copies of a line count once. ``parse`` turns the lines into
+    the rows that all reports read; with ``once`` it keeps ``line_id`` and
+    ``day``, the day a line arrived.
+
+    Every use of a batch reads its files anew, so a batch with more than one use
+    is cached, after ``parse``. One that is read only once isn't: a task would
+    read its part of the files and of the cache.
     """
     cached = once or len(reports) > 1
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = unseen_lines(batch, batch_id, f"{out}/seen") if once else batch
+        rows = batch
+        if once:
+            day = F.coalesce(F.col("received_at").cast("date"), F.lit(dt.date(1970, 1, 1)))
+            rows = rows.withColumn("day", day).dropDuplicates(["line_id"])
+        if parse:
+            rows = parse(rows)
         if cached:
-            lines.persist()
+            rows.persist()
+        added, repeated = rows, None
+        if once and batch_id > 0:
+            repeated = repeated_lines(rows, batch_id, f"{out}/seen").persist()
+            # counted first: with its size known, a short list is broadcast and
+            # the rows stay where they are
+            if repeated.count():
+                added = rows.join(repeated, ["day", "line_id"], "left_anti")
         for name, report in reports.items():
-            report(lines).write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
+            report(added).write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
         if once:
-            seen = lines.select("line_id", "day").orderBy("day")
+            seen = line_ids(rows).hint("rebalance", "day").sortWithinPartitions("day")
             seen.write.mode("overwrite").parquet(f"{out}/seen/batch={batch_id}")
+        if repeated is not None:
+            repeated.unpersist()
         if cached:
-            lines.unpersist()
+            rows.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(write)
@@ -105,16 +132,16 @@ def run_stop_log_ingest(
     """Append typed stops under ``<out>/stops`` and rejects under ``<out>/rejects``."""
 
     def records(lines: DataFrame) -> DataFrame:
-        return sl.ingest_records(lines.drop("day", "received_at"), drop_copies=False)
+        return sl.ingest_records(lines, drop_copies=False, keep=("day",))
 
-    def stops(lines: DataFrame) -> DataFrame:
-        return records(lines).where("kind = 'stop'").select("line_id", "stop_pos", *sl.STOP_COLUMNS)
+    def stops(rows: DataFrame) -> DataFrame:
+        return rows.where("kind = 'stop'").select("line_id", "stop_pos", *sl.STOP_COLUMNS)
 
-    def rejects(lines: DataFrame) -> DataFrame:
-        return records(lines).where("kind = 'reject'").select("line_id", "source_file", "reason", "value")
+    def rejects(rows: DataFrame) -> DataFrame:
+        return rows.where("kind = 'reject'").select("line_id", "source_file", "reason", "value")
 
     lines = landing_stream(spark, source, STOP_LOG_SCHEMA, max_files)
-    run(lines, {"stops": stops, "rejects": rejects}, out, checkpoint, once=True)
+    run(lines, {"stops": stops, "rejects": rejects}, out, checkpoint, once=True, parse=records)
 
 
 def read_ingested_stops(spark: SparkSession, out: str) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelflow.operators import routes
 from parcelflow.operators import stoplog as sl
@@ -187,3 +188,40 @@ def test_a_batch_that_is_read_once_is_not_cached(spark, scratch, landing):
         jobs.run(stream, {x: report(x) for x in names}, f"{out}/out", f"{out}/checkpoint", once)
         assert jobs.read_batches(spark, f"{out}/out", names[0]).count() == 3
     assert cached == {"a": False, "b": True, "c": True, "d": True}
+
+
+def test_each_line_is_read_once(spark, scratch, landing):
+    uploads = made_up_days()
+    for i, rows in enumerate(uploads):
+        drop_file(spark, batch(spark, rows), landing, i)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    stream = jobs.landing_stream(spark, landing, SCHEMA, 1).withColumn("value", counted("value"))
+    out = os.path.join(scratch, "out")
+    reports = {"lines": lambda df: df.select("line_id"), "texts": lambda df: df.select("value")}
+    jobs.run(stream, reports, out, os.path.join(scratch, "cp"), once=True)
+    assert sorted(r.line_id for r in jobs.read_batches(spark, out, "lines").collect()) == [1, 2, 3, 4, 5]
+    assert read.value == sum(map(len, uploads))
+
+
+def test_ingest_of_lines_with_missing_values(spark, scratch, landing):
+    # made-up uploads: lines without an id can't be told apart from copies, so
+    # each batch keeps one; a line without a time is still known when it returns
+    t = dt.datetime(2023, 5, 10, 9)
+    text = stop(1, "2023-05-10", "Z1", 3, 1, 1)
+    rows = [(None, "d/1", t, text), (None, "d/1", t, text), (1, "d/1", None, text), (2, None, t, "{")]
+    for i in range(2):
+        drop_file(spark, batch(spark, [*rows, (3 + i, "d/1", t, None)]), landing, i)
+    out = os.path.join(scratch, "out")
+    jobs.run_stop_log_ingest(spark, landing, out, os.path.join(scratch, "cp"), 1)
+    stops = [(r.line_id, r.stop_pos, r.route) for r in jobs.read_ingested_stops(spark, out).collect()]
+    assert sorted(stops, key=str) == sorted(
+        [(None, 0, 1), (None, 0, 1), (1, 0, 1), (3, None, None), (4, None, None)], key=str
+    )
+    rejects = [tuple(r) for r in jobs.read_ingested_rejects(spark, out).collect()]
+    assert rejects == [(2, None, "malformed", "{")]

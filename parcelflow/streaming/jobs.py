Daily parcels: cache a batch's typed stops, not its text

Symptom: daily_zone_parcels_late_cutoff kept the whole text of each batch in the cache and went over it again for the day range, the report and the list of seen lines. Before the stream jobs were changed to read each batch once, it also read the files of every batch but the first twice.
Evidence: Spark's event log shows 1,052 MB read by tasks on a stop log of 303,712 lines, nearly all of it cached text, for a report that needs a date, a zone and a number per stop.
Fix: Parse the lines before they are cached and keep only the columns that the report and the list of seen lines use. Stops without a date or zone are left out after the cache, so that these columns are parsed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 830 -> 770 s, shuffle 1.24 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 12.02 -> 1.78 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 4146 -> 3747 s, shuffle 7.74 -> 7.20 GB, spill 0.00 -> 0.00 GB, read 72.85 -> 11.39 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 1 GB of input CPU 731 -> 806 s, shuffle 1.24 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 12.02 -> 1.78 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -222,22 +222,23 @@ def run_daily_zone_parcels(
     session's time zone plays no part.
     """
 
-    def parcels(lines: DataFrame) -> DataFrame:
-        stops = _typed(lines, ("stop_date", "zone_id", "parcels"), ("received_at",))
+    def stops(lines: DataFrame) -> DataFrame:
+        columns = ("stop_date", "zone_id", "parcels")
+        return _typed(lines, columns, ("day", "received_at")).drop("stop_pos", "tokens")
+
+    def parcels(stops: DataFrame) -> DataFrame:
         cutoff = F.date_add("stop_date", CUTOFF_DAYS).cast("timestamp_ntz")
         on_time = F.col("received_at") < cutoff
-        return (
-            stops.where("stop_date is not null and zone_id is not null")
-            .groupBy("stop_date", "zone_id")
-            .agg(
-                F.try_sum(F.when(on_time, F.coalesce("parcels", F.lit(0))).otherwise(0)).alias("parcels"),
-                F.count_if(on_time).alias("n_stops"),
-                F.count_if(~on_time).alias("n_late_stops"),
-            )
+        # filtered here, as a filter before the cache would parse its columns twice
+        placed = stops.where("stop_date is not null and zone_id is not null")
+        return placed.groupBy("stop_date", "zone_id").agg(
+            F.try_sum(F.when(on_time, F.coalesce("parcels", F.lit(0))).otherwise(0)).alias("parcels"),
+            F.count_if(on_time).alias("n_stops"),
+            F.count_if(~on_time).alias("n_late_stops"),
         )
 
     lines = landing_stream(spark, source, STOP_LOG_SCHEMA, max_files)
-    run(lines, {"result": parcels}, out, checkpoint, once=True)
+    run(lines, {"result": parcels}, out, checkpoint, once=True, parse=stops)
 
 
 def read_daily_zone_parcels(

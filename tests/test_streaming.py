@@ -225,3 +225,27 @@ def test_ingest_of_lines_with_missing_values(spark, scratch, landing):
     )
     rejects = [tuple(r) for r in jobs.read_ingested_rejects(spark, out).collect()]
     assert rejects == [(2, None, "malformed", "{")]
+
+
+def test_daily_parcels_cache_stops_without_their_text(spark, scratch, landing, monkeypatch):
+    # made-up uploads: the second repeats a line and brings one without a zone
+    t = dt.datetime(2023, 5, 10, 9)
+    known = (1, "d/1", t, stop(1, "2023-05-10", "Z1", 3, 2, 1))
+    uploads = [[known, (2, "d/1", t, "")], [known, (3, None, None, stop(1, "2023-05-10", "Z1", 3, 4, 1))]]
+    uploads[1].append((4, "d/1", t, stop(1, "2023-05-10", "", 3, 8, 1)))
+    for i, rows in enumerate(uploads):
+        drop_file(spark, batch(spark, rows), landing, i)
+    frame = type(spark.range(1))
+    persist, cached = frame.persist, set()
+
+    def noted(df, *args):
+        cached.update(df.columns)
+        return persist(df, *args)
+
+    monkeypatch.setattr(frame, "persist", noted)
+    out = os.path.join(scratch, "out")
+    jobs.run_daily_zone_parcels(spark, landing, out, os.path.join(scratch, "cp"), 1)
+    days = [tuple(r) for r in jobs.read_daily_zone_parcels(spark, out).collect()]
+    assert days == [(dt.date(2023, 5, 10), "Z1", 2, 1, 0)]
+    assert "stop_date" in cached
+    assert not cached & {"value", "tokens"}

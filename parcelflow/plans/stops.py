@@ -96,25 +96,24 @@ def stop_attributes_map(spark: SparkSession, folder: str) -> DataFrame:
 def stop_attribute_names(spark: SparkSession, folder: str) -> DataFrame:
     """How many stops carry each attribute name, and how many leave it empty.
 
-    Works on the kept tokens directly: per (stop, name) the last token
-    decides whether the value is empty, which is also what removes copies
-    of a line. No per-stop map is built.
+    A stop stays one row until copies are gone: its text in the log with a '+'
+    for each value. Most stops have the same names, so they are counted by this
+    text first, and only the few different ones are taken apart.
     """
-    stops = sl.explode_stops(_lines(spark, folder))
-    entries = stops.select(
-        "line_id", "stop_pos", F.posexplode("tokens").alias("pos", "token")
-    ).select(
-        "line_id",
-        "stop_pos",
-        F.substring_index("token", "=", 1).alias("name"),
-        "pos",
-        (F.instr("token", "=") == F.length("token")).alias("empty"),
-    )
-    per_stop = entries.groupBy("line_id", "stop_pos", "name").agg(
-        F.max_by("empty", "pos").alias("empty")
-    )
-    return per_stop.groupBy("name").agg(
-        F.count(F.lit(1)).alias("n_stops"), F.count_if("empty").alias("n_empty")
+    stops = sl.explode_stops(_lines(spark, folder)).where(F.size("tokens") > 0)
+    text = F.array_join("tokens", "}{")
+    # a value lasts from the first '=' to the next '}{'
+    names = F.regexp_replace(text, r"=(?:[^}]++|\}(?!\{))++", "=+")
+    named = stops.select("line_id", "stop_pos", names.alias("names"))
+    counts = named.distinct().groupBy("names").agg(F.count(F.lit(1)).alias("n"))
+    alike = sl.with_attrs(counts.select("n", F.split("names", r"\}\{", -1).alias("tokens")))
+    return (
+        alike.select("n", F.explode("attrs").alias("name", "value"))
+        .groupBy("name")
+        .agg(
+            F.sum("n").alias("n_stops"),
+            F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("n_empty"),
+        )
     )
 
 

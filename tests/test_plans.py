@@ -67,3 +67,9 @@ def test_spread_only_under_split_scans(spark, scratch):
     assert "RoundRobinPartitioning" in plan(small)
     large = spread(spark.read.parquet(many))
     assert "Exchange" not in plan(large)
+
+
+def test_attribute_names_keep_a_stop_in_one_row_until_copies_are_gone(spark, folder):
+    text = stops.stop_attribute_names(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    before_copies_are_gone = text[text.rindex("Aggregate ["):]
+    assert before_copies_are_gone.count("Generate ") == 1, text

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelflow.operators import stoplog as sl
+from parcelflow.plans import stops
 
 LINES = [
     (1, "{{a=1}{b=2}}{{a=3}}"),
@@ -104,3 +105,12 @@ def test_whitespace_class_matches_python(spark):
 
     assert df.where(~is_blank(F.col("c"))).count() == 0
     assert len(chars) == 29
+
+
+def test_attribute_names_of_odd_stops(spark, scratch):
+    # made-up lines: a repeated name, braces and '=' in values, no name at all
+    odd = "{{a=1}{b=}{a=}}{{a=x=y}{b=p}q}{c=\n}}"
+    texts = [(1, odd), (1, odd), (2, "{{x}{a=1}}"), (3, "{{=v}{{d=}}"), (4, None), (5, "{")]
+    spark.createDataFrame(texts, "line_id long, value string").write.parquet(f"{scratch}/stop_log.parquet")
+    found = {tuple(r) for r in stops.stop_attribute_names(spark, scratch).collect()}
+    assert found == {("a", 2, 1), ("b", 2, 1), ("c", 1, 0), ("", 1, 0), ("{d", 1, 1)}
